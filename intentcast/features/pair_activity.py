@@ -1,4 +1,8 @@
-"""What each pair did before a cutoff, and how that ranks within its user and its product."""
+"""What each pair did before a cutoff, and how that ranks within its user and its product.
+
+A pair has 132 such features, but typically events of only two of the six types. So the work is done
+on narrow rows, one per pair and type that occurs, and spread into columns at the very end.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from intentcast.config import PAIR, TARGET_CATEGORY, TRAILING_DAYS
+from intentcast.config import ACTION_TYPES, PAIR, TARGET_CATEGORY
 from intentcast.features.events import user_events_in
 from intentcast.functions.measures import (
     ATTRIBUTED,
-    Slot,
     decay_of_counts,
     is_action,
     makes_candidate,
     slots,
 )
 from intentcast.functions.periods import Period, age_days, days_back
-from intentcast.functions.sql import aggregate, array, count_where, literal, named
-from intentcast.operators.ranking import rank_positive_scores
+from intentcast.functions.sql import Columns, aggregate, array, count_where, literal, named
+from intentcast.operators.ranking import with_ranks
 from intentcast.operators.skew import hot_keys, lookup
 from intentcast.session import materialize
 
@@ -30,31 +33,30 @@ RANK_NAME = {"user_id": "rank_in_user", "sku_id": "rank_in_item"}
 _MEMBER = {"user_id": "sku_id", "sku_id": "user_id"}
 
 
-def pair_activity(
+def activity_by_type(
     actions: DataFrame,
     cutoffs: Sequence[date],
-    windows: Sequence[int] = TRAILING_DAYS,
+    windows: Sequence[int],
+    span: int,
     category: int = TARGET_CATEGORY,
 ) -> DataFrame:
-    """One row per cutoff and pair with an event in the longest of the windows before it.
-
-    - `cnt_<slot>` counts the pair's events of one type in one window.
-    - `decay_<slot>` is their decayed sum, over those that were logged with a category and a brand.
-    - `active_from` is the length of the shortest window that holds such an event of any type.
-    - `brand` is the lowest brand logged under `category`; it is null unless the pair is a candidate.
+    """One row per cutoff, pair and action type with an event in the `span` days before the cutoff.
 
-    Counting happens per action type, which keeps the shuffled rows narrow. The types are spread
-    into columns only after the last shuffle.
+    - `cnt` lists the number of events in each of the windows.
+    - `decay_<days>` is their decayed sum in a window, and `decay` that over the whole span. Only
+      events that were logged with a category and a brand weigh anything.
+    - `active_from` is the length of the shortest window that holds such an event.
+    - `brand` is the lowest brand logged under `category`, and null if there is none.
     """
     events = (
-        user_events_in(actions, *(Period.before(cutoff, max(windows)) for cutoff in cutoffs))
+        user_events_in(actions, *(Period.before(cutoff, span) for cutoff in cutoffs))
         .selectExpr("*", f"explode({array(map(literal, cutoffs))}) AS cutoff")
         .selectExpr(
             "*",
             f"{days_back('cutoff')} AS days_back",
             f"IF({ATTRIBUTED}, {age_days('cutoff')}, NULL) AS age",
         )
-        .where(f"days_back BETWEEN 1 AND {max(windows)}")
+        .where(f"days_back BETWEEN 1 AND {span}")
     )
 
     def decay(days: int) -> str:
@@ -62,68 +64,77 @@ def pair_activity(
         ages = [*(f"age = {age}" for age in range(days)), at_window_start]
         return decay_of_counts(map(count_where, ages))
 
-    per_type = {
+    columns = {
         "brand": f"min(IF({makes_candidate(category)}, brand, NULL))",
         "active_from": "min(IF(age IS NOT NULL, days_back, NULL))",
-        **{f"cnt_{days}": count_where(f"days_back <= {days}") for days in windows},
+        "cnt": array(count_where(f"days_back <= {days}") for days in windows),
+        "decay": decay(span),
         **{f"decay_{days}": decay(days) for days in windows},
     }
-    per_pair = {"brand": "min(brand)", "active_from": "min(active_from)"} | {
-        f"{measure}_{slot}": f"sum(IF({is_action(slot.action)}, {measure}_{slot.days}, 0))"
-        for measure in ("cnt", "decay")
-        for slot in slots(windows)
-    }
-    by_type = aggregate(events, [*KEY, "action_type"], per_type)
-    return aggregate(by_type.repartition(*KEY), KEY, per_pair)
+    return aggregate(events, [*KEY, "action_type"], columns)
 
 
-def with_ranks(
-    activity: DataFrame,
-    ranked: Sequence[Slot],
+def ranked_pairs(
+    by_type: DataFrame,
+    windows: Sequence[int],
     within: Sequence[str] = PAIR,
     keep: str = "true",
     details: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """The rows of `activity` that meet `keep`, with `rank_in_user_<slot>` and `rank_in_item_<slot>`.
+    """Rank `activity_by_type` and gather it into one row per pair, for `activity_columns` to read.
 
-    All pairs compete, kept or not, by their decayed sum. A pair that is active in a window but
-    has no event of the type ranks behind those that have one; an inactive pair gets 0.
-
-    `details` maps `user_id` or `sku_id` to a table of further columns per id and cutoff. They are
-    attached by the join that the ranks need anyway, which saves a shuffle of the wide rows.
+    All pairs compete, but only those that meet `keep` are returned. `details` maps `user_id` or
+    `sku_id` to a table of further columns per id and cutoff. They are attached by a join that the
+    ranks need anyway.
     """
-    activity = materialize(activity)
-    hot = hot_keys(activity, within)
-    scores = [f"decay_{slot}" for slot in ranked]
-
-    rows = activity.where(keep)
-    for key in within:
-        ranks = rank_positive_scores(activity, [key, "cutoff"], _MEMBER[key], scores, hot[key], keep)
-        rows = rows.join(ranks.withColumnRenamed("ranks", f"{key}_ranks"), list(KEY), "left")
+    by_type = materialize(by_type)
+    hot = hot_keys(by_type, within)
+    scores = [f"decay_{days}" for days in windows]
+
+    rows = by_type
+    for key in reversed(within):
+        group = [key, "cutoff", "action_type"]
+        # The last shuffle keeps an id's rows together, for the gathering and the first join too.
+        shuffle_by = [key, "cutoff"] if key == within[0] else group
+        rows = with_ranks(rows, RANK_NAME[key], group, scores, hot[key], shuffle_by)
+
+    of_type = f"struct(cnt, decay, {', '.join(RANK_NAME[key] for key in within)})"
+    gathered = {
+        "brand": "min(brand)",
+        "active_from": "min(active_from)",
+        "types": f"map_from_entries(collect_list(struct(action_type, {of_type})))",
+    }
+    pairs = aggregate(rows, KEY, gathered).where(keep)
 
-    last_places = array(f"CAST({count_where(f'{score} > 0')} + 1 AS INT)" for score in scores)
+    # An active pair without events of a type has no row for it, and ranks behind all that score.
+    scoring = (f"{is_action(slot.action)} AND decay_{slot.days} > 0" for slot in slots(windows))
+    last_places = array(f"CAST({count_where(scores)} + 1 AS INT)" for scores in scoring)
     for key in within:
-        side = aggregate(activity, [key, "cutoff"], {f"{key}_last": last_places})
+        side = aggregate(by_type, [key, "cutoff"], {f"last_{RANK_NAME[key]}": last_places})
         if details:
             side = side.join(details[key], [key, "cutoff"], "left")
-        rows = lookup(rows, side, [key, "cutoff"], hot[key], spread=_MEMBER[key])
+        pairs = lookup(pairs, side, [key, "cutoff"], hot[key], spread=_MEMBER[key])
 
-    columns = {
-        f"{RANK_NAME[key]}_{slot}": (
-            f"IF(active_from <= {slot.days}, coalesce({key}_ranks[{i}], {key}_last[{i}]), 0)"
-        )
-        for key in within
-        for i, slot in enumerate(ranked)
-    }
-    helpers = ", ".join(f"{key}_ranks, {key}_last" for key in within)
-    return rows.selectExpr(f"* EXCEPT ({helpers})", *named(columns))
+    each_type = {f"of_{action}": f"types[{code}]" for action, code in ACTION_TYPES.items()}
+    return pairs.selectExpr("* EXCEPT (types)", *named(each_type))
+
+
+def activity_columns(windows: Sequence[int], within: Sequence[str] = PAIR) -> Columns:
+    """Decayed sums, counts and ranks of `ranked_pairs`. A pair inactive in a window has rank 0."""
+    columns = {f"decay_{action}": f"coalesce(of_{action}.decay, 0D)" for action in ACTION_TYPES}
+    for index, slot in enumerate(slots(windows)):
+        window = windows.index(slot.days)
+        columns[f"cnt_{slot}"] = f"coalesce(of_{slot.action}.cnt[{window}], 0L)"
+        for name in map(RANK_NAME.get, within):
+            rank = f"coalesce(of_{slot.action}.{name}[{window}], last_{name}[{index}])"
+            columns[f"{name}_{slot}"] = f"IF(active_from <= {slot.days}, {rank}, 0)"
+    return columns
 
 
 def pair_ranks(
     actions: DataFrame, cutoff: date, windows: Sequence[int], within: Sequence[str] = PAIR
 ) -> DataFrame:
     """The ranks of every pair that is active in the longest window, in any category."""
-    ranked = slots(windows)
-    activity = pair_activity(actions.where(ATTRIBUTED), [cutoff], windows)
-    scores = activity.selectExpr(*KEY, "active_from", *(f"decay_{slot}" for slot in ranked))
-    return with_ranks(scores, ranked, within)
+    by_type = activity_by_type(actions.where(ATTRIBUTED), [cutoff], windows, span=max(windows))
+    ranks = {n: c for n, c in activity_columns(windows, within).items() if n.startswith("rank")}
+    return ranked_pairs(by_type, windows, within).selectExpr(*PAIR, *named(ranks))

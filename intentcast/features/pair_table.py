@@ -17,7 +17,7 @@ from intentcast.features.events import (
     without_repeats,
 )
 from intentcast.features.layout import LABEL, Layout
-from intentcast.features.pair_activity import pair_activity, with_ranks
+from intentcast.features.pair_activity import activity_by_type, activity_columns, ranked_pairs
 from intentcast.functions.encoding import COMMENT_CODES, PRODUCT_CODES, USER_CODES, one_hot
 from intentcast.functions.measures import (
     PRODUCT_RATIOS,
@@ -67,22 +67,21 @@ def pair_table(
     nothing from the cutoff on. Several cutoffs share every scan and shuffle.
     """
     actions = without_repeats(shop.actions) if settings.drop_repeats else shop.actions
-    windows = sorted({*TRAILING_DAYS, settings.window_days})
-    activity = pair_activity(actions, cutoffs, windows, settings.category)
-    if labelled:
-        activity = with_label(activity, ordered_per_cutoff(actions, cutoffs, settings.label_days))
     details = {
         "user_id": _user_details(actions, shop, cutoffs, settings),
         "sku_id": _product_details(actions, shop, cutoffs, settings),
     }
-    candidates = with_ranks(activity, slots(), keep="brand IS NOT NULL", details=details)
-    computed = {
-        "cate": str(settings.category),
-        **{f"decay_{a}": f"decay_{a}_{settings.window_days}d" for a in ACTION_TYPES},
-        **_ONE_HOT,
-    }
-    features = {name: computed.get(name, f"coalesce({name}, 0)") for name in PAIR_LAYOUT.features}
-    return candidates.selectExpr("cutoff", *PAIR, *named(features), *([LABEL] if labelled else []))
+    by_type = activity_by_type(
+        actions, cutoffs, TRAILING_DAYS, settings.window_days, settings.category
+    )
+    candidates = ranked_pairs(by_type, TRAILING_DAYS, keep="brand IS NOT NULL", details=details)
+    wanted = PAIR_LAYOUT.features
+    if labelled:
+        labels = ordered_per_cutoff(actions, cutoffs, settings.label_days)
+        candidates, wanted = with_label(candidates, labels), [*wanted, LABEL]
+    computed = {"cate": str(settings.category)} | activity_columns(TRAILING_DAYS) | _ONE_HOT
+    columns = {name: computed.get(name, f"coalesce({name}, 0)") for name in wanted}
+    return candidates.selectExpr("cutoff", *PAIR, *named(columns))
 
 
 def _lookback(cutoffs: Sequence[date], settings: PairSettings) -> list[Period]:

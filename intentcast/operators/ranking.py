@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentcast.functions.sql import aggregate, array, is_in
+from intentcast.operators.skew import broadcast_if_small
 from intentcast.session import materialize, shuffle_partitions
 
 
@@ -52,46 +53,47 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]
     return counted.withColumnsRenamed({"rows_before": "position", "rows_total": "group_size"})
 
 
-def rank_positive_scores(
+def with_ranks(
     df: DataFrame,
+    name: str,
     group: Sequence[str],
-    member: str,
     scores: Sequence[str],
     hot: Sequence[int],
-    keep: str = "true",
+    shuffle_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Rank the members of each group by many score columns at once, highest first, as 1, 1, 3.
+    """Add an array with each row's rank in its group by each score: highest first, ties as 1, 1, 3.
 
-    The result has a row for each member that meets `keep` and has a positive score, with `ranks`
-    mapping a score's index to its rank. Scores of 0, the great majority, are never sorted: they
-    all rank just behind the positive ones.
-
-    An ordinary group is shuffled once, as wide rows, and then unfolded, sorted and folded again
-    within its task. `hot` lists the values of `group[0]` that are too large for that.
+    Ordinary groups are ranked by window functions after one shuffle. That shuffle may be by only
+    some of the group's columns, `shuffle_by`, so that a later step can reuse it. `hot` lists the
+    values of `group[0]` that are too large for one task. The rows of `df` must be distinct.
     """
-    members = df.selectExpr(*group, member, f"{keep} AS keep", f"{array(scores)} AS scores")
-    contest = [*group, "slot"]
+    is_hot = is_in(group[0], hot)
+    if hot:
+        df = materialize(df)
+    ranks = (f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {s} DESC)" for s in scores)
+    ordinary = (
+        df.where(f"NOT ({is_hot})")
+        .repartition(shuffle_partitions(df.sparkSession), *(shuffle_by or group))
+        .selectExpr("*", f"{array(ranks)} AS {name}")
+    )
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(_with_ladder_ranks(df.where(is_hot), name, group, scores))
 
-    def unfold(rows: DataFrame) -> DataFrame:
-        entries = rows.selectExpr(*group, member, "keep", "posexplode(scores) AS (slot, score)")
-        return entries.where("score > 0")
 
-    def fold(entries: DataFrame) -> DataFrame:
-        ranks = {"ranks": "map_from_entries(collect_list(struct(slot, rank)))"}
-        return aggregate(entries.where("keep"), [*group, member], ranks)
+def _with_ladder_ranks(
+    df: DataFrame, name: str, group: Sequence[str], scores: Sequence[str]
+) -> DataFrame:
+    """Rank without ever gathering a group.
 
-    is_hot = is_in(group[0], hot)
-    best_first = Window.partitionBy(*contest).orderBy(F.desc("score"))
-    # A fixed partition count, as adaptive execution would size tasks by the rows before unfolding.
-    tasks = shuffle_partitions(df.sparkSession)
-    ordinary = members.where(f"NOT ({is_hot})").repartition(tasks, *group)
-    ranked = fold(unfold(ordinary).withColumn("rank", F.rank().over(best_first)))
-    if not hot:
-        return ranked
-
-    # Ties collapse into one step per distinct score, and the steps are ranked across tasks.
-    crowded = unfold(members.where(is_hot))
-    steps = crowded.groupBy(*contest, "score").count()
-    ladder = running_totals(steps, contest, [F.desc("score")], {"members": "count"})
-    ladder = ladder.selectExpr(*contest, "score", "CAST(members_before + 1 AS INT) AS rank")
-    return ranked.unionByName(fold(crowded.join(ladder, [*contest, "score"])))
+    Ties collapse into one step per distinct score, a running total across tasks ranks the steps,
+    and every row looks up its own.
+    """
+    contest = [*group, "score_no"]
+    entries = df.selectExpr("*", f"posexplode({array(scores)}) AS (score_no, score)")
+    steps = entries.groupBy(*contest, "score").count()
+    ladder = running_totals(steps, contest, [F.desc("score")], {"rows": "count"})
+    ladder = ladder.selectExpr(*contest, "score", "CAST(rows_before + 1 AS INT) AS rank")
+    placed = entries.join(broadcast_if_small(materialize(ladder)), [*contest, "score"])
+    ranks = array(f"max(IF(score_no = {number}, rank, NULL))" for number in range(len(scores)))
+    return aggregate(placed, df.columns, {name: ranks})

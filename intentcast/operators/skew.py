@@ -11,30 +11,30 @@ from intentcast.functions.sql import is_in, literal, rows_of
 from intentcast.session import shuffle_partitions
 
 # Session settings, with their defaults.
-HOT_KEY_ROWS = ("spark.intentcast.hotKeyRows", "50000")
+HOT_KEY_ROWS = ("spark.intentcast.hotKeyRows", "100000")
 BROADCAST_ROWS = ("spark.intentcast.broadcastRows", "200000")
 
 
 def hot_keys(
     df: DataFrame, columns: Sequence[str], min_rows: int | None = None
 ) -> dict[str, list[int]]:
-    """For each id column, the ids with more than `min_rows` rows, found in one pass.
+    """For each id column, the ids that would fill more than half a shuffle partition alone.
 
-    The list is kept to a few ids per shuffle partition, largest first. An id that misses the list
-    for that reason is smaller than an average partition, so the ordinary plan serves it well.
+    There can be no more than two such ids per partition and column. Ids with up to `min_rows` rows
+    never count, as one task handles those faster than splitting them would.
     """
     spark = df.sparkSession
     if min_rows is None:
         min_rows = int(spark.conf.get(*HOT_KEY_ROWS))
-    largest = (
-        df.selectExpr(rows_of({"name": literal(column), "id": column} for column in columns))
-        .groupBy("id", "name")
-        .count()
-        .where(f"id IS NOT NULL AND count > {min_rows}")
-        .orderBy(F.desc("count"))
-        .take(4 * len(columns) * shuffle_partitions(spark))
-    )
-    return {column: [row.id for row in largest if row.name == column] for column in columns}
+    hot: dict[str, list[int]] = {column: [] for column in columns}
+    total = df.count()
+    if total > min_rows:
+        ids = df.selectExpr(rows_of({"name": literal(column), "id": column} for column in columns))
+        limit = max(min_rows, total // (2 * shuffle_partitions(spark)))
+        large = ids.groupBy("id", "name").count().where(f"id IS NOT NULL AND count > {limit}")
+        for row in large.collect():
+            hot[row.name].append(row.id)
+    return hot
 
 
 def lookup(

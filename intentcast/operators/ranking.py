@@ -21,13 +21,13 @@ def running_totals(
     each range is summed by itself, and only one subtotal per range is added up across the group.
     `order` must be unique within a group.
     """
-    ranges = df.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())
+    ranges = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     # The range bounds come from a sample, so both readers below must see the same draw.
     ranges = materialize(ranges)
-    piece = ["range_no", *group]
+    piece = ["_range", *group]
     earlier = (Window.unboundedPreceding, -1)
     whole_group = Window.partitionBy(*group)
-    earlier_ranges = whole_group.orderBy("range_no").rowsBetween(*earlier)
+    earlier_ranges = whole_group.orderBy("_range").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*earlier)
 
     def total(weight: str, rows) -> Column:
@@ -43,7 +43,7 @@ def running_totals(
         ranges.withColumns({f"{n}_before": total(w, earlier_rows) for n, w in weights.items()})
         .join(offsets, piece)
         .withColumns({f"{n}_before": F.expr(f"{n}_before + {n}_offset") for n in weights})
-        .drop("range_no", *(f"{name}_offset" for name in weights))
+        .drop("_range", *(f"{name}_offset" for name in weights))
     )
 
 
@@ -89,11 +89,11 @@ def _with_ladder_ranks(
     Ties collapse into one step per distinct score, a running total across tasks ranks the steps,
     and every row looks up its own.
     """
-    contest = [*group, "score_no"]
-    entries = df.selectExpr("*", f"posexplode({array(scores)}) AS (score_no, score)")
-    steps = entries.groupBy(*contest, "score").count()
-    ladder = running_totals(steps, contest, [F.desc("score")], {"rows": "count"})
-    ladder = ladder.selectExpr(*contest, "score", "CAST(rows_before + 1 AS INT) AS rank")
-    placed = entries.join(broadcast_if_small(materialize(ladder)), [*contest, "score"])
-    ranks = array(f"max(IF(score_no = {number}, rank, NULL))" for number in range(len(scores)))
+    contest = [*group, "_score_no"]
+    entries = df.selectExpr("*", f"posexplode({array(scores)}) AS (_score_no, _score)")
+    steps = entries.groupBy(*contest, "_score").count()
+    ladder = running_totals(steps, contest, [F.desc("_score")], {"rows": "count"})
+    ladder = ladder.selectExpr(*contest, "_score", "CAST(rows_before + 1 AS INT) AS _rank")
+    placed = entries.join(broadcast_if_small(materialize(ladder)), [*contest, "_score"])
+    ranks = array(f"max(IF(_score_no = {number}, _rank, NULL))" for number in range(len(scores)))
     return aggregate(placed, df.columns, {name: ranks})

@@ -25,7 +25,7 @@ def top_k(
 
     def first_k(rows: DataFrame, *group) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return rows.withColumn("place", place).where(f"place <= {k}").drop("place")
+        return rows.withColumn("_place", place).where(f"_place <= {k}").drop("_place")
 
     salt = F.pmod(F.xxhash64(*keys), shuffle_partitions(df.sparkSession))
     return first_k(first_k(df, salt, *per), *per)
@@ -34,7 +34,8 @@ def top_k(
 def best_per_user(listed: DataFrame, score: str, per: Sequence[str] = ()) -> DataFrame:
     """The rows of a top-k list that reach their user's highest score; tied rows all stay."""
     best_first = Window.partitionBy("user_id", *per).orderBy(F.desc(score))
-    return listed.withColumn("place", F.rank().over(best_first)).where("place = 1").drop("place")
+    placed = listed.withColumn("_place", F.rank().over(best_first))
+    return placed.where("_place = 1").drop("_place")
 
 
 def shortlist(scores: DataFrame, score: str, k: int, per: Sequence[str] = ()) -> DataFrame:

@@ -48,9 +48,9 @@ def lookup(
     if not hot:
         return rows.join(table, list(on), "left")
     salts = f"IF({is_in(on[0], hot)}, {shuffle_partitions(rows.sparkSession)}, 1)"
-    dealt = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread}), {salts}) AS INT) AS salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return dealt.join(copied, [*on, "salt"], "left").drop("salt")
+    dealt = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread}), {salts}) AS INT) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

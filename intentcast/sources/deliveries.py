@@ -27,7 +27,9 @@ _LENIENT_DECODING = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
-# What that decoder yields for bytes that are no GBK character: the replacement character,
+# That decoder reads one code, A892, as a look-alike of the character that the standard assigns.
+_GBK_TEXT = "replace(decode(raw_line, 'GBK'), '\N{EARTH}', '\N{CIRCLED PLUS}')"
+# What it yields for bytes that are no GBK character: the replacement character,
 # private-use code points, and a euro sign that only some vendors assign.
 _NOT_GBK = r"[\x{FFFD}\x{E000}-\x{F8FF}\x{20AC}]"
 
@@ -120,7 +122,7 @@ def _with_text(lines: DataFrame, gbk: bool) -> DataFrame:
     if gbk:
         # The settings are read when the expression is resolved, not when it runs.
         with session_settings(lines.sparkSession, _LENIENT_DECODING):
-            decoded = lines.selectExpr("*", "decode(raw_line, 'GBK') AS text")
+            decoded = lines.selectExpr("*", f"{_GBK_TEXT} AS text")
     else:
         decoded = lines.selectExpr("*", "raw_line AS text")
     return decoded.withColumn(

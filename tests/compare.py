@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,23 @@ def ask(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+def outcomes(data_dir: str, cutoff: str) -> pd.DataFrame:
+    """Every pair seen in the week before the cutoff or ordered in the five days from it."""
+    return ask(
+        data_dir,
+        f"""
+        SELECT
+            user_id, sku_id,
+            bool_or(action_time < c) AS active,
+            bool_or(action_time < c AND cate = 8 AND brand IS NOT NULL) IS TRUE AS candidate,
+            bool_or(action_time >= c AND action_type = 4) AS ordered
+        FROM (SELECT *, DATE '{cutoff}' AS c FROM actions)
+        WHERE user_id IS NOT NULL AND action_time >= c - 7 AND action_time < c + 5
+        GROUP BY ALL
+        """,
+    ).df()
+
+
 def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
     """Assert that `df` has exactly these rows, in any order; doubles may differ by rounding."""
     found = sorted(map(tuple, df.collect()), key=_order)
@@ -43,6 +61,18 @@ def assert_matches_definition(df: DataFrame, data_dir: str, job: str) -> None:
     assert_matches_sql(df, data_dir, sql_definitions()[job])
 
 
+def auc(scores: pd.Series, positive: pd.Series) -> float:
+    """The chance that a positive row outscores a negative one, ties counting half."""
+    n = positive.sum()
+    return (scores.rank()[positive].sum() - n * (n + 1) / 2) / (n * (len(scores) - n))
+
+
+def files_in(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder, with the time of its last change."""
+    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
 def _same(value, other) -> bool:
     if isinstance(value, float) and other is not None:
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from intentcast.session import build_session
+from intentcast.sources.folders import VersionedFolder
 from tests.shops import awkward_shop, write_shop
 
 
@@ -54,3 +58,25 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def work_dir(tmp_path) -> str:
     return str(tmp_path / "work")
+
+
+@pytest.fixture
+def stopping():
+    """Makes a write stop just before, or just after, it is marked as finished."""
+
+    @contextmanager
+    def stop_at(tag: str, skip: int = 0, after_marker: bool = False):
+        finish, seen = VersionedFolder.finish, count()
+
+        def interrupted(folder, version, written_tag, note):
+            is_due = written_tag == tag and next(seen) == skip
+            if after_marker or not is_due:
+                finish(folder, version, written_tag, note)
+            if is_due:
+                raise RuntimeError("stopped on purpose")
+
+        with patch.object(VersionedFolder, "finish", interrupted):
+            with pytest.raises(Exception, match="stopped on purpose"):
+                yield
+
+    return stop_at

@@ -31,7 +31,7 @@ from intentcast.plans import (
     quality,
 )
 from intentcast.session import build_session
-from intentcast.sources.outputs import FORMAT_OPTIONS
+from intentcast.sources.outputs import FORMAT_OPTIONS, save
 from intentcast.streaming import features, ingest, scoring
 
 Job = Callable[..., DataFrame]
@@ -76,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"intentcast {given['job']}", settings)
     result = job(spark, given["data_dir"], **_keywords(job, given))
     if given["output"]:
-        _write(result, given["output"], given["format"])
+        save(result, given["output"], given["format"])
     else:
         result.show(truncate=False, vertical=len(result.columns) > 12)
 
@@ -148,10 +148,3 @@ def _add_option(command: argparse.ArgumentParser, name: str, path: str, default:
         metavar=kind.__name__.upper(),
         help=None if default is None else f"default: {' '.join(map(str, values))}",
     )
-
-
-def _write(result: DataFrame, path: str, file_format: str) -> None:
-    if file_format == "csv":
-        columns = (f"to_json({c}) AS {c}" if t.startswith("array") else c for c, t in result.dtypes)
-        result = result.selectExpr(*columns)
-    result.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(path)

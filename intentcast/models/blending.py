@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from intentcast.config import PAIR
 from intentcast.functions.sql import aggregate, array, is_in, literal
 from intentcast.models.metrics import log_loss
-from intentcast.operators.selection import best_per_user, top_k
+from intentcast.operators.selection import top_k
 
 SUM_DECIMALS = 6
 _LOSS_TIE = 1e-12
@@ -61,13 +61,13 @@ def top_lists(scores: DataFrame, cutoffs: Sequence[date] | None, k: int) -> Data
     return top_k(distinct_scores(scores, cutoffs), "prob", k, per=["train_cutoff"])
 
 
-def elected(scores: DataFrame, cutoffs: Sequence[date], k: int, min_votes: int) -> DataFrame:
-    """Each user's best pair among those that all models list and enough have in their top `k`."""
+def voted(scores: DataFrame, cutoffs: Sequence[date], k: int, min_votes: int) -> DataFrame:
+    """The pairs that all models list and enough have in their top `k`, with their `votes`."""
     votes = aggregate(top_lists(scores, cutoffs, k), PAIR, {"votes": "CAST(count(1) AS INT)"})
     # At most k pairs per model have a vote, so the other pairs are dropped before the shuffle.
     qualified = F.broadcast(votes.where(f"votes >= {min_votes}"))
     blended = shared_scores(scores.join(qualified, list(PAIR), "left_semi"), cutoffs)
-    return best_per_user(blended.join(qualified, list(PAIR)), "sum_prob")
+    return blended.join(qualified, list(PAIR)).select(*PAIR, "votes", "sum_prob")
 
 
 def fit_weights(labelled: DataFrame, columns: Sequence[str]) -> list[float]:

@@ -50,6 +50,16 @@ def with_f11(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def f11_per_setting(
+    predictions: DataFrame, actual: DataFrame, setting: str, values: Sequence[int]
+) -> DataFrame:
+    """F11 against the same orders for each value of a setting, a column of the predictions."""
+    predicted = aggregate(with_hits(predictions, actual), [setting], PREDICTION_COUNTS)
+    every_value = literal_table(actual.sparkSession, ({setting: value} for value in values))
+    counts = every_value.join(predicted, setting, "left").withColumn("n_actual", row_count(actual))
+    return with_f11(counts, [setting])
+
+
 def f11_per_cutoff(predictions: DataFrame, actual: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """F11 at each of the cutoffs, from predictions and ordered pairs that carry their `cutoff`."""
     predicted = aggregate(with_hits(predictions, actual, ["cutoff"]), ["cutoff"], PREDICTION_COUNTS)

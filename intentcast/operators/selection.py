@@ -44,6 +44,6 @@ def shortlist(scores: DataFrame, score: str, k: int, per: Sequence[str] = ()) ->
 
 
 def mark_picked(scores: DataFrame, picks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `picked`, which tells whether a row is among the picks."""
-    marked = scores.join(picks.selectExpr(*keys, "true AS picked"), list(keys), "left")
-    return marked.fillna({"picked": False})
+    """Add `picked`, which tells whether a row is among the picks, a top-k list."""
+    marks = F.broadcast(picks.selectExpr(*keys, "true AS picked"))
+    return scores.join(marks, list(keys), "left").fillna({"picked": False})

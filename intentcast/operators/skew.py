@@ -60,3 +60,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """
     limit = int(df.sparkSession.conf.get(*BROADCAST_ROWS))
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def on_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows before costly per-row work, if their files split into too few tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if 2 * df.rdd.getNumPartitions() < cores else df

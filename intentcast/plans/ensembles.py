@@ -83,7 +83,7 @@ def ensemble_vote(
 ) -> DataFrame:
     """Blend by vote: of the pairs in the top `k` of enough models, each user's highest sum."""
     scores = read_table(spark, data_dir, "model_scores")
-    return blending.elected(scores, cutoffs, k, min_votes).select(*PAIR, "votes", "sum_prob")
+    return best_per_user(blending.voted(scores, cutoffs, k, min_votes), "sum_prob")
 
 
 def model_agreement(

@@ -19,6 +19,7 @@ from intentcast.config import (
     SAVED_CUTOFFS,
     SAVED_SCORING_CUTOFF,
     SHORTLIST_SIZE,
+    TARGET_CATEGORY,
     WINDOW_DAYS,
 )
 from intentcast.features.events import (
@@ -30,7 +31,7 @@ from intentcast.features.events import (
 )
 from intentcast.functions.measures import trend_tenths
 from intentcast.functions.periods import Period, daily_cutoffs
-from intentcast.functions.sql import Columns, aggregate, literal_table
+from intentcast.functions.sql import Columns, aggregate, count_where, share
 from intentcast.models import blending, metrics
 from intentcast.operators.cutoffs import aggregate_per_cutoff
 from intentcast.operators.selection import best_per_user, shortlist, top_k
@@ -87,15 +88,54 @@ def f11_by_top_k(
     listed = top_k(blend.select(*PAIR, "sum_prob"), "sum_prob", longest).withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("sum_prob"), *PAIR))
     )
-    actual = _actual(spark, data_dir, scored_at)
     predictions = (
-        metrics.with_hits(best_per_user(listed, "sum_prob"), actual)
+        best_per_user(listed, "sum_prob")
         .selectExpr("*", f"explode(sequence({step}, {longest}, {step})) AS k")
         .where("position <= k")
     )
-    lengths = literal_table(spark, ({"k": k} for k in range(step, longest + 1, step)))
-    counts = lengths.join(aggregate(predictions, ["k"], metrics.PREDICTION_COUNTS), "k", "left")
-    return metrics.with_f11(counts.withColumn("n_actual", metrics.row_count(actual)), ["k"])
+    actual = _actual(spark, data_dir, scored_at)
+    return metrics.f11_per_setting(predictions, actual, "k", range(step, longest + 1, step))
+
+
+def f11_by_min_votes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = SAVED_CUTOFFS,
+    scored_at: date = SAVED_SCORING_CUTOFF,
+    k: int = SHORTLIST_SIZE,
+) -> DataFrame:
+    """Measure the voting blend's F11 at each threshold, to choose how many models must agree."""
+    voted = blending.voted(read_table(spark, data_dir, "model_scores"), cutoffs, k, min_votes=1)
+    qualified = voted.selectExpr("*", "explode(sequence(1, votes)) AS min_votes")
+    predictions = best_per_user(qualified, "sum_prob", per=["min_votes"])
+    actual = _actual(spark, data_dir, scored_at)
+    return metrics.f11_per_setting(predictions, actual, "min_votes", range(1, len(cutoffs) + 1))
+
+
+def product_pick_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scored_at: date = SAVED_SCORING_CUTOFF,
+    k: int = SHORTLIST_SIZE,
+    category: int = TARGET_CATEGORY,
+) -> DataFrame:
+    """Measure what F11 ignores: whether each saved model picks the right product for its buyers.
+
+    Of the `n_pred` predicted pairs, `buyer_hits` have a user who orders in the category and
+    `pair_hits` are themselves ordered there. `accuracy` is the second as a share of the first.
+    """
+    actions = read_table(spark, data_dir, "actions")
+    actual = ordered(actions.where(f"cate = {category}"), scored_at)
+    predictions = metrics.with_hits(best_item_per_user(spark, data_dir, k=k), actual)
+    counts = {
+        "n_pred": "count(1)",
+        "buyer_hits": count_where("hits > 0"),
+        "pair_hits": "sum(label)",
+    }
+    judged = aggregate(with_label(predictions, actual), ["train_cutoff"], counts)
+    return judged.withColumn("accuracy", F.expr(share("pair_hits", "buyer_hits")))
 
 
 def score_quality(

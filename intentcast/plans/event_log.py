@@ -6,18 +6,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from intentcast.config import PAIR, PAIR_CUTOFF, WINDOW_DAYS
+from intentcast.config import ACTION_TYPES, PAIR, PAIR_CUTOFF, WINDOW_DAYS
 from intentcast.features.events import events_in
-from intentcast.functions.measures import SIGNED_IN, type_counts
+from intentcast.functions.measures import SIGNED_IN, is_action
 from intentcast.functions.periods import EVENT_DATE, Period
-from intentcast.functions.sql import aggregate, literal
+from intentcast.functions.sql import aggregate, literal, named
 from intentcast.session import work_folder
 from intentcast.sources.outputs import DatedTable, SnapshotTable, clustered
 from intentcast.sources.schemas import EVENT
 from intentcast.sources.shop import read_table
 
-_DAILY_KEY = ("event_date", *PAIR)
-_DAILY_COUNTS = type_counts() | {"n_events": "count(1)"}
+_ONE_EVENT = {f"cnt_{a}": f"IF({is_action(a)}, 1L, 0L)" for a in ACTION_TYPES} | {"n_events": "1L"}
 
 
 def action_window(
@@ -55,31 +54,28 @@ def daily_counts_upsert(
     Late events add to the days on which they happened; all other days stay untouched. A merge
     finishes together with its tag, so a delivery counts exactly once however often this runs.
     """
-    events = read_table(spark, data_dir, "actions").where(SIGNED_IN)
-    events = events.selectExpr(f"{EVENT_DATE} AS event_date", *PAIR, "action_type", "log_date")
-
-    def counts_of(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, _DAILY_KEY, _DAILY_COUNTS | {"last_log_date": "max(log_date)"})
+    signed_in = read_table(spark, data_dir, "actions").where(SIGNED_IN)
+    # Each event as a table row of its own, so that new events and stored counts add up in one step.
+    events = signed_in.selectExpr(
+        f"{EVENT_DATE} AS event_date", *PAIR, *named(_ONE_EVENT), "log_date AS last_log_date"
+    )
+    totals = {name: f"sum({name})" for name in _ONE_EVENT} | {"last_log_date": "max(last_log_date)"}
 
     path = f"{work_folder(spark, work_dir)}/daily_counts"
-    table = DatedTable(spark, path, split_by="event_date", schema=counts_of(events).schema)
-    for month, days in _days_by_delivery(events).items():
+    table = DatedTable(spark, path, split_by="event_date", schema=events.schema)
+    for month, days in _days_by_delivery(signed_in).items():
         tag = f"delivery-{month:%Y-%m}"
-        if table.has(tag):
-            continue
-        delivered = f"log_date BETWEEN {literal(month)} AND last_day({literal(month)})"
-        counts = counts_of(events.where(delivered))
-        if table.missing(days) != days:
-            totals = {name: f"sum({name})" for name in _DAILY_COUNTS}
-            both = counts.unionByName(table.read(days))
-            counts = aggregate(both, _DAILY_KEY, totals | {"last_log_date": "max(last_log_date)"})
-        table.write(clustered(counts, "event_date"), tag)
+        if not table.has(tag):
+            in_month = f"last_log_date BETWEEN {literal(month)} AND last_day({literal(month)})"
+            both = events.where(in_month).unionByName(table.read(days))
+            merged = aggregate(both, ["event_date", *PAIR], totals)
+            table.write(clustered(merged, "event_date"), tag)
     return table.read()
 
 
 def _days_by_delivery(events: DataFrame) -> dict[date, list[date]]:
     """The event dates that each month's delivery touches, oldest first."""
-    touched = events.selectExpr("trunc(log_date, 'MONTH')", "event_date").distinct()
+    touched = events.selectExpr("trunc(log_date, 'MONTH')", EVENT_DATE).distinct()
     days: dict[date, list[date]] = {}
     for month, day in sorted(touched.collect()):
         days.setdefault(month, []).append(day)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from intentcast.config import (
     ACTION_TYPES,
+    ENSEMBLE_SIZE,
     HISTORY_START,
     PAIR,
     PAIR_CUTOFF,
@@ -23,10 +24,15 @@ from intentcast.features.events import (
     order_label,
     user_events_in,
 )
-from intentcast.features.profiles import registered_user_codes
+from intentcast.features.profiles import (
+    REVIEW_FIELDS,
+    latest_reviews,
+    registered_user_codes,
+    reviews_as_of,
+)
 from intentcast.functions.encoding import TENURE_CODES, USER_CODES
 from intentcast.functions.measures import is_action, makes_candidate, slots, trailing_counts
-from intentcast.functions.periods import Period, age_days, days_back
+from intentcast.functions.periods import Period, age_days, daily_cutoffs, days_back
 from intentcast.functions.sql import (
     aggregate,
     array,
@@ -185,6 +191,34 @@ def feature_drift(
     return _per_feature(aggregate(gaps, ["slot"], measures))
 
 
+def review_leakage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    newest_cutoff: date = PAIR_CUTOFF,
+    n_cutoffs: int = ENSEMBLE_SIZE,
+) -> DataFrame:
+    """Show how much of the future the `latest_comments` setting would leak into training.
+
+    For each cutoff and review field: the reviewed products whose latest value is not the one that
+    was known at the cutoff.
+    """
+    comments = read_table(spark, data_dir, "sku_comments")
+    cutoffs = daily_cutoffs(newest_cutoff, n_cutoffs)
+    latest = latest_reviews(comments).selectExpr(
+        "sku_id",
+        f"explode({array(map(literal, cutoffs))}) AS cutoff",
+        *(f"{field} AS latest_{field}" for field in REVIEW_FIELDS),
+    )
+    each_field = rows_of(
+        {"field": literal(field), "differs": f"IF({field} <=> latest_{field}, 0, 1)"}
+        for field in REVIEW_FIELDS
+    )
+    compared = latest.join(reviews_as_of(comments, cutoffs), ["sku_id", "cutoff"], "left")
+    counts = {"n_skus": "count(1)", "n_leaked": "sum(differs)", "leaked_share": "avg(differs)"}
+    return aggregate(compared.selectExpr("cutoff", each_field), ["cutoff", "field"], counts)
+
+
 def _per_feature(by_slot: DataFrame) -> DataFrame:
     """Name the rows by their feature, giving a row also to features without any data."""
     names = ({"slot": slot, "feature": name} for slot, name in enumerate(_COUNT_FEATURES))

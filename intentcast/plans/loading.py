@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from intentcast.functions.periods import EVENT_DATE
-from intentcast.session import concurrently, work_folder
+from intentcast.session import concurrently, materialize, work_folder
 from intentcast.sources import deliveries, schemas
 from intentcast.sources.deliveries import LINE, FileKind, last_lines
 from intentcast.sources.outputs import AppendTable, clustered, dates_in
@@ -128,16 +128,12 @@ def _load(lines: DataFrame, store: Callable[[DataFrame], None], quarantine_path:
     """Hand the valid lines to `store`, quarantine the rest, and return the whole quarantine."""
     spark = lines.sparkSession
     quarantine = AppendTable(spark, quarantine_path)
-    lines = lines.selectExpr(
-        "* EXCEPT (raw_line)", "IF(status = 'ok', NULL, raw_line) AS raw_line"
-    ).persist()
+    only_if_rejected = "IF(status = 'ok', NULL, raw_line) AS raw_line"
+    lines = materialize(lines.selectExpr("* EXCEPT (raw_line)", only_if_rejected))
     valid = lines.where("status = 'ok'").drop("status", "raw_line")
     rejected = lines.where("status != 'ok'").select(*LINE, "status", "raw_line")
-    try:
-        set_aside = partial(quarantine.write, _from_new_files(rejected, quarantine))
-        concurrently(spark, [partial(store, valid), set_aside])
-    finally:
-        lines.unpersist()
+    set_aside = partial(quarantine.write, _from_new_files(rejected, quarantine))
+    concurrently(spark, [partial(store, valid), set_aside])
     return quarantine.read()
 
 

@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intentcast.config import ACTION_TYPES, HISTORY_START, PAIR, SCORING_CUTOFF
+from intentcast.config import ACTION_TYPES, HISTORY_START, PAIR, SCORING_CUTOFF, WINDOW_DAYS
 from intentcast.features.events import user_events_in
 from intentcast.functions.encoding import PRODUCT_CODES, UNKNOWN, age_band
 from intentcast.functions.measures import ATTRIBUTED, IS_ORDER, is_action
-from intentcast.functions.periods import EVENT_DATE, Period
+from intentcast.functions.periods import EVENT_DATE, Period, cutoffs_after
 from intentcast.functions.sql import Columns, aggregate, count_where, is_in, literal, rows_of
 from intentcast.operators.skew import broadcast_if_small
 from intentcast.session import materialize
@@ -135,6 +135,23 @@ def sku_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.join(catalogue, key, "left").fillna({"in_catalog": False})
 
 
+def late_arrival_impact(
+    spark: SparkSession, data_dir: str, *, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """For every cutoff and action type: the share of its window that was logged only afterwards.
+
+    A training table built later sees these events, but a live run at that cutoff could not.
+    """
+    events = read_table(spark, data_dir, "actions").selectExpr("*", f"{EVENT_DATE} AS day")
+    daily = _counted(events, "day", "log_date", "action_type")
+    too_late = f"sum({_rows_with('log_date >= cutoff')})"
+    return aggregate(
+        daily.selectExpr("*", f"{cutoffs_after('day', days)} AS cutoff"),
+        ["cutoff", "action_type"],
+        {"n_events": "sum(n)", "n_too_late": too_late, "late_share": f"{too_late} / sum(n)"},
+    )
+
+
 def abnormal_users(
     spark: SparkSession,
     data_dir: str,

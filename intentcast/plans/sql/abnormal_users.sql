@@ -2,7 +2,8 @@
 WITH events AS (
     SELECT *, count(*) OVER (PARTITION BY user_id, action_time::DATE) AS day_events
     FROM actions
-    WHERE user_id IS NOT NULL AND action_time >= DATE '2016-02-01' AND action_time < DATE '2016-04-16'
+    WHERE user_id IS NOT NULL
+        AND action_time >= DATE '2016-02-01' AND action_time < DATE '2016-04-16'
 )
 SELECT
     user_id,

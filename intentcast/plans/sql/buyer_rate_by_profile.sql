@@ -17,7 +17,8 @@ WITH actual AS (
 ), active AS (
     SELECT DISTINCT user_id
     FROM actions
-    WHERE user_id IS NOT NULL AND action_time >= DATE '2016-04-02' AND action_time < DATE '2016-04-09'
+    WHERE user_id IS NOT NULL
+        AND action_time >= DATE '2016-04-02' AND action_time < DATE '2016-04-09'
 ), coded AS (
     SELECT
         unnest(['age', 'sex', 'user_lv_cd', 'reg_time']) AS field,

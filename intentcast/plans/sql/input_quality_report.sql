@@ -13,7 +13,8 @@ SELECT * FROM (
         count(*) FROM actions
     UNION ALL
     SELECT 'actions', 'repeated',
-        count(*) - count(DISTINCT (user_id, sku_id, action_time, model_id, action_type, cate, brand)),
+        count(*)
+            - count(DISTINCT (user_id, sku_id, action_time, model_id, action_type, cate, brand)),
         count(*) FROM actions
     UNION ALL
     SELECT 'actions', 'late',

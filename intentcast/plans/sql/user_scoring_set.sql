@@ -4,7 +4,8 @@ WITH slots AS (
 ), events AS (
     SELECT *, date_sub('day', action_time, TIMESTAMP '2016-04-16') AS age
     FROM actions
-    WHERE user_id IS NOT NULL AND action_time >= DATE '2016-04-09' AND action_time < DATE '2016-04-16'
+    WHERE user_id IS NOT NULL
+        AND action_time >= DATE '2016-04-09' AND action_time < DATE '2016-04-16'
 ), totals AS (
     SELECT
         user_id,

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from intentcast.functions.parsing import null_if_blank, parse_field
 from intentcast.functions.sql import aggregate, literal, named
-from intentcast.operators.skew import broadcast_if_small
+from intentcast.operators.skew import broadcast_if_small, on_all_cores
 from intentcast.session import materialize, session_settings
 from intentcast.sources import schemas
 
@@ -83,13 +83,12 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     `bad_value`, `missing_value` and `ok`. The values mean something only where it is `ok`.
     """
     names = kind.schema.names
-    text = _with_text(lines, kind.gbk)
     places = {
         f"{name}_place": f"array_position(cells, {literal(kind.headers.get(name, name))})"
         for name in names
     }
     headers = (
-        text.where("line_no = 1")
+        _with_text(lines.where("line_no = 1"), kind.gbk)
         .selectExpr("file_name", "split(text, ',') AS cells")
         .selectExpr("file_name", "size(cells) AS width", *named(places))
         .where(" AND ".join(f"{place} > 0" for place in places))
@@ -107,7 +106,8 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     }
     cases = " ".join(f"WHEN {fault} THEN {literal(status)}" for status, fault in faults.items())
     return (
-        text.where("line_no > 1 AND text != ''")
+        _with_text(on_all_cores(lines.where("line_no > 1"), LINE), kind.gbk)
+        .where("text != ''")
         .join(broadcast_if_small(headers), "file_name", "left")
         .selectExpr("*", "split(text, ',', width + 1) AS cells")
         .selectExpr("*", *named(cells))

@@ -20,15 +20,19 @@ from intentcast.sources.folders import VersionedFolder, escape_glob
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {
-        "header": "true",
-        "enforceSchema": "false",
-        "mode": "FAILFAST",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
+    "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
 }
 
 
+def save(df: DataFrame, path: str, file_format: str, split_by: str | None = None) -> None:
+    """Write to a folder that does not exist yet."""
+    if file_format == "csv":
+        # CSV has no arrays, and its own format for times would cut off their microseconds.
+        as_text = [name for name, kind in df.dtypes if kind.startswith(("array", "timestamp"))]
+        df = df.withColumns({name: F.col(name).cast("string") for name in as_text})
+    df.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format, partitionBy=split_by)
+
+
 class _Output:
     """One table, optionally split into a folder per value of a date column.
 
@@ -59,15 +63,22 @@ class _Output:
         """Whether a write with this tag has finished."""
         return tag in self._folder.finished().values()
 
-    def write(self, df: DataFrame, tag: str = "data", dates: Iterable[date] = ()) -> None:
-        """Add a version. The given `dates` count as written even if `df` has no row for them."""
+    def write(self, df: DataFrame, tag: str = "data", dates: Sequence[date] = ()) -> None:
+        """Add a version.
+
+        `dates`, if given, lists all that `df` may hold. They count as written even without rows.
+        """
         if self._schema:
             df = df.to(self._schema)
         version = self._folder.begin()
-        writer = df.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
-        writer.save(f"{self.path}/{version}", partitionBy=self._split_by)
-        for day in dates:
-            self._folder.make(f"{version}/{self._split_by}={day}")
+        folders = [f"{version}/{self._split_by}={day}" for day in dates]
+        if len(folders) == 1:
+            # Spark would sort the rows by date to split them, even though there is only one.
+            save(df.drop(self._split_by), f"{self.path}/{folders[0]}", self._format)
+        else:
+            save(df, f"{self.path}/{version}", self._format, self._split_by)
+            for folder in folders:
+                self._folder.make(folder)
         self._folder.finish(version, tag, note=df.schema.json())
 
     def _load(self, folders: Iterable[str], *extra: str) -> DataFrame:

@@ -27,7 +27,7 @@ from intentcast.functions.measures import (
     conversion_ratios,
     is_action,
     makes_candidate,
-    trend,
+    trend_tenths,
     type_counts,
 )
 from intentcast.functions.periods import (
@@ -40,8 +40,8 @@ from intentcast.functions.periods import (
 )
 from intentcast.functions.sql import Columns, aggregate, is_in, named
 from intentcast.operators.cutoffs import aggregate_per_cutoff
-from intentcast.session import work_folder
-from intentcast.sources.outputs import KeyedTable
+from intentcast.session import materialize, work_folder
+from intentcast.sources.outputs import KeyedTable, dates_in
 from intentcast.streaming.runner import CATCH_UP, Pace, apply_once, keep_current, read_stream
 
 # Events that agree in these columns weigh the same at every cutoff.
@@ -73,15 +73,33 @@ def stream_product_trend(
     pace: Pace = CATCH_UP,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each product's event count and trend score current for every daily cutoff."""
-    windows = (
-        read_stream(spark, data_dir, "actions", pace)
-        .selectExpr("sku_id", "action_type", f"{EVENT_DATE} AS day")
-        .selectExpr("*", f"{cutoffs_after('day', days)} AS cutoff")
-    )
+    """Keep each product's event count and trend score current for every daily cutoff.
+
+    A sliding window would copy every event to all its cutoffs before counting, and could never
+    forget a window. Here a batch is first reduced to daily totals; only those are copied, and then
+    added to the stored windows that they touch.
+    """
+    events = read_stream(spark, data_dir, "actions", pace)
+    events = events.selectExpr("sku_id", "action_type", f"{EVENT_DATE} AS day")
     key = ["cutoff", "sku_id"]
-    totals = aggregate(windows, key, {"cnt": "count(1)", "trend": trend()})
-    return keep_current(totals, f"{work_folder(spark, work_dir)}/product_trend", key, pace)
+
+    def additions(batch: DataFrame) -> DataFrame:
+        daily = aggregate(batch, ["sku_id", "day"], {"cnt": "count(1)", "tenths": trend_tenths()})
+        return daily.selectExpr(f"{cutoffs_after('day', days)} AS cutoff", "* EXCEPT (day)")
+
+    path = f"{work_folder(spark, work_dir)}/product_trend"
+    table = KeyedTable(spark, path, key, schema=additions(events).schema)
+
+    def merge(batch: DataFrame, tag: str) -> None:
+        rows = additions(batch)
+        if table.exists():
+            rows = materialize(rows)
+            stored = table.read(only=rows).where(is_in("cutoff", dates_in(rows, "cutoff")))
+            rows = rows.unionByName(stored)
+        table.upsert(aggregate(rows, key, {"cnt": "sum(cnt)", "tenths": "sum(tenths)"}), tag)
+
+    apply_once(events, table, merge, pace)
+    return table.read().selectExpr(*key, "cnt", "tenths / 10 AS trend")
 
 
 def stream_latest_comments(

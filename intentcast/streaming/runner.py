@@ -40,7 +40,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     leaf = f"{{{name}.parquet}}" if folder.has_file(f"{name}.parquet") else f"{name}.parquet"
     reader = spark.readStream.schema(schemas.TABLES[name])
-    reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark skips a file whose time stamp is a week older than the newest one's.
+    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
     return reader.parquet(f"{escape_glob(folder.path)}/{leaf}")
 
 

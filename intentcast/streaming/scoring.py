@@ -19,8 +19,7 @@ from intentcast.features.store import FeatureStore
 from intentcast.features.user_table import running_tallies, user_features
 from intentcast.functions.sql import named
 from intentcast.models.blending import SUM_DECIMALS, prob_columns, side_by_side
-from intentcast.models.purchase_model import PurchaseModel
-from intentcast.models.training import fit_user_model, require_known_labels, user_models_folder
+from intentcast.models.training import Trainer
 from intentcast.session import work_folder
 from intentcast.sources.shop import read_table
 from intentcast.streaming.runner import CATCH_UP, Pace, keep_current, read_stream
@@ -65,16 +64,14 @@ def stream_user_scoring(
 
     The user model is fitted and saved on the first run; every run scores with the saved one.
     """
-    store = FeatureStore(spark, data_dir, work_dir)
-    require_known_labels(train_cutoff, score_cutoff, store.users)
-    folder = f"{user_models_folder(store, boosting)}/{train_cutoff}"
-    if not PurchaseModel.is_saved(spark, f"{folder}/model"):
-        fit_user_model(store, train_cutoff, boosting).save(spark, f"{folder}/model")
-    model = PurchaseModel.load(spark, f"{folder}/model")
+    trainer = Trainer.of_users(FeatureStore(spark, data_dir, work_dir), boosting)
+    trainer.require_known_labels(train_cutoff, score_cutoff)
+    model = trainer.saved(train_cutoff)
 
     def rescore(changed: DataFrame) -> DataFrame:
         features = user_features(changed, read_table(spark, data_dir, "users"), score_cutoff)
         return model.score(features, carry=["inter_num"])
 
     tallies = running_tallies(read_stream(spark, data_dir, "actions", pace), score_cutoff)
-    return keep_current(tallies, f"{folder}/live_scores/{score_cutoff}", ["user_id"], pace, rescore)
+    path = f"{trainer.folder}/{train_cutoff}/live_scores/{score_cutoff}"
+    return keep_current(tallies, path, ["user_id"], pace, rescore)

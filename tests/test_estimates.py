@@ -97,6 +97,8 @@ def test_ranks_of_users_in_item(spark, data_dir):
     assert best_first.approx_rank.is_monotonic_increasing.all()
 
 
-@pytest.mark.parametrize("job", [estimates.approx_feature_quantiles, estimates.approx_heavy_hitters])
+@pytest.mark.parametrize(
+    "job", [estimates.approx_feature_quantiles, estimates.approx_heavy_hitters]
+)
 def test_no_events_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -136,9 +136,8 @@ def test_csv_files_become_a_data_folder_for_the_other_jobs(spark, tmp_path, work
     deliver(loading.load_user_file, "u.csv", f"{USER_HEADER.decode()}\n7,-1,0,1,\n7,26-35岁,0,1,\n")
     deliver(loading.load_product_file, "p.csv", "sku_id,a1,a2,a3,cate,brand\n5,1,2,-1,8,2\n")
 
-    assert read_table(spark, work_dir, "actions").agg({"action_time": "min"}).first()[0] == datetime(
-        2016, 3, 31, 10
-    )
+    times = [(datetime(2016, 3, 31, 10),), (datetime(2016, 4, 10, 10),)]
+    assert_rows(read_table(spark, work_dir, "actions").select("action_time"), times)
     assert_rows(activity.pair_action_counts(spark, work_dir), [(7, 5, 0, 1, 0, 0, 0, 0)])
     assert_rows(profiles.user_profile(spark, work_dir).select("user_id", "age_3"), [(7, 1)])
     assert_rows(read_table(spark, work_dir, "products"), [(5, 1, 2, -1, 8, 2)])

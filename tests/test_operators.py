@@ -110,7 +110,7 @@ def test_holdout_is_a_fair_fifth_whatever_the_layout(df, table):
     for count in ((users < half).sum(), (users >= half).sum()):
         assert abs(count - half / 5) <= 2 * math.sqrt(half)
     assert_rows(with_holdout(df.coalesce(1), PAIR, 0.2, seed=0).where("holdout"), held.collect())
-    assert set(with_holdout(df, PAIR, 0.2, seed=1).where("holdout").collect()) != set(held.collect())
+    assert not with_holdout(df, PAIR, 0.2, seed=1).where("holdout").exceptAll(held).isEmpty()
 
 
 def test_half_samples_are_exact_halves_that_differ_and_repeat(df):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from dataclasses import replace
 from functools import partial
@@ -33,11 +34,14 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def deliver(inbox: Path, table: str, *parts: int) -> None:
-    """Put some of the three random parts of an awkward table into the inbox."""
+    """Put random thirds of an awkward table into the inbox; the last has an old time stamp."""
     rows = awkward_shop()[table]
     random.Random(1).shuffle(rows)
     for part in parts:
-        write_table(inbox / f"{table}.parquet" / f"part-{part}.parquet", table, rows[part::3])
+        path = inbox / f"{table}.parquet" / f"part-{part}.parquet"
+        write_table(path, table, rows[part::3])
+        if part == 2:
+            os.utime(path, (1e9, 1e9))
 
 
 @pytest.mark.parametrize("job", SOURCES)
@@ -60,9 +64,8 @@ def test_streamed_scores_equal_the_saved_models_scores_on_the_whole_table(
 ):
     inbox = tmp_path / "inbox"
     boosting = replace(USER_BOOSTING, max_trees=10, min_leaf_weight=0.2, holdout_share=0.0)
-    run = partial(
-        stream_user_scoring, spark, str(inbox), boosting=boosting, pace=FILE_BY_FILE, work_dir=work_dir
-    )
+    options = {"boosting": boosting, "pace": FILE_BY_FILE, "work_dir": work_dir}
+    run = partial(stream_user_scoring, spark, str(inbox), **options)
     deliver(inbox, "users", 0, 1, 2)
     deliver(inbox, "actions", 0, 1)
     run()

@@ -80,23 +80,28 @@ def ranked_pairs(
     within: Sequence[str] = PAIR,
     keep: str = "true",
     details: Mapping[str, DataFrame] | None = None,
+    mostly_older: bool = False,
 ) -> DataFrame:
     """Rank `activity_by_type` and gather it into one row per pair, for `activity_columns` to read.
 
     All pairs compete, but only those that meet `keep` are returned. `details` maps `user_id` or
     `sku_id` to a table of further columns per id and cutoff. They are attached by a join that the
-    ranks need anyway.
+    ranks need anyway. If the rows are `mostly_older` than the windows, those bypass the ranking,
+    which is worth the extra shuffle.
     """
     by_type = materialize(by_type)
     hot = hot_keys(by_type, within)
     scores = [f"decay_{days}" for days in windows]
 
-    rows = by_type
+    scores_anywhere = f"decay_{max(windows)} > 0"
+    rows = by_type.where(scores_anywhere) if mostly_older else by_type
     for key in reversed(within):
         group = [key, "cutoff", "action_type"]
         # The last shuffle keeps an id's rows together, for the gathering and the first join too.
         shuffle_by = [key, "cutoff"] if key == within[0] else group
         rows = with_ranks(rows, RANK_NAME[key], group, scores, hot[key], shuffle_by)
+    if mostly_older:
+        rows = rows.unionByName(by_type.where(f"NOT {scores_anywhere}"), allowMissingColumns=True)
 
     of_type = f"struct(cnt, decay, {', '.join(RANK_NAME[key] for key in within)})"
     gathered = {

@@ -74,7 +74,13 @@ def pair_table(
     by_type = activity_by_type(
         actions, cutoffs, TRAILING_DAYS, settings.window_days, settings.category
     )
-    candidates = ranked_pairs(by_type, TRAILING_DAYS, keep="brand IS NOT NULL", details=details)
+    candidates = ranked_pairs(
+        by_type,
+        TRAILING_DAYS,
+        keep="brand IS NOT NULL",
+        details=details,
+        mostly_older=settings.window_days > 2 * max(TRAILING_DAYS),
+    )
     wanted = PAIR_LAYOUT.features
     if labelled:
         labels = ordered_per_cutoff(actions, cutoffs, settings.label_days)

@@ -15,8 +15,8 @@ IS_ORDER = f"action_type = {ACTION_TYPES['order']}"
 SIGNED_IN = "user_id IS NOT NULL"
 ATTRIBUTED = "cate IS NOT NULL AND brand IS NOT NULL"
 
-# What each action adds to a trend score, in tenths so that sums are exact.
-TREND_TENTHS = {"browse": 1, "cart": 6, "order": 10, "follow": 3, "click": 1}
+# What each action adds to a trend score.
+TREND_WEIGHTS = {"browse": 0.1, "cart": 0.6, "order": 1.0, "follow": 0.3, "click": 0.1}
 
 # The conversion ratios, as (numerator, denominator) action types.
 USER_RATIOS = (
@@ -102,8 +102,11 @@ def decay_of_counts(counts_by_age: Iterable[str]) -> str:
 
 
 def trend_tenths(condition: str = "true") -> str:
-    """Aggregate: ten times the trend score of the events that meet the condition."""
-    weights = " ".join(f"WHEN {ACTION_TYPES[a]} THEN {w}" for a, w in TREND_TENTHS.items())
+    """Aggregate: the trend score in whole tenths, which add up exactly in any order."""
+    weights = " ".join(
+        f"WHEN {ACTION_TYPES[action]} THEN {round(10 * weight)}"
+        for action, weight in TREND_WEIGHTS.items()
+    )
     return f"sum(IF({condition}, CASE action_type {weights} ELSE 0 END, 0))"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from intentcast.functions.sql import aggregate, array, is_in
@@ -30,7 +30,7 @@ def running_totals(
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*earlier)
 
-    def total(weight: str, rows) -> Column:
+    def total(weight: str, rows: WindowSpec) -> Column:
         return F.coalesce(F.expr(f"sum({weight})").over(rows), F.lit(0))
 
     subtotals = aggregate(ranges, piece, {name: f"sum({w})" for name, w in weights.items()})
@@ -40,8 +40,10 @@ def running_totals(
         *(total(name, whole_group).alias(f"{name}_total") for name in weights),
     )
     return (
-        ranges.withColumns({f"{n}_before": total(w, earlier_rows) for n, w in weights.items()})
-        .join(offsets, piece)
+        # By number and not by hash, which would pile several ranges onto some tasks.
+        ranges.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+        .withColumns({f"{n}_before": total(w, earlier_rows) for n, w in weights.items()})
+        .join(broadcast_if_small(materialize(offsets)), piece)
         .withColumns({f"{n}_before": F.expr(f"{n}_before + {n}_offset") for n in weights})
         .drop("_range", *(f"{name}_offset" for name in weights))
     )

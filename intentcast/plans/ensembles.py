@@ -1,7 +1,8 @@
 """Blending saved model scores.
 
-`cutoffs` names the models to use by their training cutoff; other files in the folder, such as
-those of an older run, have no effect. `scored_at` is the cutoff that the scores predict for.
+The scores are the CSV files in `scores_dir`, or else the data folder's `model_scores`. `cutoffs`
+names the models to use by their training cutoff; other files, such as those of an older run, have
+no effect. `scored_at` is the cutoff that the scores predict for.
 """
 
 from __future__ import annotations
@@ -34,21 +35,27 @@ from intentcast.functions.sql import (
 from intentcast.models import blending
 from intentcast.operators.selection import best_per_user, shortlist
 from intentcast.session import materialize, work_folder
-from intentcast.sources.score_files import score_files
+from intentcast.sources.score_files import read_scores, score_files
 from intentcast.sources.shop import read_table
 
 
-def best_item_per_user(spark: SparkSession, data_dir: str, *, k: int = SHORTLIST_SIZE) -> DataFrame:
+def best_item_per_user(
+    spark: SparkSession, data_dir: str, *, k: int = SHORTLIST_SIZE, scores_dir: str | None = None
+) -> DataFrame:
     """Turn every model's scores into its prediction: its `k` best pairs, then each user's best."""
-    listed = blending.top_lists(read_table(spark, data_dir, "model_scores"), None, k)
+    listed = blending.top_lists(read_scores(spark, data_dir, scores_dir), None, k)
     return best_per_user(listed, "prob", per=["train_cutoff"])
 
 
 def align_model_scores(
-    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[date] = SAVED_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = SAVED_CUTOFFS,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Put the models' scores side by side, with their sum, for the pairs that all of them list."""
-    return blending.shared_scores(read_table(spark, data_dir, "model_scores"), cutoffs)
+    return blending.shared_scores(read_scores(spark, data_dir, scores_dir), cutoffs)
 
 
 def ensemble_sum(
@@ -62,14 +69,15 @@ def ensemble_sum(
 ) -> DataFrame:
     """Blend a folder of score files by sum: the `k` best shared pairs, then each user's best.
 
-    `scores_dir` is a folder such as the ensemble job leaves. Without it, the data folder's scores
-    are first laid out as one in the work folder.
+    Without `scores_dir`, the data folder's scores are first laid out as such files in the work
+    folder.
     """
-    files = score_files(spark, scores_dir or f"{work_folder(spark, work_dir)}/score_files")
+    scores = read_scores(spark, data_dir, scores_dir)
     if scores_dir is None:
-        scores = read_table(spark, data_dir, "model_scores")
+        files = score_files(spark, f"{work_folder(spark, work_dir)}/score_files")
         files.write(scores.where(is_in("train_cutoff", cutoffs)), dates=cutoffs)
-    blend = blending.shared_scores(files.read(cutoffs), cutoffs)
+        scores = files.read(cutoffs)
+    blend = blending.shared_scores(scores, cutoffs)
     return shortlist(blend.select(*PAIR, "sum_prob"), "sum_prob", k)
 
 
@@ -80,9 +88,10 @@ def ensemble_vote(
     cutoffs: Sequence[date] = SAVED_CUTOFFS,
     k: int = SHORTLIST_SIZE,
     min_votes: int = MIN_VOTES,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Blend by vote: of the pairs in the top `k` of enough models, each user's highest sum."""
-    scores = read_table(spark, data_dir, "model_scores")
+    scores = read_scores(spark, data_dir, scores_dir)
     return best_per_user(blending.voted(scores, cutoffs, k, min_votes), "sum_prob")
 
 
@@ -92,12 +101,13 @@ def model_agreement(
     *,
     cutoffs: Sequence[date] = SAVED_CUTOFFS,
     k: int = SHORTLIST_SIZE,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """For every two models: how their scores correlate and how far their top `k` overlap."""
     cutoffs = sorted(set(cutoffs))
     if len(cutoffs) < 2:
         raise ValueError("at least two cutoffs are needed")
-    scores = read_table(spark, data_dir, "model_scores")
+    scores = read_scores(spark, data_dir, scores_dir)
     models = dict(zip(blending.prob_columns(cutoffs), cutoffs))
     key = ["cutoff_a", "cutoff_b"]
     couples = rows_of(
@@ -124,9 +134,11 @@ def blend_weights_fit(
     *,
     cutoffs: Sequence[date] = SAVED_CUTOFFS,
     scored_at: date = SAVED_SCORING_CUTOFF,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Learn the weight that each model deserves, by ridge logistic regression on real orders."""
-    labelled = _labelled_scores(spark, data_dir, cutoffs, scored_at)
+    shared = align_model_scores(spark, data_dir, cutoffs=cutoffs, scores_dir=scores_dir)
+    labelled = _labelled(shared, data_dir, scored_at)
     weights = blending.fit_weights(labelled, blending.prob_columns(cutoffs))
     terms = ["intercept", *map(str, cutoffs)]
     return literal_table(spark, ({"term": t, "weight": w} for t, w in zip(terms, weights)))
@@ -138,11 +150,13 @@ def greedy_model_selection(
     *,
     cutoffs: Sequence[date] = SAVED_CUTOFFS,
     scored_at: date = SAVED_SCORING_CUTOFF,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Add the models to the blend one at a time, best first, to see how many are worth keeping."""
     cutoffs = sorted(set(cutoffs))
     models = dict(zip(blending.prob_columns(cutoffs), cutoffs))
-    labelled = _labelled_scores(spark, data_dir, cutoffs, scored_at)
+    shared = align_model_scores(spark, data_dir, cutoffs=cutoffs, scores_dir=scores_dir)
+    labelled = _labelled(shared, data_dir, scored_at)
     steps = [
         {"step_no": number, "train_cutoff": models[column], "log_loss": loss}
         for number, (column, loss) in enumerate(blending.greedy_order(labelled, list(models)), 1)
@@ -152,10 +166,7 @@ def greedy_model_selection(
     return literal_table(spark, steps)
 
 
-def _labelled_scores(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[date], scored_at: date
-) -> DataFrame:
+def _labelled(shared: DataFrame, data_dir: str, scored_at: date) -> DataFrame:
     """The shared pairs' scores and labels, ready to be passed over many times."""
-    shared = align_model_scores(spark, data_dir, cutoffs=cutoffs)
-    labelled = with_label(shared, ordered(read_table(spark, data_dir, "actions"), scored_at))
-    return materialize(labelled.select(*blending.prob_columns(cutoffs), "label"))
+    actual = ordered(read_table(shared.sparkSession, data_dir, "actions"), scored_at)
+    return materialize(with_label(shared, actual).drop(*PAIR, "sum_prob"))

@@ -1,5 +1,7 @@
 """Measuring saved scores, and a baseline, against the orders that really followed.
 
+The scores are the CSV files in `scores_dir`, or else the data folder's `model_scores`.
+
 F11 judges the choice of buyers: a hit is an ordered pair whose user was predicted, whatever the
 product. A user with two orders is two hits, so precision can exceed 1.
 """
@@ -36,6 +38,7 @@ from intentcast.models import blending, metrics
 from intentcast.operators.cutoffs import aggregate_per_cutoff
 from intentcast.operators.selection import best_per_user, shortlist, top_k
 from intentcast.plans.ensembles import best_item_per_user
+from intentcast.sources.score_files import read_scores
 from intentcast.sources.shop import read_table
 
 
@@ -45,10 +48,12 @@ def f11_score(
     *,
     scored_at: date = SAVED_SCORING_CUTOFF,
     k: int = SHORTLIST_SIZE,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Measure every saved model's prediction by precision, recall and F11."""
     actual = _actual(spark, data_dir, scored_at)
-    predictions = metrics.with_hits(best_item_per_user(spark, data_dir, k=k), actual)
+    picks = best_item_per_user(spark, data_dir, k=k, scores_dir=scores_dir)
+    predictions = metrics.with_hits(picks, actual)
     counts = aggregate(predictions, ["train_cutoff"], metrics.PREDICTION_COUNTS)
     counts = counts.withColumn("n_actual", metrics.row_count(actual))
     return metrics.with_f11(counts, ["train_cutoff"])
@@ -63,9 +68,10 @@ def f11_resampled(
     k: int = SHORTLIST_SIZE,
     samples: int = 10,
     seed: int = 0,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Show how stable one model's F11 is, by measuring it on random halves of the real orders."""
-    scores = blending.distinct_scores(read_table(spark, data_dir, "model_scores"), [train_cutoff])
+    scores = blending.distinct_scores(read_scores(spark, data_dir, scores_dir), [train_cutoff])
     actual = _actual(spark, data_dir, scored_at)
     return metrics.resampled_f11(top_k(scores, "prob", k), actual, samples, seed)
 
@@ -78,13 +84,14 @@ def f11_by_top_k(
     scored_at: date = SAVED_SCORING_CUTOFF,
     step: int = 100,
     longest: int = 3000,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Measure the blend's F11 at each list length, to choose how many pairs to keep.
 
     A user's best pairs come before the user's others, so the prediction of a shorter list is the
     start of that of the longest. One selection therefore serves all lengths.
     """
-    blend = blending.shared_scores(read_table(spark, data_dir, "model_scores"), cutoffs)
+    blend = blending.shared_scores(read_scores(spark, data_dir, scores_dir), cutoffs)
     listed = top_k(blend.select(*PAIR, "sum_prob"), "sum_prob", longest).withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("sum_prob"), *PAIR))
     )
@@ -104,9 +111,10 @@ def f11_by_min_votes(
     cutoffs: Sequence[date] = SAVED_CUTOFFS,
     scored_at: date = SAVED_SCORING_CUTOFF,
     k: int = SHORTLIST_SIZE,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Measure the voting blend's F11 at each threshold, to choose how many models must agree."""
-    voted = blending.voted(read_table(spark, data_dir, "model_scores"), cutoffs, k, min_votes=1)
+    voted = blending.voted(read_scores(spark, data_dir, scores_dir), cutoffs, k, min_votes=1)
     qualified = voted.selectExpr("*", "explode(sequence(1, votes)) AS min_votes")
     predictions = best_per_user(qualified, "sum_prob", per=["min_votes"])
     actual = _actual(spark, data_dir, scored_at)
@@ -120,6 +128,7 @@ def product_pick_accuracy(
     scored_at: date = SAVED_SCORING_CUTOFF,
     k: int = SHORTLIST_SIZE,
     category: int = TARGET_CATEGORY,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Measure what F11 ignores: whether each saved model picks the right product for its buyers.
 
@@ -128,7 +137,8 @@ def product_pick_accuracy(
     """
     actions = read_table(spark, data_dir, "actions")
     actual = ordered(actions.where(f"cate = {category}"), scored_at)
-    predictions = metrics.with_hits(best_item_per_user(spark, data_dir, k=k), actual)
+    picks = best_item_per_user(spark, data_dir, k=k, scores_dir=scores_dir)
+    predictions = metrics.with_hits(picks, actual)
     counts = {
         "n_pred": "count(1)",
         "buyer_hits": count_where("hits > 0"),
@@ -139,17 +149,29 @@ def product_pick_accuracy(
 
 
 def score_quality(
-    spark: SparkSession, data_dir: str, *, scored_at: date = SAVED_SCORING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scored_at: date = SAVED_SCORING_CUTOFF,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Compare the saved models on all their pairs by log-loss and exact ROC AUC."""
-    return metrics.loss_and_auc(_labelled_scores(spark, data_dir, scored_at), ["train_cutoff"])
+    scores = blending.distinct_scores(read_scores(spark, data_dir, scores_dir))
+    labelled = with_label(scores, _actual(spark, data_dir, scored_at))
+    return metrics.loss_and_auc(labelled, ["train_cutoff"])
 
 
 def score_calibration(
-    spark: SparkSession, data_dir: str, *, scored_at: date = SAVED_SCORING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scored_at: date = SAVED_SCORING_CUTOFF,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Set each saved model's probabilities against real order rates, tenth by tenth."""
-    return metrics.calibration(_labelled_scores(spark, data_dir, scored_at), ["train_cutoff"])
+    scores = blending.distinct_scores(read_scores(spark, data_dir, scores_dir))
+    labelled = with_label(scores, _actual(spark, data_dir, scored_at))
+    return metrics.calibration(labelled, ["train_cutoff"])
 
 
 def trend_baseline_backtest(
@@ -176,8 +198,3 @@ def trend_baseline_backtest(
 
 def _actual(spark: SparkSession, data_dir: str, scored_at: date) -> DataFrame:
     return ordered(read_table(spark, data_dir, "actions"), scored_at)
-
-
-def _labelled_scores(spark: SparkSession, data_dir: str, scored_at: date) -> DataFrame:
-    scores = blending.distinct_scores(read_table(spark, data_dir, "model_scores"))
-    return with_label(scores, _actual(spark, data_dir, scored_at))

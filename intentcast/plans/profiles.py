@@ -1,4 +1,8 @@
-"""Users, products and reviews as model-ready columns."""
+"""Users, products and reviews as model-ready columns.
+
+The expected codes of a field get a 0/1 column each. With `saved_codes`, those that
+`one_hot_vocabularies` found and saved in the same work folder get one instead.
+"""
 
 from __future__ import annotations
 
@@ -16,17 +20,29 @@ from intentcast.features.profiles import (
     reviews_as_of,
     user_codes,
 )
-from intentcast.functions.encoding import COMMENT_CODES, PRODUCT_CODES, TENURE_CODES, USER_CODES
+from intentcast.functions.encoding import (
+    COMMENT_CODES,
+    PRODUCT_CODES,
+    TENURE_CODES,
+    USER_CODES,
+    Vocabulary,
+)
 from intentcast.functions.periods import daily_cutoffs
+from intentcast.functions.sql import is_in
 from intentcast.session import work_folder
 from intentcast.sources.outputs import SnapshotTable
 from intentcast.sources.shop import read_table
 
+_MAX_FLAG_COLUMNS = 1000
 
-def user_profile(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+
+def user_profile(
+    spark: SparkSession, data_dir: str, *, saved_codes: bool = False, work_dir: str | None = None
+) -> DataFrame:
     """Store every user's age band, sex and membership level as 0/1 columns."""
     codes = user_codes(read_table(spark, data_dir, "users"))
-    return _stored(encode(codes, USER_CODES), work_dir, "user_profile")
+    vocabulary = _saved_vocabulary(spark, work_dir, USER_CODES) if saved_codes else USER_CODES
+    return _stored(encode(codes, vocabulary), work_dir, "user_profile")
 
 
 def user_profile_asof(
@@ -39,19 +55,21 @@ def user_profile_asof(
 
 
 def product_profile(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, saved_codes: bool = False, work_dir: str | None = None
 ) -> DataFrame:
     """Store every product's category and brand, and its three attributes as 0/1 columns."""
-    encoded = encode(read_table(spark, data_dir, "products"), PRODUCT_CODES)
+    vocabulary = _saved_vocabulary(spark, work_dir, PRODUCT_CODES) if saved_codes else PRODUCT_CODES
+    encoded = encode(read_table(spark, data_dir, "products"), vocabulary)
     return _stored(encoded, work_dir, "product_profile")
 
 
 def comment_profile(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, saved_codes: bool = False, work_dir: str | None = None
 ) -> DataFrame:
     """Store each product's review state: of every field, the newest value that is not null."""
     state = latest_reviews(read_table(spark, data_dir, "sku_comments")).drop("last_dt")
-    return _stored(encode(state, COMMENT_CODES), work_dir, "comment_profile")
+    vocabulary = _saved_vocabulary(spark, work_dir, COMMENT_CODES) if saved_codes else COMMENT_CODES
+    return _stored(encode(state, vocabulary), work_dir, "comment_profile")
 
 
 def comment_profile_asof(
@@ -75,6 +93,14 @@ def one_hot_vocabularies(
     return _stored(observed_codes(*tables), work_dir, "vocabularies")
 
 
+def _saved_vocabulary(spark: SparkSession, work_dir: str | None, fields: Vocabulary) -> Vocabulary:
+    saved = SnapshotTable(spark, f"{work_folder(spark, work_dir)}/vocabularies").read()
+    codes = saved.where(is_in("field", fields)).orderBy("slot").take(_MAX_FLAG_COLUMNS + 1)
+    if len(codes) > _MAX_FLAG_COLUMNS:
+        raise ValueError(f"{', '.join(fields)} take too many values for a 0/1 column each")
+    return {field: [row.code for row in codes if row.field == field] for field in fields}
+
+
 def _stored(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
     spark = df.sparkSession
     return SnapshotTable(spark, f"{work_folder(spark, work_dir)}/{name}").replace(df)

@@ -20,6 +20,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One pair table generates more classes than the default cache holds, many of them alike.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -1,13 +1,43 @@
-"""A folder of model scores: CSV with a header, one subfolder per training cutoff."""
+"""Model scores as CSV with a header, one file or folder per training cutoff."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from intentcast.sources.outputs import DatedTable
+from intentcast.functions.sql import literal
+from intentcast.sources.folders import escape_glob
+from intentcast.sources.outputs import FORMAT_OPTIONS, DatedTable
 from intentcast.sources.schemas import SCORES
+from intentcast.sources.shop import read_table
+
+_DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
 def score_files(spark: SparkSession, path: str) -> DatedTable:
-    """The folder as a table. Reading it by cutoff passes over stale and unfinished files."""
+    """A score folder as a table. Reading it by cutoff passes over stale and unfinished files."""
     return DatedTable(spark, path, split_by="train_cutoff", schema=SCORES, file_format="csv")
+
+
+def read_scores(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    """The scores in `scores_dir`, or else the data folder's `model_scores`.
+
+    `scores_dir` is either a folder that the ensemble job wrote, or one of plain files from another
+    tool that are named like `anything_2016-04-11.csv` and headed `user_id,sku_id,prob`.
+    """
+    if scores_dir is None:
+        return read_table(spark, data_dir, "model_scores")
+    written = score_files(spark, scores_dir)
+    return written.read() if written.exists() else _read_plain_files(spark, written.path)
+
+
+def _read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
+    # Other tools may write ids like 17.0, which only a decimal reads without loss.
+    columns = "user_id DECIMAL(20, 1), sku_id DECIMAL(20, 1), prob DOUBLE"
+    reader = spark.read.schema(columns).options(**FORMAT_OPTIONS["csv"])
+    cutoff_in_name = literal(f"({_DATE_GLOB})[.]csv$")
+    return reader.csv(f"{escape_glob(folder)}/*{_DATE_GLOB}.csv").selectExpr(
+        f"CAST(regexp_extract(_metadata.file_name, {cutoff_in_name}) AS DATE) AS train_cutoff",
+        "CAST(user_id AS BIGINT)",
+        "CAST(sku_id AS BIGINT)",
+        "prob",
+    )

@@ -19,13 +19,11 @@ def spark():
         "intentcast tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # This zone skipped midnight on 2016-03-27. No result may depend on it.
             "spark.sql.session.timeZone": "Asia/Beirut",
-            # The same plans run on several inputs; keep their compiled code.
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -124,7 +124,11 @@ DELIVERIES = {
         "\r",
         ",5,2016-02-29 23:59:59,-0,9,008,9223372036854775807\r",
         "17,5,2016-03-01 10:00:00,,1,8,1\r\r",
+        "17,5,0001-01-01 00:00:00,,1,8,1",
+        "17,5,1582-10-10 12:00:00,,1,8,1",
+        "17,5,9999-12-31 23:59:59,,1,8,1",
         "17,5,2016-02-30 10:00:00,,1,8,1",
+        "17,5,2016-03-01 23:59:60,,1,8,1",
         "17,5,2016-03-01 24:00:00,,1,8,1",
         "17,5,2016-03-01,,1,8,1",
         "17,5,2016-03-01 10:00:00,,2147483648,8,1",
@@ -163,6 +167,7 @@ DELIVERIES = {
         "0.5,2016-04-01,100,2,1",
         ",2016-04-01,100,3.0,",
         "1,2016-05-02,100,4,1",
+        "1,1582-10-10,100,4,1",
         ".5,2016-05-09,100,4,1",
         "inf,2016-05-09,100,4,1",
         "0.5,2016-04-31,100,4,1",

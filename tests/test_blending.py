@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -84,3 +86,17 @@ def test_resampled_f11_takes_fair_exact_halves(spark, request, shop):
         (n_pred, (n_orders + 1) // 2, full_hits)
     }
     assert ((found.hits - full_hits / 2).abs() <= 3 * full_hits**0.5 + 1).all()
+
+
+def test_plain_score_files_of_another_tool_can_be_blended(spark, empty_dir, tmp_path):
+    files = {
+        "scores_2016-04-10.csv": "9007199254740993.0,5,0.25\n2.0,5,1e-05\n3.0,5,0.9\n",
+        "scores_2016-04-11.csv": "9007199254740993.0,5,0.5\n2.0,5,0.5\n",
+        "scores_2016-03-01.csv": "2.0,5,1\n",
+        "notes.csv": "not,a,score\n",
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text(f"user_id,sku_id,prob\n{lines}")
+    cutoffs = [date(2016, 4, 10), date(2016, 4, 11)]
+    blend = ensembles.ensemble_sum(spark, empty_dir, cutoffs=cutoffs, scores_dir=str(tmp_path))
+    assert_rows(blend, [(9007199254740993, 5, 0.75), (2, 5, 0.50001)])

@@ -16,6 +16,7 @@ from intentcast.functions.sql import aggregate, literal_table
 from intentcast.models import metrics
 from intentcast.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from intentcast.plans.datasets import holdout_split
+from intentcast.plans.profiles import one_hot_vocabularies, product_profile
 from intentcast.plans.quality import input_quality_report
 from intentcast.session import session_settings
 from intentcast.sources.shop import Shop
@@ -151,6 +152,15 @@ def test_the_holdout_split_covers_exactly_the_labelled_candidates(spark, sample_
         assert abs(held.sum() - len(held) / 5) <= 2 * len(held) ** 0.5
 
 
+def test_saved_codes_give_later_data_the_same_columns(spark, tmp_path, work_dir):
+    first = write_shop(tmp_path / "first", products=[(1, 4, 1, None, 8, 1), (2, -1, 1, None, 8, 1)])
+    later = write_shop(tmp_path / "later", products=[(3, 4, 2, 2, 8, 1)])
+    one_hot_vocabularies(spark, first, work_dir=work_dir)
+    encoded = product_profile(spark, later, saved_codes=True, work_dir=work_dir)
+    assert encoded.columns == ["sku_id", "cate", "brand", "a1_m1", "a1_4", "a2_1"]
+    assert_rows(encoded, [(3, 8, 1, 0, 1, 0)])
+
+
 def test_the_quality_report_refuses_a_table_with_other_columns(spark, tmp_path):
     folder = write_shop(tmp_path)
     write_table(tmp_path / "users.parquet", "model_scores", [])

@@ -122,7 +122,7 @@ def test_merging_reviews_again_rewrites_only_the_delivered_dates(spark, awkward_
     merged = loading.load_comment_file(spark, awkward_dir, work_dir=work_dir)
     assert_matches_definition(merged, awkward_dir, "load_comment_file")
     moved = {day for day, folder in history.folders().items() if folder != before[day]}
-    assert moved == {date(2016, 4, 1), date(2016, 5, 2)}
+    assert moved == {date(1582, 10, 10), date(2016, 4, 1), date(2016, 5, 2)}
 
 
 def test_csv_files_become_a_data_folder_for_the_other_jobs(spark, tmp_path, work_dir):

@@ -19,6 +19,7 @@ from intentcast.functions.sql import aggregate, literal, named
 from intentcast.operators.skew import broadcast_if_small, on_all_cores
 from intentcast.session import materialize, session_settings
 from intentcast.sources import schemas
+from intentcast.sources.folders import matching
 
 LINE = ("file_name", "line_no")
 
@@ -60,7 +61,7 @@ def read_lines(spark: SparkSession, pattern: str, kind: FileKind) -> DataFrame:
     A large file is read as many blocks in parallel. A line's number is its place in its block plus
     the lines of the file's earlier blocks.
     """
-    lines = spark.read.text(pattern, lineSep="\n").selectExpr(
+    lines = spark.read.text(matching(spark, pattern), lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",

@@ -8,19 +8,30 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself; Spark's readers take patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, ready for a reader. Raises if there are none."""
+    path = getattr(spark._jvm, _PATH)(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return [escape_glob(status.getPath().toString()) for status in found]
+
+
 class Folder:
     """A folder, which need not exist yet, seen through Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_type = getattr(self._jvm, _PATH)
         self._fs = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):

@@ -67,7 +67,7 @@ class BoostingSettings:
     """How a model is fitted. Boosting ends once `patience` trees bring no lower holdout loss.
 
     `trees_per_step` trees are grown against the same residuals, in the same passes over the data;
-    1 is classic boosting. A leaf's weight is the sum of p(1 - p) over its rows.
+    1 is classic boosting. A leaf's weight is its rows' summed curvature, about p(1 - p) each.
     """
 
     max_depth: int

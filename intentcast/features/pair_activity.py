@@ -12,9 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from intentcast.config import ACTION_TYPES, PAIR, TARGET_CATEGORY
-from intentcast.features.events import user_events_in
+from intentcast.features.events import events_and_outcomes
 from intentcast.functions.measures import (
     ATTRIBUTED,
+    IS_ORDER,
+    KNOWN_TYPE,
     decay_of_counts,
     is_action,
     makes_candidate,
@@ -31,6 +33,7 @@ KEY = (*PAIR, "cutoff")
 # For each id that a rank can be taken within: the name of that rank, and the id being ranked.
 RANK_NAME = {"user_id": "rank_in_user", "sku_id": "rank_in_item"}
 _MEMBER = {"user_id": "sku_id", "sku_id": "user_id"}
+_PER_TYPE = ("cnt", "decay", *RANK_NAME.values())
 
 
 def activity_by_type(
@@ -39,6 +42,7 @@ def activity_by_type(
     windows: Sequence[int],
     span: int,
     category: int = TARGET_CATEGORY,
+    label_days: int = 0,
 ) -> DataFrame:
     """One row per cutoff, pair and action type with an event in the `span` days before the cutoff.
 
@@ -47,16 +51,17 @@ def activity_by_type(
       events that were logged with a category and a brand weigh anything.
     - `active_from` is the length of the shortest window that holds such an event.
     - `brand` is the lowest brand logged under `category`, and null if there is none.
+    - `label` is 1 in the order row of a pair that is ordered within `label_days` from the cutoff.
+      Such orders add to nothing else; taking them along spares the wide table a join.
     """
+    past = Period.spanning(Period.before(cutoff, span) for cutoff in cutoffs)
     events = (
-        user_events_in(actions, *(Period.before(cutoff, span) for cutoff in cutoffs))
+        events_and_outcomes(actions, past, label_days)
+        .selectExpr("* EXCEPT (action_type)", f"{KNOWN_TYPE} AS action_type")
         .selectExpr("*", f"explode({array(map(literal, cutoffs))}) AS cutoff")
-        .selectExpr(
-            "*",
-            f"{days_back('cutoff')} AS days_back",
-            f"IF({ATTRIBUTED}, {age_days('cutoff')}, NULL) AS age",
-        )
-        .where(f"days_back BETWEEN 1 AND {span}")
+        .selectExpr("*", f"{days_back('cutoff')} AS days_back")
+        .where(f"days_back BETWEEN IF({IS_ORDER}, {1 - label_days}, 1) AND {span}")
+        .selectExpr("*", f"IF(days_back > 0 AND {ATTRIBUTED}, {age_days('cutoff')}, NULL) AS age")
     )
 
     def decay(days: int) -> str:
@@ -65,11 +70,12 @@ def activity_by_type(
         return decay_of_counts(map(count_where, ages))
 
     columns = {
-        "brand": f"min(IF({makes_candidate(category)}, brand, NULL))",
+        "brand": f"min(IF(days_back > 0 AND {makes_candidate(category)}, brand, NULL))",
         "active_from": "min(IF(age IS NOT NULL, days_back, NULL))",
-        "cnt": array(count_where(f"days_back <= {days}") for days in windows),
+        "cnt": array(count_where(f"days_back BETWEEN 1 AND {days}") for days in windows),
         "decay": decay(span),
         **{f"decay_{days}": decay(days) for days in windows},
+        "label": "max(IF(days_back > 0, 0, 1))",
     }
     return aggregate(events, [*KEY, "action_type"], columns)
 
@@ -91,22 +97,19 @@ def ranked_pairs(
     """
     by_type = materialize(by_type)
     hot = hot_keys(by_type, within)
-    scores = [f"decay_{days}" for days in windows]
 
-    scores_anywhere = f"decay_{max(windows)} > 0"
-    rows = by_type.where(scores_anywhere) if mostly_older else by_type
-    for key in reversed(within):
-        group = [key, "cutoff", "action_type"]
-        # The last shuffle keeps an id's rows together, for the gathering and the first join too.
-        shuffle_by = [key, "cutoff"] if key == within[0] else group
-        rows = with_ranks(rows, RANK_NAME[key], group, scores, hot[key], shuffle_by)
     if mostly_older:
-        rows = rows.unionByName(by_type.where(f"NOT {scores_anywhere}"), allowMissingColumns=True)
+        is_recent = f"decay_{max(windows)} > 0"
+        rows = _ranked(by_type.where(is_recent), windows, hot)
+        rows = rows.unionByName(by_type.where(f"NOT {is_recent}"), allowMissingColumns=True)
+    else:
+        rows = _ranked(by_type, windows, hot)
 
-    of_type = f"struct(cnt, decay, {', '.join(RANK_NAME[key] for key in within)})"
+    of_type = f"struct({', '.join(name for name in _PER_TYPE if name in rows.columns)})"
     gathered = {
         "brand": "min(brand)",
         "active_from": "min(active_from)",
+        "label": "max(label)",
         "types": f"map_from_entries(collect_list(struct(action_type, {of_type})))",
     }
     pairs = aggregate(rows, KEY, gathered).where(keep)
@@ -124,6 +127,19 @@ def ranked_pairs(
     return pairs.selectExpr("* EXCEPT (types)", *named(each_type))
 
 
+def _ranked(rows: DataFrame, windows: Sequence[int], hot: Mapping[str, list[int]]) -> DataFrame:
+    """Add the ranks within each id column of `hot`, ending partitioned by the first of them."""
+    scores = [f"decay_{days}" for days in windows]
+    for done, key in enumerate(reversed(list(hot)), start=1):
+        if hot[key] and done > 1:
+            rows = materialize(rows)
+        group = [key, "cutoff", "action_type"]
+        # The last shuffle keeps an id's rows together, for the gathering and the first join too.
+        shuffle_by = [key, "cutoff"] if done == len(hot) else group
+        rows = with_ranks(rows, RANK_NAME[key], group, scores, hot[key], shuffle_by)
+    return rows
+
+
 def activity_columns(windows: Sequence[int], within: Sequence[str] = PAIR) -> Columns:
     """Decayed sums, counts and ranks of `ranked_pairs`. A pair inactive in a window has rank 0."""
     columns = {f"decay_{action}": f"coalesce(of_{action}.decay, 0D)" for action in ACTION_TYPES}
@@ -142,4 +158,5 @@ def pair_ranks(
     """The ranks of every pair that is active in the longest window, in any category."""
     by_type = activity_by_type(actions.where(ATTRIBUTED), [cutoff], windows, span=max(windows))
     ranks = {n: c for n, c in activity_columns(windows, within).items() if n.startswith("rank")}
-    return ranked_pairs(by_type, windows, within).selectExpr(*PAIR, *named(ranks))
+    pairs = ranked_pairs(by_type.drop("cnt", "decay"), windows, within)
+    return pairs.selectExpr(*PAIR, *named(ranks))

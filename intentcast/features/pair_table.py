@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from intentcast.config import ACTION_TYPES, PAIR, PAIR_FEATURES, TRAILING_DAYS, PairSettings
 from intentcast.features import profiles
-from intentcast.features.events import (
-    events_in,
-    ordered_per_cutoff,
-    user_events_in,
-    with_label,
-    without_repeats,
-)
+from intentcast.features.events import events_in, user_events_in, without_repeats
 from intentcast.features.layout import LABEL, Layout
 from intentcast.features.pair_activity import activity_by_type, activity_columns, ranked_pairs
 from intentcast.functions.encoding import COMMENT_CODES, PRODUCT_CODES, USER_CODES, one_hot
@@ -35,6 +30,7 @@ from intentcast.sources.shop import Shop
 _ONE_HOT = one_hot({**USER_CODES, **PRODUCT_CODES, **COMMENT_CODES})
 _USER_RATIOS = conversion_ratios(USER_RATIOS, name="user_{}")
 _PRODUCT_RATIOS = conversion_ratios(PRODUCT_RATIOS, name="product_{}")
+_POPULARITY = {"product_events": "recent_events", "product_trend": "recent_trend"}
 
 PAIR_LAYOUT = Layout(
     keys=PAIR,
@@ -49,7 +45,7 @@ PAIR_LAYOUT = Layout(
         "reviews": ["has_bad", "bad_rate"],
         "user_ratios": list(_USER_RATIOS),
         "product_ratios": list(_PRODUCT_RATIOS),
-        "popularity": ["product_events", "product_trend"],
+        "popularity": list(_POPULARITY),
     },
     array_blocks=("rank_in_user", "rank_in_item", "cnt", "one_hot"),
 )
@@ -71,8 +67,9 @@ def pair_table(
         "user_id": _user_details(actions, shop, cutoffs, settings),
         "sku_id": _product_details(actions, shop, cutoffs, settings),
     }
+    label_days = settings.label_days if labelled else 0
     by_type = activity_by_type(
-        actions, cutoffs, TRAILING_DAYS, settings.window_days, settings.category
+        actions, cutoffs, TRAILING_DAYS, settings.window_days, settings.category, label_days
     )
     candidates = ranked_pairs(
         by_type,
@@ -81,10 +78,7 @@ def pair_table(
         details=details,
         mostly_older=settings.window_days > 2 * max(TRAILING_DAYS),
     )
-    wanted = PAIR_LAYOUT.features
-    if labelled:
-        labels = ordered_per_cutoff(actions, cutoffs, settings.label_days)
-        candidates, wanted = with_label(candidates, labels), [*wanted, LABEL]
+    wanted = [*PAIR_LAYOUT.features, LABEL] if labelled else PAIR_LAYOUT.features
     computed = {"cate": str(settings.category)} | activity_columns(TRAILING_DAYS) | _ONE_HOT
     columns = {name: computed.get(name, f"coalesce({name}, 0)") for name in wanted}
     return candidates.selectExpr("cutoff", *PAIR, *named(columns))
@@ -98,37 +92,38 @@ def _lookback(cutoffs: Sequence[date], settings: PairSettings) -> list[Period]:
     ]
 
 
+def _tallies(cutoff: date, settings: PairSettings) -> Columns:
+    """Aggregates: counts by type over the history, and the events and trend of the window."""
+    recent = Period.before(cutoff, settings.window_days).condition
+    history = type_counts(condition=Period(settings.history_start, cutoff).condition)
+    return history | {"recent_events": count_where(recent), "recent_trend": trend(recent)}
+
+
 def _user_details(
     actions: DataFrame, shop: Shop, cutoffs: Sequence[date], settings: PairSettings
 ) -> DataFrame:
-    """Per user and cutoff: conversion ratios over the history, and the profile codes."""
-    counts = aggregate_per_cutoff(
-        user_events_in(actions, *_lookback(cutoffs, settings)),
-        ["user_id"],
-        cutoffs,
-        lambda cutoff: type_counts(condition=Period(settings.history_start, cutoff).condition),
+    """Per active user and cutoff: conversion ratios over the history, and the profile codes."""
+    events = user_events_in(actions, *_lookback(cutoffs, settings))
+    ratios = (
+        aggregate_per_cutoff(events, ["user_id"], cutoffs, partial(_tallies, settings=settings))
+        .where("recent_events > 0")
+        .selectExpr("user_id", "cutoff", *named(_USER_RATIOS))
     )
-    ratios = counts.selectExpr("user_id", "cutoff", *named(_USER_RATIOS))
     return ratios.join(profiles.user_codes(shop.users), "user_id", "left")
 
 
 def _product_details(
     actions: DataFrame, shop: Shop, cutoffs: Sequence[date], settings: PairSettings
 ) -> DataFrame:
-    """Per product and cutoff: conversion ratios, popularity, catalogue entry and reviews."""
-
-    def measures(cutoff: date) -> Columns:
-        recent = Period.before(cutoff, settings.window_days).condition
-        history = type_counts(condition=Period(settings.history_start, cutoff).condition)
-        return history | {"product_events": count_where(recent), "product_trend": trend(recent)}
-
+    """Per active product and cutoff: conversion ratios, popularity, catalogue entry and reviews."""
     events = events_in(actions, *_lookback(cutoffs, settings))
     catalogue = shop.products.selectExpr(
         "sku_id", *PRODUCT_CODES, "cate AS product_cate", "brand AS product_brand"
     )
     products = (
-        aggregate_per_cutoff(events, ["sku_id"], cutoffs, measures)
-        .selectExpr("sku_id", "cutoff", *named(_PRODUCT_RATIOS), "product_events", "product_trend")
+        aggregate_per_cutoff(events, ["sku_id"], cutoffs, partial(_tallies, settings=settings))
+        .where("recent_events > 0")
+        .selectExpr("sku_id", "cutoff", *named(_PRODUCT_RATIOS), *named(_POPULARITY))
         .join(catalogue, "sku_id", "left")
     )
     if settings.latest_comments:

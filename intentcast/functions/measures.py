@@ -9,11 +9,13 @@ from typing import NamedTuple
 
 from intentcast.config import ACTION_TYPES, TRAILING_DAYS
 from intentcast.functions.periods import Period, age_days
-from intentcast.functions.sql import Columns, count_where, literal
+from intentcast.functions.sql import Columns, count_where, is_in, literal
 
 IS_ORDER = f"action_type = {ACTION_TYPES['order']}"
 SIGNED_IN = "user_id IS NOT NULL"
 ATTRIBUTED = "cate IS NOT NULL AND brand IS NOT NULL"
+# The action type with all unknown ones as 0, which bounds the number of types in a group.
+KNOWN_TYPE = f"IF({is_in('action_type', ACTION_TYPES.values())}, action_type, 0)"
 
 # What each action adds to a trend score.
 TREND_WEIGHTS = {"browse": 0.1, "cart": 0.6, "order": 1.0, "follow": 0.3, "click": 0.1}

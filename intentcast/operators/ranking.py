@@ -67,11 +67,10 @@ def with_ranks(
 
     Ordinary groups are ranked by window functions after one shuffle. That shuffle may be by only
     some of the group's columns, `shuffle_by`, so that a later step can reuse it. `hot` lists the
-    values of `group[0]` that are too large for one task. The rows of `df` must be distinct.
+    values of `group[0]` that are too large for one task; if there are any, `df` is read three times
+    and should be materialized. Its rows must be distinct.
     """
     is_hot = is_in(group[0], hot)
-    if hot:
-        df = materialize(df)
     ranks = (f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {s} DESC)" for s in scores)
     ordinary = (
         df.where(f"NOT ({is_hot})")

@@ -22,6 +22,7 @@ from intentcast.features.profiles import latest_reviews
 from intentcast.functions.measures import (
     ATTRIBUTED,
     IS_ORDER,
+    KNOWN_TYPE,
     SIGNED_IN,
     USER_RATIOS,
     conversion_ratios,
@@ -162,7 +163,7 @@ def stream_pair_decay(
         *PAIR,
         f"{EVENT_DATE} AS day",
         f"{AT_MIDNIGHT} AS at_midnight",
-        f"IF({is_in('action_type', ACTION_TYPES.values())}, action_type, 0) AS action_type",
+        f"{KNOWN_TYPE} AS action_type",
         "1L AS n",
     )
     path = f"{work_folder(spark, work_dir)}/pair_decay"

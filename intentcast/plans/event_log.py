@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,9 +52,10 @@ def daily_counts_upsert(
 ) -> DataFrame:
     """Keep each pair's daily action counts current, merging one monthly delivery at a time.
 
-    A delivery is a calendar month of `log_date`, and must be complete when it is first merged.
-    Late events add to the days on which they happened; all other days stay untouched. A merge
-    finishes together with its tag, so a delivery counts exactly once however often this runs.
+    A delivery is a calendar month of `log_date`. Late events add to the days on which they
+    happened; all other days stay untouched. A merge finishes together with a tag that names its
+    last log date. So a delivery counts once however often this runs, and a month that is still
+    growing, by whole days, is continued from there.
     """
     signed_in = read_table(spark, data_dir, "actions").where(SIGNED_IN)
     # Each event as a table row of its own, so that new events and stored counts add up in one step.
@@ -63,20 +66,30 @@ def daily_counts_upsert(
 
     path = f"{work_folder(spark, work_dir)}/daily_counts"
     table = DatedTable(spark, path, split_by="event_date", schema=events.schema)
-    for month, days in _days_by_delivery(signed_in).items():
-        tag = f"delivery-{month:%Y-%m}"
-        if not table.has(tag):
-            in_month = f"last_log_date BETWEEN {literal(month)} AND last_day({literal(month)})"
-            both = events.where(in_month).unionByName(table.read(days))
-            merged = aggregate(both, ["event_date", *PAIR], totals)
-            table.write(clustered(merged, "event_date"), tag)
+    for touched in _unmerged_deliveries(events, table.tags()):
+        first, last = min(touched), max(touched)
+        delivered = events.where(f"last_log_date BETWEEN {literal(first)} AND {literal(last)}")
+        stored = table.read(chain.from_iterable(touched.values()))
+        merged = aggregate(delivered.unionByName(stored), ["event_date", *PAIR], totals)
+        table.write(clustered(merged, "event_date"), _merge_tag(last))
     return table.read()
 
 
-def _days_by_delivery(events: DataFrame) -> dict[date, list[date]]:
-    """The event dates that each month's delivery touches, oldest first."""
-    touched = events.selectExpr("trunc(log_date, 'MONTH')", EVENT_DATE).distinct()
-    days: dict[date, list[date]] = {}
-    for month, day in sorted(touched.collect()):
-        days.setdefault(month, []).append(day)
-    return days
+def _merge_tag(last_log_date: date) -> str:
+    return f"through-{last_log_date}"
+
+
+def _unmerged_deliveries(events: DataFrame, tags: set[str]) -> list[dict[date, list[date]]]:
+    """Per month, oldest first: its log dates since the last merge, and the event dates of each."""
+    log_days = aggregate(
+        events.select("last_log_date", "event_date").distinct(),
+        ["last_log_date"],
+        {"event_dates": "collect_list(event_date)"},
+    )
+    months: dict[date, dict[date, list[date]]] = defaultdict(dict)
+    for log_date, event_dates in sorted(log_days.collect()):
+        pending = months[log_date.replace(day=1)]
+        pending[log_date] = event_dates
+        if _merge_tag(log_date) in tags:
+            pending.clear()
+    return [pending for pending in months.values() if pending]

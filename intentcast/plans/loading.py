@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from intentcast.functions.periods import EVENT_DATE
+from intentcast.operators.skew import broadcast_if_small
 from intentcast.session import concurrently, materialize, work_folder
 from intentcast.sources import deliveries, schemas
 from intentcast.sources.deliveries import LINE, FileKind, last_lines
@@ -141,7 +142,8 @@ def _from_new_files(lines: DataFrame, table: AppendTable) -> DataFrame:
     """The lines of files that the table does not hold. It holds a file whole or not at all."""
     if not table.exists():
         return lines
-    return lines.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    loaded = materialize(table.read().select("file_name").distinct())
+    return lines.join(broadcast_if_small(loaded), "file_name", "left_anti")
 
 
 def _original(spark: SparkSession, data_dir: str, name: str, like: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from intentcast.functions.sql import is_in
+from intentcast.functions.sql import is_in, literal
+from intentcast.operators.skew import broadcast_if_small
+from intentcast.session import materialize
 from intentcast.sources.folders import VersionedFolder, escape_glob
 
 FORMAT_OPTIONS = {
@@ -55,13 +57,13 @@ class _Output:
         self._folder = VersionedFolder(spark, path)
         self.path = self._folder.path
 
+    def tags(self) -> set[str]:
+        """The tags of the finished writes."""
+        return set(self._folder.finished().values())
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._folder.finished())
-
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return tag in self._folder.finished().values()
+        return bool(self.tags())
 
     def write(self, df: DataFrame, tag: str = "data", dates: Sequence[date] = ()) -> None:
         """Add a version.
@@ -145,39 +147,58 @@ class KeyedTable(_Output):
 
     An upsert costs only as much as it changes. To keep reads cheap too, the current rows are
     written out in full after every `compact_after` upserts, and reads start from there.
+
+    `dated_by` may name a date column that never falls from one row of a key to the next. Reads can
+    then pass over old rows by the statistics of their files.
     """
 
     _FULL = "full"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 24, **layout
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        dated_by: str | None = None,
+        compact_after: int = 24,
+        split_by: str | None = None,
+        schema: StructType | None = None,
     ) -> None:
-        super().__init__(spark, path, **layout)
+        super().__init__(spark, path, split_by=split_by, schema=schema)
         self._keys = list(keys)
+        self._dated_by = dated_by
         self._compact_after = compact_after
 
-    def _live_versions(self) -> list[int]:
-        finished = self._folder.finished()
-        base = max((number for number, tag in finished.items() if tag == self._FULL), default=0)
-        return [number for number in finished if number >= base]
-
     def upsert(self, changed: DataFrame, tag: str = "data") -> None:
         """Insert or replace the rows of `changed`, which has at most one row per key."""
         self.write(changed, tag)
         if len(self._live_versions()) > self._compact_after:
-            self.write(self.read(), self._FULL)
+            self.write(self.read().sortWithinPartitions(self._dated_by or self._keys), self._FULL)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys that occur in `only`."""
+    def read(self) -> DataFrame:
+        """The current row of every key."""
         versions = self._live_versions()
-        rows = self._load_versions(versions, "version")
-        if only is not None:
-            wanted = only.select(self._keys).distinct()
-            rows = rows.join(wanted, self._keys, "left_semi").select(rows.columns)
-        if len(versions) > 1:
-            recency = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("version")))
-            rows = rows.withColumn("recency", recency).where("recency = 1")
-        return rows.drop("version", "recency")
+        if len(versions) <= 1:
+            return self._load_versions(versions)
+        return self._newest(self._load_versions(versions, "version"))
+
+    def rows_for(self, df: DataFrame, since: date) -> DataFrame:
+        """The current rows of the keys that occur in `df`, if they are dated `since` or later."""
+        rows = self._load_versions(self._live_versions(), "version")
+        wanted = broadcast_if_small(materialize(df.select(self._keys).distinct()))
+        recent = rows.where(f"{self._dated_by} >= {literal(since)}")
+        return self._newest(recent.join(wanted, self._keys, "left_semi"))
+
+    def _live_versions(self) -> list[int]:
+        finished = self._folder.finished()
+        base = max((number for number, tag in finished.items() if tag == self._FULL), default=0)
+        return [number for number in finished if number >= base]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("version")))
+        newest = rows.withColumn("_recency", recency).where("_recency = 1")
+        return newest.drop("version", "_recency")
 
 
 def clustered(df: DataFrame, column: str) -> DataFrame:

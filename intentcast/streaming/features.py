@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ from intentcast.functions.periods import (
     daily_cutoffs,
     midnight,
 )
-from intentcast.functions.sql import Columns, aggregate, is_in, named
+from intentcast.functions.sql import Columns, aggregate, named
 from intentcast.operators.cutoffs import aggregate_per_cutoff
 from intentcast.session import materialize, work_folder
 from intentcast.sources.outputs import KeyedTable, dates_in
@@ -89,14 +89,14 @@ def stream_product_trend(
         return daily.selectExpr(f"{cutoffs_after('day', days)} AS cutoff", "* EXCEPT (day)")
 
     path = f"{work_folder(spark, work_dir)}/product_trend"
-    table = KeyedTable(spark, path, key, schema=additions(events).schema)
+    table = KeyedTable(spark, path, key, dated_by="cutoff", schema=additions(events).schema)
 
     def merge(batch: DataFrame, tag: str) -> None:
         rows = additions(batch)
         if table.exists():
             rows = materialize(rows)
-            stored = table.read(only=rows).where(is_in("cutoff", dates_in(rows, "cutoff")))
-            rows = rows.unionByName(stored)
+            since = min(dates_in(rows, "cutoff"), default=date.max)
+            rows = rows.unionByName(table.rows_for(rows, since))
         table.upsert(aggregate(rows, key, {"cnt": "sum(cnt)", "tenths": "sum(tenths)"}), tag)
 
     apply_once(events, table, merge, pace)
@@ -167,11 +167,13 @@ def stream_pair_decay(
         "1L AS n",
     )
     path = f"{work_folder(spark, work_dir)}/pair_decay"
-    table = KeyedTable(spark, path, PAIR, schema=_decayed(tallies, days).schema)
+    table = KeyedTable(spark, path, PAIR, dated_by="as_of", schema=_decayed(tallies, days).schema)
 
     def merge(batch: DataFrame, tag: str) -> None:
-        if table.exists():
-            batch = batch.unionByName(table.read(only=batch).selectExpr(*PAIR, "inline(tallies)"))
+        if table.exists() and (arrived := dates_in(batch, "day")):
+            # The tallies of any older row would drop out of the window anyway.
+            stored = table.rows_for(batch, since=arrived[0] - timedelta(days))
+            batch = batch.unionByName(stored.selectExpr(*PAIR, "inline(tallies)"))
         table.upsert(_decayed(batch, days), tag)
 
     apply_once(tallies, table, merge, pace)

@@ -94,7 +94,7 @@ def apply_once(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if not table.has(tag):
+        if tag not in table.tags():
             apply(batch, tag)
 
     run(rows.sparkSession, rows.writeStream.foreachBatch(handle), table.path, pace)

@@ -8,7 +8,10 @@ from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import types as T
 
+from intentcast.functions.parsing import parse_field
 from intentcast.plans import activity, loading, profiles
 from intentcast.session import session_settings
 from intentcast.sources import deliveries, schemas
@@ -20,25 +23,36 @@ from tests.shops import lines_of, write_shop
 USER_HEADER = b"user_id,age,sex,user_lv_cd,user_reg_tm"
 
 
-def parse_user_line(raw: bytes, header: list[str]) -> tuple:
-    """One line of the user export, parsed in plain Python."""
+def parse_cell(text: str, kind: str):
+    """One field, parsed in plain Python. Raises ValueError if it is not a value of its type."""
+    if text in ("", "NULL"):
+        return None
+    if kind == "string":
+        return text
+    if kind in ("int", "bigint") and re.fullmatch(r"-?[0-9]+(\.0)?", text):
+        limit = 2**31 if kind == "int" else 2**63
+        if -limit <= (number := int(text.removesuffix(".0"))) < limit:
+            return number
+    if kind == "double" and re.fullmatch(r"[0-9]+(\.[0-9]+)?", text):
+        return float(text)
+    if kind == "date" and str(day := date.fromisoformat(text)) == text:
+        return day
+    if kind == "timestamp_ntz" and str(time := datetime.fromisoformat(text))[:19] == text:
+        return time
+    raise ValueError(text)
 
-    def value(name: str, text: str):
-        if text in ("", "NULL"):
-            return None
-        if name == "age":
-            return text
-        form = "[0-9]{4}-[0-9]{2}-[0-9]{2}" if name == "user_reg_tm" else r"-?[0-9]+(\.0)?"
-        if not re.fullmatch(form, text):
-            raise ValueError(text)
-        return date.fromisoformat(text) if name == "user_reg_tm" else int(text.removesuffix(".0"))
 
+def parse_user_line(raw: bytes, header: list[str]) -> tuple:
+    """One line of the user export, parsed in plain Python."""
     nothing = [None] * len(header)
     try:
         cells = raw.decode("gbk").split(",")
         if len(cells) != len(header):
             return ("field_count", *nothing)
-        values = [value(name, cells[header.index(name)]) for name in schemas.USERS.names]
+        values = [
+            parse_cell(cells[header.index(field.name)], field.dataType.simpleString())
+            for field in schemas.USERS
+        ]
     except UnicodeDecodeError:
         return ("bad_encoding", *nothing)
     except ValueError:
@@ -46,6 +60,37 @@ def parse_user_line(raw: bytes, header: list[str]) -> tuple:
     return ("missing_value", *nothing) if values[0] is None else ("ok", *values)
 
 
+@pytest.mark.parametrize(
+    ("data_type", "examples"),
+    [
+        (T.IntegerType(), ["17.0", "-2147483648", "2147483647", "0" * 30 + "7"]),
+        (T.LongType(), ["-9223372036854775808", "9223372036854775807.0", "0"]),
+        (T.DoubleType(), ["0.0313", "12", "1.5"]),
+        (T.DateType(), ["2016-02-29", "2015-12-31", "0001-01-01"]),
+        (T.TimestampNTZType(), ["2016-02-29 23:59:50", "2016-03-27 00:00:00"]),
+    ],
+)
+def test_damaged_fields_are_parsed_as_plain_python_parses_them(spark, data_type, examples):
+    damage = ["", *"0123456789.-+: eEdfTZ/\t\r\n\x00\x85７٣"]
+    texts = {
+        text[:place] + piece + text[place + replaced :]
+        for text in examples
+        for place in range(len(text) + 1)
+        for piece in damage
+        for replaced in (0, 1, 2)
+    }
+
+    def expected(text: str):
+        try:
+            return parse_cell(text, data_type.simpleString())
+        except ValueError:
+            return None
+
+    cells = spark.createDataFrame([(text,) for text in texts], "text string")
+    parsed = cells.selectExpr("text", parse_field("text", data_type))
+    assert_rows(parsed, [(text, expected(text)) for text in texts])
+
+
 def test_the_user_export_is_read_as_plain_python_reads_it(spark, sample_dir, work_dir):
     lines = [
         (row["file_name"], row["line_no"], row["raw_line"])

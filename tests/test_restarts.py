@@ -13,6 +13,7 @@ from intentcast.sources.outputs import DatedTable
 from intentcast.sources.score_files import score_files
 from intentcast.sources.shop import read_table
 from tests.compare import assert_matches_definition, assert_rows, files_in
+from tests.shops import awkward_shop, write_shop
 
 
 def test_an_action_window_is_written_once_and_only_whole(
@@ -30,11 +31,14 @@ def test_an_action_window_is_written_once_and_only_whole(
     assert part.read_text().startswith("user_id,sku_id,action_time,")
 
 
-def test_daily_counts_take_each_delivery_exactly_once(spark, awkward_dir, work_dir, stopping):
+def test_daily_counts_take_each_delivery_once(spark, awkward_dir, tmp_path, work_dir, stopping):
+    so_far = [row for row in awkward_shop()["actions"] if row[-1] < date(2016, 2, 15)]
+    event_log.daily_counts_upsert(spark, write_shop(tmp_path, actions=so_far), work_dir=work_dir)
+
     merge = partial(event_log.daily_counts_upsert, spark, awkward_dir, work_dir=work_dir)
-    with stopping("delivery-2016-03"):
+    with stopping("through-2016-03-31"):
         merge()
-    with stopping("delivery-2016-04", after_marker=True):
+    with stopping("through-2016-03-31", after_marker=True):
         merge()
     merge()
     written = files_in(work_dir)

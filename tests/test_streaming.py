@@ -59,6 +59,18 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(
     assert_matches_definition(run(), awkward_dir, job)
 
 
+@pytest.mark.parametrize("job", ["stream_pair_decay", "stream_product_trend"])
+def test_skipping_old_stored_rows_loses_nothing_when_events_come_in_order(
+    spark, job, tmp_path, awkward_dir, work_dir
+):
+    actions = sorted(awkward_shop()["actions"], key=lambda row: row[2])
+    middle = len(actions) // 2
+    for part, rows in enumerate([actions[:middle], [], actions[middle:]]):
+        write_table(tmp_path / "actions.parquet" / f"part-{part}.parquet", "actions", rows)
+        result = jobs()[job](spark, str(tmp_path), work_dir=work_dir)
+    assert_matches_definition(result, awkward_dir, job)
+
+
 def test_streamed_scores_equal_the_saved_models_scores_on_the_whole_table(
     spark, tmp_path, awkward_dir, work_dir
 ):

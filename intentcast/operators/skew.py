@@ -16,12 +16,12 @@ BROADCAST_ROWS = ("spark.intentcast.broadcastRows", "200000")
 
 
 def hot_keys(
-    df: DataFrame, columns: Sequence[str], min_rows: int | None = None
+    df: DataFrame, columns: Sequence[str], min_rows: int | None = None, parts: int | None = None
 ) -> dict[str, list[int]]:
-    """For each id column, the ids that would fill more than half a shuffle partition alone.
+    """For each id column, the ids that alone hold more than one of `parts` equal parts of the rows.
 
-    There can be no more than two such ids per partition and column. Ids with up to `min_rows` rows
-    never count, as one task handles those faster than splitting them would.
+    So there are fewer than `parts` of them; by default, fewer than there are shuffle partitions.
+    Ids with up to `min_rows` rows never count, as one task handles those faster than splitting.
     """
     spark = df.sparkSession
     if min_rows is None:
@@ -30,7 +30,7 @@ def hot_keys(
     total = df.count()
     if total > min_rows:
         ids = df.selectExpr(rows_of({"name": literal(column), "id": column} for column in columns))
-        limit = max(min_rows, total // (2 * shuffle_partitions(spark)))
+        limit = max(min_rows, total // (parts or shuffle_partitions(spark)))
         large = ids.groupBy("id", "name").count().where(f"id IS NOT NULL AND count > {limit}")
         for row in large.collect():
             hot[row.name].append(row.id)

@@ -30,6 +30,8 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 # A large audience is cut into 2^8 equal parts, so an estimated rank is off by under 0.5% of it.
 _LADDER_BITS = 8
+# Only a product with over a thousandth of all pairs gets a ladder, so that they can be broadcast.
+_MAX_LADDERS = 1000
 
 
 def approx_product_reach(
@@ -130,7 +132,7 @@ def approx_rank_users_in_item(
     )
     decay = decay_of_counts(count_where(f"age = {age}") for age in range(days + 1))
     pairs = materialize(aggregate(events, PAIR, {"decay_browse": decay}))
-    best_sellers = hot_keys(pairs, ["sku_id"], exact_up_to)["sku_id"]
+    best_sellers = hot_keys(pairs, ["sku_id"], exact_up_to, _MAX_LADDERS)["sku_id"]
     is_best_seller = is_in("sku_id", best_sellers)
 
     audience = Window.partitionBy("sku_id")

@@ -126,15 +126,18 @@ def test_features_ignore_the_future_and_the_order_of_rows_to_the_last_bit(spark,
     assert sorted(streamed.collect()) == users[0]
 
 
-def test_splitting_the_crawler_and_the_best_seller_changes_no_feature(spark, awkward_dir):
+def test_splitting_the_crawler_and_the_best_seller_changes_no_feature(spark, awkward_dir, capsys):
     as_if_huge = {
         HOT_KEY_ROWS[0]: "1",
         BROADCAST_ROWS[0]: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
     }
     with session_settings(spark, as_if_huge):
         table = pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF], labelled=True)
-        assert "salt" in table._jdf.queryExecution().analyzed().toString()
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "xxhash64(sku_id" in plan and "xxhash64(user_id" in plan
         assert_matches_definition(PAIR_LAYOUT.compact(table), awkward_dir, "pair_training_set")
 
 

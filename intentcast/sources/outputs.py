@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from intentcast.functions.sql import is_in, literal
+from intentcast.functions.sql import literal
 from intentcast.operators.skew import broadcast_if_small
 from intentcast.session import materialize
 from intentcast.sources.folders import VersionedFolder, escape_glob
@@ -83,6 +83,17 @@ class _Output:
                 self._folder.make(folder)
         self._folder.finish(version, tag, note=df.schema.json())
 
+    def _date_folders(self, dates: Iterable[date] | None) -> list[tuple[date, str]]:
+        """The finished folders of the given dates, or of all, oldest version first."""
+        wanted = "*" if dates is None else f"{{{','.join(map(str, set(dates)))}}}"
+        finished, number_of = self._folder.finished(), self._folder.number_of
+        found = sorted(self._folder.find(f"version=*/{self._split_by}={wanted}"), key=number_of)
+        return [
+            (date.fromisoformat(path.rpartition("=")[2]), path)
+            for path in found
+            if number_of(path) in finished
+        ]
+
     def _load(self, folders: Iterable[str], *extra: str) -> DataFrame:
         schema = self._schema or StructType.fromJson(json.loads(self._folder.newest()[1]))
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
@@ -114,32 +125,25 @@ class AppendTable(_Output):
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only those stored under the given dates."""
-        rows = self._load_versions(self._folder.finished())
-        return rows if dates is None else rows.where(is_in(self._split_by, dates))
+        if dates is None:
+            return self._load_versions(self._folder.finished())
+        return self._load(folder for _, folder in self._date_folders(dates))
 
 
 class DatedTable(_Output):
     """Each version replaces the dates that it holds and leaves the others alone."""
 
-    def folders(self) -> dict[date, str]:
+    def folders(self, dates: Iterable[date] | None = None) -> dict[date, str]:
         """The folder that currently holds each finished date."""
-        finished, number_of = self._folder.finished(), self._folder.number_of
-        found = sorted(self._folder.find(f"version=*/{self._split_by}=*"), key=number_of)
-        return {
-            date.fromisoformat(path.rpartition("=")[2]): path
-            for path in found
-            if number_of(path) in finished
-        }
+        return dict(self._date_folders(dates))
 
-    def missing(self, dates: Iterable[date]) -> list[date]:
+    def missing(self, dates: Sequence[date]) -> list[date]:
         """Those of the dates that have not been written yet."""
-        return sorted(set(dates) - self.folders().keys())
+        return sorted(set(dates) - self.folders(dates).keys())
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or only those of the given dates, without opening any other date's files."""
-        folders = self.folders()
-        wanted = folders.keys() if dates is None else folders.keys() & set(dates)
-        return self._load(folders[day] for day in sorted(wanted))
+        """All rows, or only those of the given dates, without listing any other date's files."""
+        return self._load(self.folders(dates).values())
 
 
 class KeyedTable(_Output):

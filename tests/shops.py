@@ -113,6 +113,21 @@ def awkward_shop() -> dict[str, list[tuple]]:
     }
 
 
+def planted_shop() -> dict[str, list[tuple]]:
+    """The awkward shop, and shoppers who mostly order what they put into their cart days before."""
+    draw = random.Random(11)
+    shop = awkward_shop()
+    for _ in range(5000):
+        user, sku = draw.randrange(1000, 2500), draw.randrange(100, 118)
+        seen = datetime(2016, 3, 24) + timedelta(days=draw.uniform(0, 23))
+        shop["actions"].append(event(user, sku, seen, kind=1))
+        if carted := draw.random() < 0.3:
+            shop["actions"].append(event(user, sku, seen, kind=2))
+        if draw.random() < (0.8 if carted else 0.02):
+            shop["actions"].append(event(user, sku, seen + timedelta(draw.uniform(3, 5)), kind=4))
+    return shop
+
+
 # These lines are made up for the tests, and many are corrupted on purpose.
 DELIVERIES = {
     "action_lines": lines_of(
@@ -151,6 +166,21 @@ DELIVERIES = {
         "brand,cate,type,model_id,time,sku_id,user_id\r",
         "1,8,4,216,2016-04-01 10:00:00,5,17\r",
     ),
+    "user_lines": lines_of(
+        "users.csv",
+        b"age,user_reg_tm,user_id,user_lv_cd,sex\r",
+        "26-35岁,2016-02-29,7.0,5,NULL\r".encode("gbk"),
+        " ２６-３５岁 ,,7,,".encode("gbk"),
+        b"",
+        b"\r",
+        b"26-35\xcb,2016-01-01,8,1,1",
+        b"\xff,too,few",
+        b"-1,2015-02-29,8,1,1",
+        b"-1,2016-01-01,8,1,2147483648",
+        b"-1,2016-01-01,NULL,1,1",
+        b"-1,2016-01-01,8,1",
+        b"age,user_reg_tm,user_id,user_lv_cd,sex",
+    ),
     "product_lines": lines_of(
         "a.csv",
         "sku_id,a1,a2,a3,cate,brand",

@@ -141,8 +141,10 @@ def test_splitting_the_crawler_and_the_best_seller_changes_no_feature(spark, awk
         assert_matches_definition(PAIR_LAYOUT.compact(table), awkward_dir, "pair_training_set")
 
 
-def test_the_holdout_split_covers_exactly_the_labelled_candidates(spark, sample_dir):
-    split = holdout_split(spark, sample_dir)
+@pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir"])
+def test_the_holdout_split_covers_exactly_the_labelled_candidates(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
+    split = holdout_split(spark, data_dir)
     candidates = """
         SELECT user_id, sku_id, max((action_type = 4 AND action_time >= '2016-04-11')::INT) AS label
         FROM actions
@@ -150,7 +152,7 @@ def test_the_holdout_split_covers_exactly_the_labelled_candidates(spark, sample_
         GROUP BY ALL
         HAVING bool_or(cate = 8 AND brand IS NOT NULL AND action_time < '2016-04-11')
     """
-    assert_matches_sql(split.drop("holdout"), sample_dir, candidates)
+    assert_matches_sql(split.drop("holdout"), data_dir, candidates)
     for _, held in split.toPandas().groupby("label").holdout:
         assert abs(held.sum() - len(held) / 5) <= 2 * len(held) ** 0.5
 

@@ -91,10 +91,12 @@ def test_damaged_fields_are_parsed_as_plain_python_parses_them(spark, data_type,
     assert_rows(parsed, [(text, expected(text)) for text in texts])
 
 
-def test_the_user_export_is_read_as_plain_python_reads_it(spark, sample_dir, work_dir):
+@pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir"])
+def test_the_user_export_is_read_as_plain_python_reads_it(spark, request, shop, work_dir):
+    data_dir = request.getfixturevalue(shop)
     lines = [
         (row["file_name"], row["line_no"], row["raw_line"])
-        for row in pq.read_table(f"{sample_dir}/user_lines.parquet").to_pylist()
+        for row in pq.read_table(f"{data_dir}/user_lines.parquet").to_pylist()
     ]
     headers = {name: raw.decode().strip().split(",") for name, number, raw in lines if number == 1}
     parsed = {
@@ -102,7 +104,7 @@ def test_the_user_export_is_read_as_plain_python_reads_it(spark, sample_dir, wor
         for name, number, raw in lines
         if number > 1 and raw.removesuffix(b"\r")
     }
-    loaded = loading.load_user_file(spark, sample_dir, work_dir=work_dir)
+    loaded = loading.load_user_file(spark, data_dir, work_dir=work_dir)
     assert_rows(loaded, [(*line[:2], *values) for line, values in parsed.items()])
     assert_rows(
         AppendTable(spark, f"{work_dir}/quarantine/users").read(),

@@ -23,7 +23,8 @@ from intentcast.llm.words import LETTERS, Words, scramble
 from intentcast.session import materialize
 
 # Besides whole words, their starts of so many bytes are features, which covers inflected forms.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (5, 6, 8)
+_STUTTER = np.uint64(256)
 
 
 @dataclass(frozen=True)
@@ -143,10 +144,16 @@ def _sample(
 
 
 def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every word and stem, the text that each is in, and the words per text."""
+    """The key of every feature that occurs, the text that each is in, and the words per text.
+
+    The features are words, stems, the marks that follow words, and words that repeat the last.
+    """
     words = Words([text.decode(errors="replace").lower().encode() for text in texts], LETTERS)
-    owner = words.owners()
-    keys, owners = [words.hashes()], [owner]
+    owner, hashes = words.owners(), words.hashes()
+    stutters = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]))
+    marked, marks = words.marks_after()
+    keys = [hashes, np.full(len(stutters), _STUTTER), marks.astype(np.uint64)]
+    owners = [owner, owner[stutters], owner[marked]]
     for length in _STEM_BYTES:
         long_enough = np.flatnonzero(words.lengths >= length)
         keys.append(scramble(words.first_bytes(length)[long_enough]))

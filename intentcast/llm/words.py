@@ -21,12 +21,12 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[bytes], alphabet: bytes) -> None:
-        self._data = b" ".join([b"", *texts, b" " * 8]).lower()
+        self._data = b"  ".join([b"", *texts, b" " * 8]).lower()
         self._inside = np.frombuffer(self._data.translate(alphabet), bool)
         edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
         self._starts = edges[::2].copy()
         self.lengths = edges[1::2] - self._starts
-        separators = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        separators = np.cumsum([0, *(len(text) + 2 for text in texts)])
         self.offsets = np.searchsorted(self._starts, separators)
 
     def counts(self) -> np.ndarray:
@@ -59,6 +59,13 @@ class Words:
         """The first `count` bytes, eight at most, from the start of each word, as a number."""
         return byte_windows(self._data)[self._starts] << np.uint64(64 - 8 * count)
 
+    def marks_after(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words that a punctuation mark follows, at most a space away, and those marks."""
+        data, ends = np.frombuffer(self._data, np.uint8), self._starts + self.lengths
+        after = ends + (data[ends] == ord(" "))
+        marked = np.flatnonzero(~self._inside[after] & (data[after] > ord(" ")))
+        return marked, data[after[marked]]
+
     def _piece(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         beyond = (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
         piece = byte_windows(self._data)[starts] << beyond

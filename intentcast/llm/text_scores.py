@@ -115,7 +115,7 @@ def _with_rare_keys(scores: DataFrame, rare: DataFrame) -> DataFrame:
 def _grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram keys of all texts, and where each text's keys begin."""
     starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return np.concatenate([grams_of(text, depth) for text in texts]), starts
+    return np.concatenate([grams_of(text.lower(), depth) for text in texts]), starts
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from hashlib import sha256
 
 # Codes of the log's action_type column.
 ACTION_TYPES = {"browse": 1, "cart": 2, "uncart": 3, "order": 4, "follow": 5, "click": 6}
@@ -36,12 +38,17 @@ SAVED_SCORING_CUTOFF = date(2016, 4, 9)
 
 @dataclass(frozen=True)
 class UserSettings:
-    """What goes into the user tables."""
+    """What goes into the user tables.
+
+    With `saved_codes`, the codes that `one_hot_vocabularies` saved in the work folder get a 0/1
+    column each, instead of the expected ones.
+    """
 
     window_days: int = WINDOW_DAYS
     label_days: int = LABEL_DAYS
     history_start: date = HISTORY_START
     drop_repeats: bool = False
+    saved_codes: bool = False
 
     def __post_init__(self) -> None:
         if self.window_days < max(TRAILING_DAYS):
@@ -55,19 +62,21 @@ class PairSettings(UserSettings):
     """What goes into the pair tables.
 
     `latest_comments` takes each product's newest reviews even if they postdate the cutoff. That
-    leaks the future into training, so it is off unless asked for.
+    leaks the future into training, so it is off unless asked for. `all_review_fields` makes a
+    feature of every further numeric column of the review snapshots.
     """
 
     category: int = TARGET_CATEGORY
     latest_comments: bool = False
+    all_review_fields: bool = False
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How a model is fitted. Boosting ends once `patience` trees bring no lower holdout loss.
 
-    `trees_per_step` trees are grown against the same residuals, in the same passes over the data;
-    1 is classic boosting. A leaf's weight is its rows' summed curvature, about p(1 - p) each.
+    Each round grows one tree. A leaf's weight is its rows' summed curvature, p(1 - p) each. The
+    training rows are dealt over one task per `rows_per_task`; raise it for tables of billions.
     """
 
     max_depth: int
@@ -77,15 +86,15 @@ class BoostingSettings:
     min_leaf_weight: float = 9.0
     max_trees: int = 300
     patience: int = 50
-    trees_per_step: int = 10
     holdout_share: float = 0.2
     seed: int = 0
+    rows_per_task: int = 10_000
 
     def __post_init__(self) -> None:
         if not 0 < self.learning_rate <= 1:
             raise ValueError("learning_rate must lie in (0, 1]")
-        if min(self.max_trees, self.patience, self.trees_per_step) < 1:
-            raise ValueError("max_trees, patience and trees_per_step must be at least 1")
+        if min(self.max_trees, self.patience, self.rows_per_task) < 1:
+            raise ValueError("max_trees, patience and rows_per_task must be at least 1")
 
 
 PAIR_FEATURES = PairSettings()
@@ -99,3 +108,8 @@ def variant(name: str, settings: object, default: object) -> str:
     standard = asdict(default)
     changed = {key: value for key, value in asdict(settings).items() if value != standard[key]}
     return name + "".join(f"-{key}-{value}" for key, value in changed.items())
+
+
+def fingerprint(value: object) -> str:
+    """A short name for a JSON value, which changes whenever the value does."""
+    return sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:16]

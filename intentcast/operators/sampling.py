@@ -11,10 +11,14 @@ from intentcast.operators.ranking import positions
 _LOTS = 1_000_000
 
 
+def drawn(keys: Sequence[str], share: float, seed: int) -> str:
+    """A condition that holds for each row with a chance of `share`."""
+    return f"pmod(xxhash64({seed}, {', '.join(keys)}), {_LOTS}) < {round(share * _LOTS)}"
+
+
 def with_holdout(df: DataFrame, keys: Sequence[str], share: float, seed: int) -> DataFrame:
     """Add `holdout`, which is true for each row with a chance of `share`."""
-    lot = f"pmod(xxhash64({seed}, {', '.join(keys)}), {_LOTS})"
-    return df.selectExpr("*", f"{lot} < {round(share * _LOTS)} AS holdout")
+    return df.selectExpr("*", f"{drawn(keys, share, seed)} AS holdout")
 
 
 def half_samples(df: DataFrame, keys: Sequence[str], samples: int, seed: int) -> DataFrame:

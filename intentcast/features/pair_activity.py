@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from intentcast.config import ACTION_TYPES, PAIR, TARGET_CATEGORY
-from intentcast.features.events import events_and_outcomes
+from intentcast.features.events import events_and_outcomes, user_events_in
 from intentcast.functions.measures import (
     ATTRIBUTED,
     IS_ORDER,
@@ -22,10 +24,10 @@ from intentcast.functions.measures import (
     makes_candidate,
     slots,
 )
-from intentcast.functions.periods import Period, age_days, days_back
+from intentcast.functions.periods import AT_MIDNIGHT, EVENT_DATE, Period, age_days, days_back
 from intentcast.functions.sql import Columns, aggregate, array, count_where, literal, named
 from intentcast.operators.ranking import with_ranks
-from intentcast.operators.skew import hot_keys, lookup
+from intentcast.operators.skew import broadcast_limit, hot_keys, lookup
 from intentcast.session import materialize
 
 KEY = (*PAIR, "cutoff")
@@ -55,24 +57,28 @@ def activity_by_type(
       Such orders add to nothing else; taking them along spares the wide table a join.
     """
     past = Period.spanning(Period.before(cutoff, span) for cutoff in cutoffs)
+    events = events_and_outcomes(actions, past, label_days)
+    events = events.selectExpr("* EXCEPT (action_type)", f"{KNOWN_TYPE} AS action_type")
     events = (
-        events_and_outcomes(actions, past, label_days)
-        .selectExpr("* EXCEPT (action_type)", f"{KNOWN_TYPE} AS action_type")
+        (_counted_by_day(events) if len(cutoffs) > 1 else events.selectExpr("*", "1L AS n"))
         .selectExpr("*", f"explode({array(map(literal, cutoffs))}) AS cutoff")
         .selectExpr("*", f"{days_back('cutoff')} AS days_back")
         .where(f"days_back BETWEEN IF({IS_ORDER}, {1 - label_days}, 1) AND {span}")
         .selectExpr("*", f"IF(days_back > 0 AND {ATTRIBUTED}, {age_days('cutoff')}, NULL) AS age")
     )
 
+    def events_where(condition: str) -> str:
+        return f"sum(IF({condition}, n, 0L))"
+
     def decay(days: int) -> str:
         at_window_start = f"age = {days} AND days_back = {days}"
         ages = [*(f"age = {age}" for age in range(days)), at_window_start]
-        return decay_of_counts(map(count_where, ages))
+        return decay_of_counts(map(events_where, ages))
 
     columns = {
         "brand": f"min(IF(days_back > 0 AND {makes_candidate(category)}, brand, NULL))",
         "active_from": "min(IF(age IS NOT NULL, days_back, NULL))",
-        "cnt": array(count_where(f"days_back BETWEEN 1 AND {days}") for days in windows),
+        "cnt": array(events_where(f"days_back BETWEEN 1 AND {days}") for days in windows),
         "decay": decay(span),
         **{f"decay_{days}": decay(days) for days in windows},
         "label": "max(IF(days_back > 0, 0, 1))",
@@ -80,30 +86,48 @@ def activity_by_type(
     return aggregate(events, [*KEY, "action_type"], columns)
 
 
+def _counted_by_day(events: DataFrame) -> DataFrame:
+    """Events that every cutoff treats alike as one row with their number `n`.
+
+    Only the day matters and whether it was midnight, so all other times become noon.
+    """
+    hours = f"IF({AT_MIDNIGHT}, INTERVAL 0 HOURS, INTERVAL 12 HOURS)"
+    coarse = events.withColumn("action_time", F.expr(f"to_timestamp_ntz({EVENT_DATE}) + {hours}"))
+    alike = [*PAIR, "action_type", "cate", "brand", "action_time"]
+    return aggregate(coarse, alike, {"n": "count(1)"})
+
+
 def ranked_pairs(
     by_type: DataFrame,
     windows: Sequence[int],
-    within: Sequence[str] = PAIR,
-    keep: str = "true",
+    candidates_only: bool = False,
     details: Mapping[str, DataFrame] | None = None,
     mostly_older: bool = False,
 ) -> DataFrame:
     """Rank `activity_by_type` and gather it into one row per pair, for `activity_columns` to read.
 
-    All pairs compete, but only those that meet `keep` are returned. `details` maps `user_id` or
+    All pairs compete, even if `candidates_only` are returned. `details` maps `user_id` or
     `sku_id` to a table of further columns per id and cutoff. They are attached by a join that the
     ranks need anyway. If the rows are `mostly_older` than the windows, those bypass the ranking,
     which is worth the extra shuffle.
     """
     by_type = materialize(by_type)
-    hot = hot_keys(by_type, within)
+    hot = hot_keys(by_type, PAIR)
+
+    ranked = partial(_ranked, windows=windows, hot=hot)
+    if candidates_only:
+        wanted = by_type.where("brand IS NOT NULL").select("sku_id", "cutoff").distinct()
+        wanted = materialize(wanted)
+        # With too many to broadcast, telling them apart would cost as much as ranking them all.
+        if wanted.count() <= broadcast_limit(wanted):
+            ranked = partial(ranked, products=F.broadcast(wanted))
 
     if mostly_older:
         is_recent = f"decay_{max(windows)} > 0"
-        rows = _ranked(by_type.where(is_recent), windows, hot)
+        rows = ranked(by_type.where(is_recent))
         rows = rows.unionByName(by_type.where(f"NOT {is_recent}"), allowMissingColumns=True)
     else:
-        rows = _ranked(by_type, windows, hot)
+        rows = ranked(by_type)
 
     of_type = f"struct({', '.join(name for name in _PER_TYPE if name in rows.columns)})"
     gathered = {
@@ -112,12 +136,12 @@ def ranked_pairs(
         "label": "max(label)",
         "types": f"map_from_entries(collect_list(struct(action_type, {of_type})))",
     }
-    pairs = aggregate(rows, KEY, gathered).where(keep)
+    pairs = aggregate(rows, KEY, gathered).where("brand IS NOT NULL" if candidates_only else "true")
 
     # An active pair without events of a type has no row for it, and ranks behind all that score.
     scoring = (f"{is_action(slot.action)} AND decay_{slot.days} > 0" for slot in slots(windows))
     last_places = array(f"CAST({count_where(scores)} + 1 AS INT)" for scores in scoring)
-    for key in within:
+    for key in PAIR:
         side = aggregate(by_type, [key, "cutoff"], {f"last_{RANK_NAME[key]}": last_places})
         if details:
             side = side.join(details[key], [key, "cutoff"], "left")
@@ -127,8 +151,16 @@ def ranked_pairs(
     return pairs.selectExpr("* EXCEPT (types)", *named(each_type))
 
 
-def _ranked(rows: DataFrame, windows: Sequence[int], hot: Mapping[str, list[int]]) -> DataFrame:
-    """Add the ranks within each id column of `hot`, ending partitioned by the first of them."""
+def _ranked(
+    rows: DataFrame,
+    windows: Sequence[int],
+    hot: Mapping[str, list[int]],
+    products: DataFrame | None = None,
+) -> DataFrame:
+    """Add the ranks within each id column of `hot`, ending partitioned by the first of them.
+
+    If `products` lists some per cutoff, the users of no other product are ranked.
+    """
     scores = [f"decay_{days}" for days in windows]
     for done, key in enumerate(reversed(list(hot)), start=1):
         if hot[key] and done > 1:
@@ -136,27 +168,47 @@ def _ranked(rows: DataFrame, windows: Sequence[int], hot: Mapping[str, list[int]
         group = [key, "cutoff", "action_type"]
         # The last shuffle keeps an id's rows together, for the gathering and the first join too.
         shuffle_by = [key, "cutoff"] if done == len(hot) else group
+        others = None
+        if key == "sku_id" and products is not None:
+            rows, others = (rows.join(products, [key, "cutoff"], how) for how in ("semi", "anti"))
         rows = with_ranks(rows, RANK_NAME[key], group, scores, hot[key], shuffle_by)
+        if others is not None:
+            rows = rows.unionByName(others, allowMissingColumns=True)
     return rows
 
 
-def activity_columns(windows: Sequence[int], within: Sequence[str] = PAIR) -> Columns:
+def activity_columns(windows: Sequence[int]) -> Columns:
     """Decayed sums, counts and ranks of `ranked_pairs`. A pair inactive in a window has rank 0."""
     columns = {f"decay_{action}": f"coalesce(of_{action}.decay, 0D)" for action in ACTION_TYPES}
     for index, slot in enumerate(slots(windows)):
         window = windows.index(slot.days)
         columns[f"cnt_{slot}"] = f"coalesce(of_{slot.action}.cnt[{window}], 0L)"
-        for name in map(RANK_NAME.get, within):
+        for name in RANK_NAME.values():
             rank = f"coalesce(of_{slot.action}.{name}[{window}], last_{name}[{index}])"
             columns[f"{name}_{slot}"] = f"IF(active_from <= {slot.days}, {rank}, 0)"
     return columns
 
 
-def pair_ranks(
-    actions: DataFrame, cutoff: date, windows: Sequence[int], within: Sequence[str] = PAIR
-) -> DataFrame:
+def pair_ranks(actions: DataFrame, cutoff: date, windows: Sequence[int]) -> DataFrame:
     """The ranks of every pair that is active in the longest window, in any category."""
     by_type = activity_by_type(actions.where(ATTRIBUTED), [cutoff], windows, span=max(windows))
-    ranks = {n: c for n, c in activity_columns(windows, within).items() if n.startswith("rank")}
-    pairs = ranked_pairs(by_type.drop("cnt", "decay"), windows, within)
-    return pairs.selectExpr(*PAIR, *named(ranks))
+    ranks = {n: c for n, c in activity_columns(windows).items() if n.startswith("rank")}
+    return ranked_pairs(by_type.drop("cnt", "decay"), windows).selectExpr(*PAIR, *named(ranks))
+
+
+def ranks_in_one_window(actions: DataFrame, cutoff: date, days: int, within: str) -> DataFrame:
+    """Each active pair's six ranks within its user or its product. With so few, a row per pair
+    does better than a row per type."""
+    events = user_events_in(actions, Period.before(cutoff, days)).where(ATTRIBUTED)
+    events = events.selectExpr(*PAIR, "action_type", f"{age_days(literal(cutoff))} AS age")
+    scores = {
+        action: decay_of_counts(
+            count_where(f"{is_action(action)} AND age = {age}") for age in range(days + 1)
+        )
+        for action in ACTION_TYPES
+    }
+    pairs = materialize(aggregate(events, PAIR, {f"decay_{a}": s for a, s in scores.items()}))
+    hot = hot_keys(pairs, [within])[within]
+    ranked = with_ranks(pairs, "ranks", [within], [f"decay_{action}" for action in scores], hot)
+    columns = {f"{RANK_NAME[within]}_{a}": f"ranks[{place}]" for place, a in enumerate(scores)}
+    return ranked.selectExpr(*PAIR, *named(columns))

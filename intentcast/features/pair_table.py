@@ -13,7 +13,13 @@ from intentcast.features import profiles
 from intentcast.features.events import events_in, user_events_in, without_repeats
 from intentcast.features.layout import LABEL, Layout
 from intentcast.features.pair_activity import activity_by_type, activity_columns, ranked_pairs
-from intentcast.functions.encoding import COMMENT_CODES, PRODUCT_CODES, USER_CODES, one_hot
+from intentcast.functions.encoding import (
+    COMMENT_CODES,
+    PRODUCT_CODES,
+    USER_CODES,
+    Vocabulary,
+    one_hot,
+)
 from intentcast.functions.measures import (
     PRODUCT_RATIOS,
     USER_RATIOS,
@@ -27,28 +33,34 @@ from intentcast.functions.sql import Columns, count_where, named
 from intentcast.operators.cutoffs import aggregate_per_cutoff
 from intentcast.sources.shop import Shop
 
-_ONE_HOT = one_hot({**USER_CODES, **PRODUCT_CODES, **COMMENT_CODES})
+PAIR_CODES = {**USER_CODES, **PRODUCT_CODES, **COMMENT_CODES}
 _USER_RATIOS = conversion_ratios(USER_RATIOS, name="user_{}")
 _PRODUCT_RATIOS = conversion_ratios(PRODUCT_RATIOS, name="product_{}")
 _POPULARITY = {"product_events": "recent_events", "product_trend": "recent_trend"}
 
-PAIR_LAYOUT = Layout(
-    keys=PAIR,
-    blocks={
-        "logged_product": ["cate", "brand"],
-        "decay": [f"decay_{action}" for action in ACTION_TYPES],
-        "rank_in_user": [f"rank_in_user_{slot}" for slot in slots()],
-        "rank_in_item": [f"rank_in_item_{slot}" for slot in slots()],
-        "cnt": [f"cnt_{slot}" for slot in slots()],
-        "one_hot": list(_ONE_HOT),
-        "catalogue": ["product_cate", "product_brand"],
-        "reviews": ["has_bad", "bad_rate"],
-        "user_ratios": list(_USER_RATIOS),
-        "product_ratios": list(_PRODUCT_RATIOS),
-        "popularity": list(_POPULARITY),
-    },
-    array_blocks=("rank_in_user", "rank_in_item", "cnt", "one_hot"),
-)
+
+def pair_layout(codes: Vocabulary, review_fields: Sequence[str]) -> Layout:
+    """The columns of the pair tables, given the codes that get a column and the review fields."""
+    return Layout(
+        keys=PAIR,
+        blocks={
+            "logged_product": ["cate", "brand"],
+            "decay": [f"decay_{action}" for action in ACTION_TYPES],
+            "rank_in_user": [f"rank_in_user_{slot}" for slot in slots()],
+            "rank_in_item": [f"rank_in_item_{slot}" for slot in slots()],
+            "cnt": [f"cnt_{slot}" for slot in slots()],
+            "one_hot": list(one_hot(codes)),
+            "catalogue": ["product_cate", "product_brand"],
+            "reviews": [field for field in review_fields if field not in codes],
+            "user_ratios": list(_USER_RATIOS),
+            "product_ratios": list(_PRODUCT_RATIOS),
+            "popularity": list(_POPULARITY),
+        },
+        array_blocks=("rank_in_user", "rank_in_item", "cnt", "one_hot"),
+    )
+
+
+PAIR_LAYOUT = pair_layout(PAIR_CODES, profiles.REVIEW_FIELDS)
 
 
 def pair_table(
@@ -56,8 +68,9 @@ def pair_table(
     cutoffs: Sequence[date],
     settings: PairSettings = PAIR_FEATURES,
     labelled: bool = False,
+    codes: Vocabulary = PAIR_CODES,
 ) -> DataFrame:
-    """One row per cutoff and candidate pair, with the columns of `PAIR_LAYOUT`; nothing is null.
+    """One row per cutoff and candidate pair, with the columns of `pair_layout`; nothing is null.
 
     Ranks and ratios see all categories; only the rows are limited to the target one. Features use
     nothing from the cutoff on. Several cutoffs share every scan and shuffle.
@@ -74,16 +87,30 @@ def pair_table(
     candidates = ranked_pairs(
         by_type,
         TRAILING_DAYS,
-        keep="brand IS NOT NULL",
+        candidates_only=True,
         details=details,
         mostly_older=settings.window_days > 2 * max(TRAILING_DAYS),
     )
-    wanted = [*PAIR_LAYOUT.features, LABEL] if labelled else PAIR_LAYOUT.features
-    computed = {"cate": str(settings.category)} | activity_columns(TRAILING_DAYS) | _ONE_HOT
+    features = pair_layout(codes, reviews_used(shop, settings)).features
+    wanted = [*features, LABEL] if labelled else features
+    computed = {"cate": str(settings.category)} | activity_columns(TRAILING_DAYS) | one_hot(codes)
     columns = {name: computed.get(name, f"coalesce({name}, 0)") for name in wanted}
     return candidates.selectExpr("cutoff", *PAIR, *named(columns))
 
 
+def reviews_used(shop: Shop, settings: PairSettings) -> Sequence[str]:
+    """The review fields that go into the pair tables."""
+    if settings.all_review_fields:
+        return profiles.review_fields(shop.comments)
+    return profiles.REVIEW_FIELDS
+
+
+def events_read(cutoff: date, settings: PairSettings) -> Period:
+    """The period whose events make up a cutoff's training table."""
+    labels = Period.after(cutoff, settings.label_days)
+    return Period.spanning([*_lookback([cutoff], settings), labels])
+
+
 def _lookback(cutoffs: Sequence[date], settings: PairSettings) -> list[Period]:
     """The history and the window of the cutoffs; early on, the window is the longer one."""
     return [
@@ -126,7 +153,8 @@ def _product_details(
         .selectExpr("sku_id", "cutoff", *named(_PRODUCT_RATIOS), *named(_POPULARITY))
         .join(catalogue, "sku_id", "left")
     )
+    fields = reviews_used(shop, settings)
     if settings.latest_comments:
-        return products.join(profiles.latest_reviews(shop.comments), "sku_id", "left")
-    reviews = profiles.reviews_as_of(shop.comments, cutoffs)
+        return products.join(profiles.latest_reviews(shop.comments, fields), "sku_id", "left")
+    reviews = profiles.reviews_as_of(shop.comments, cutoffs, fields)
     return products.join(reviews, ["sku_id", "cutoff"], "left")

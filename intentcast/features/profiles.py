@@ -35,24 +35,34 @@ def registered_user_codes(users: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _review_state(known: str = "true") -> Columns:
+def review_fields(comments: DataFrame) -> list[str]:
+    """The columns of the snapshots that describe a product's reviews."""
+    fields = [name for name in comments.columns if name not in ("dt", "sku_id")]
+    if odd := [name for name in fields if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"review columns need plain names to become features: {odd}")
+    return fields
+
+
+def _review_state(fields: Sequence[str], known: str = "true") -> Columns:
     """Aggregates: the newest snapshot date, and each field's newest value that is not null."""
     return {"last_dt": f"max(IF({known}, dt, NULL))"} | {
         field: f"max_by({field}, IF({field} IS NOT NULL AND {known}, dt, NULL))"
-        for field in REVIEW_FIELDS
+        for field in fields
     }
 
 
-def latest_reviews(comments: DataFrame) -> DataFrame:
+def latest_reviews(comments: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """Each product's review state over all snapshots; works on a stream too."""
-    return aggregate(comments, ["sku_id"], _review_state())
+    return aggregate(comments, ["sku_id"], _review_state(fields))
 
 
-def reviews_as_of(comments: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def reviews_as_of(
+    comments: DataFrame, cutoffs: Sequence[date], fields: Sequence[str] = REVIEW_FIELDS
+) -> DataFrame:
     """Each product's review state from the snapshots dated before each cutoff."""
     known = comments.where(f"dt < {literal(max(cutoffs))}")
     states = aggregate_per_cutoff(
-        known, ["sku_id"], cutoffs, lambda cutoff: _review_state(f"dt < {literal(cutoff)}")
+        known, ["sku_id"], cutoffs, lambda cutoff: _review_state(fields, f"dt < {literal(cutoff)}")
     )
     return states.where("last_dt IS NOT NULL")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from intentcast.functions.sql import aggregate, array, is_in
-from intentcast.operators.skew import broadcast_if_small
+from intentcast.operators.skew import broadcast_if_small, broadcast_limit, salted_join
 from intentcast.session import materialize, shuffle_partitions
 
 
@@ -82,19 +82,28 @@ def with_ranks(
     return ordinary.unionByName(_with_ladder_ranks(df.where(is_hot), name, group, scores))
 
 
+def with_ladder_rank(df: DataFrame, group: Sequence[str], score: str, spread: Column) -> DataFrame:
+    """Add each row's `_rank` in its group, highest score first, and the `_group_size`.
+
+    No group is ever gathered. Ties collapse into one step per distinct score, a running total
+    across tasks ranks the steps, and every row looks up its own; the rows of a crowded step are
+    dealt over several tasks by `spread`. `df` is read twice.
+    """
+    steps = df.groupBy(*group, score).count()
+    ladder = running_totals(steps, group, [F.desc(score)], {"rows": "count"})
+    step = f"struct({', '.join([*group, score])}) AS _step"
+    ranks = "rows_before + 1 AS _rank", "rows_total AS _group_size"
+    counted = materialize(ladder.selectExpr(step, *ranks, "count"))
+    rows, ladder = df.selectExpr("*", step), counted.drop("count")
+    if ladder.count() <= broadcast_limit(df):
+        return rows.join(F.broadcast(ladder), "_step").drop("_step")
+    return salted_join(rows, ladder, "_step", spread, sizes=counted).drop("_step")
+
+
 def _with_ladder_ranks(
     df: DataFrame, name: str, group: Sequence[str], scores: Sequence[str]
 ) -> DataFrame:
-    """Rank without ever gathering a group.
-
-    Ties collapse into one step per distinct score, a running total across tasks ranks the steps,
-    and every row looks up its own.
-    """
-    contest = [*group, "_score_no"]
     entries = df.selectExpr("*", f"posexplode({array(scores)}) AS (_score_no, _score)")
-    steps = entries.groupBy(*contest, "_score").count()
-    ladder = running_totals(steps, contest, [F.desc("_score")], {"rows": "count"})
-    ladder = ladder.selectExpr(*contest, "_score", "CAST(rows_before + 1 AS INT) AS _rank")
-    placed = entries.join(broadcast_if_small(materialize(ladder)), [*contest, "_score"])
-    ranks = array(f"max(IF(_score_no = {number}, _rank, NULL))" for number in range(len(scores)))
-    return aggregate(placed, df.columns, {name: ranks})
+    placed = with_ladder_rank(entries, [*group, "_score_no"], "_score", F.struct(*df.columns))
+    ranks = (f"INT(max(IF(_score_no = {number}, _rank, NULL)))" for number in range(len(scores)))
+    return aggregate(placed, df.columns, {name: array(ranks)})

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentcast.config import PAIR
-from intentcast.session import shuffle_partitions
+from intentcast.session import materialize, session_settings, shuffle_partitions
+
+# How many tasks' finalists meet in one task.
+_FAN_IN = 64
+# Up to this many rows, Spark lets each task cut its groups before the shuffle.
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_k(
@@ -16,8 +22,8 @@ def top_k(
 ) -> DataFrame:
     """The `k` highest-scored rows, overall or `per` group.
 
-    A group is first dealt over all shuffle partitions, each of which keeps its own best `k`; only
-    those finalists meet in one task.
+    Each task passes on only its own best `k` of a group. Those finalists are merged in rounds, so
+    that no task gets them from more than a few dozen others, however large the cluster.
     """
     order = [F.desc(score), *keys]
     if not per:
@@ -27,8 +33,12 @@ def top_k(
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("_place", place).where(f"_place <= {k}").drop("_place")
 
-    salt = F.pmod(F.xxhash64(*keys), shuffle_partitions(df.sparkSession))
-    return first_k(first_k(df, salt, *per), *per)
+    heats = shuffle_partitions(df.sparkSession)
+    rows = df.withColumn("_heat", F.spark_partition_id())
+    while (heats := math.ceil(heats / _FAN_IN)) > 1:
+        rows = first_k(rows.withColumn("_heat", F.col("_heat") % heats), "_heat", *per)
+    with session_settings(df.sparkSession, {_GROUP_LIMIT: str(max(k, 0))}):
+        return materialize(first_k(rows.drop("_heat"), *per))
 
 
 def best_per_user(listed: DataFrame, score: str, per: Sequence[str] = ()) -> DataFrame:

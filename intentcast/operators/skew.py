@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentcast.functions.sql import is_in, literal, rows_of
-from intentcast.session import shuffle_partitions
+from intentcast.session import materialize, shuffle_partitions
 
 # Session settings, with their defaults.
 HOT_KEY_ROWS = ("spark.intentcast.hotKeyRows", "100000")
 BROADCAST_ROWS = ("spark.intentcast.broadcastRows", "200000")
 
+# Any key beyond the largest so many holds less than a 100,000th of the rows.
+_MAX_SALTED_KEYS = 100_000
+
 
 def hot_keys(
-    df: DataFrame, columns: Sequence[str], min_rows: int | None = None, parts: int | None = None
+    df: DataFrame, columns: Sequence[str], min_rows: int | None = None
 ) -> dict[str, list[int]]:
-    """For each id column, the ids that alone hold more than one of `parts` equal parts of the rows.
+    """For each id column, the ids that alone hold more rows than an average shuffle partition.
 
-    So there are fewer than `parts` of them; by default, fewer than there are shuffle partitions.
+    So there are fewer of them than there are partitions.
     Ids with up to `min_rows` rows never count, as one task handles those faster than splitting.
     """
     spark = df.sparkSession
@@ -30,7 +33,7 @@ def hot_keys(
     total = df.count()
     if total > min_rows:
         ids = df.selectExpr(rows_of({"name": literal(column), "id": column} for column in columns))
-        limit = max(min_rows, total // (parts or shuffle_partitions(spark)))
+        limit = max(min_rows, total // shuffle_partitions(spark))
         large = ids.groupBy("id", "name").count().where(f"id IS NOT NULL AND count > {limit}")
         for row in large.collect():
             hot[row.name].append(row.id)
@@ -53,13 +56,60 @@ def lookup(
     return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join a table that has few rows per key to rows of which one key may hold any share.
+
+    The rows of a large key are dealt over several tasks by `spread`, and its part of the table is
+    copied to each. `sizes` has the `count` of rows per key, if the caller knows it already.
+    """
+    spark = rows.sparkSession
+    limit = max(1, int(spark.conf.get(*HOT_KEY_ROWS)))
+    if sizes is None:
+        sizes = rows.groupBy(key).count()
+    salt = spare_name("_salt", rows, table)
+    ways = F.least(F.ceil(F.col("count") / limit), F.lit(shuffle_partitions(spark)))
+    large = sizes.where(F.col("count") > limit).select(key, ways.alias(salt))
+    hot = materialize(large.orderBy(F.desc(salt)).limit(_MAX_SALTED_KEYS))
+    if hot.isEmpty():
+        return rows.join(table, key, how)
+    hot_key = spare_name("_hot_key", rows, table)
+
+    def salted(df: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+        known = F.broadcast(hot.toDF(hot_key, salt))
+        marked = df.join(known, F.col(key).eqNullSafe(F.col(hot_key)), "left")
+        return marked.drop(hot_key).withColumn(salt, pick(F.coalesce(salt, F.lit(1))))
+
+    dealt = salted(rows, lambda ways: F.pmod(F.xxhash64(spread), ways))
+    copied = salted(table, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied, [key, salt], how).drop(salt)
+
+
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """`name`, with as many underscores in front as it takes to differ from every column."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast if a count proves it small.
 
     A larger one is shuffled, and adaptive execution splits whatever partitions are skewed.
     """
-    limit = int(df.sparkSession.conf.get(*BROADCAST_ROWS))
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if df.count() <= broadcast_limit(df) else df
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The most narrow rows that may be broadcast in the table's session."""
+    return int(df.sparkSession.conf.get(*BROADCAST_ROWS))
 
 
 def on_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from intentcast.config import (
     WINDOW_DAYS,
 )
 from intentcast.features.events import events_in
-from intentcast.features.pair_activity import RANK_NAME, pair_ranks
+from intentcast.features.pair_activity import RANK_NAME, pair_ranks, ranks_in_one_window
 from intentcast.functions.measures import (
     ATTRIBUTED,
     PRODUCT_RATIOS,
@@ -129,14 +129,14 @@ def rank_items_in_user(
     spark: SparkSession, data_dir: str, *, cutoff: date = PAIR_CUTOFF, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Rank each user's products by time-decayed interest, per action type; ties go 1, 1, 3."""
-    return _ranks_within("user_id", read_table(spark, data_dir, "actions"), cutoff, days)
+    return ranks_in_one_window(read_table(spark, data_dir, "actions"), cutoff, days, "user_id")
 
 
 def rank_users_in_item(
     spark: SparkSession, data_dir: str, *, cutoff: date = PAIR_CUTOFF, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Rank each product's users by time-decayed interest, per action type; ties go 1, 1, 3."""
-    return _ranks_within("sku_id", read_table(spark, data_dir, "actions"), cutoff, days)
+    return ranks_in_one_window(read_table(spark, data_dir, "actions"), cutoff, days, "sku_id")
 
 
 def pair_trailing_ranks(
@@ -152,11 +152,5 @@ def pair_trailing_ranks(
     return ranks.selectExpr(*PAIR, *named(arrays))
 
 
-def _ranks_within(key: str, actions: DataFrame, cutoff: date, days: int) -> DataFrame:
-    name = RANK_NAME[key]
-    columns = {f"{name}_{slot.action}": f"{name}_{slot}" for slot in slots([days])}
-    return pair_ranks(actions, cutoff, [days], within=[key]).selectExpr(*PAIR, *named(columns))
-
-
 def _events(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return events_in(read_table(spark, data_dir, "actions"), period)

@@ -19,7 +19,7 @@ from intentcast.functions.measures import (
 )
 from intentcast.functions.periods import EVENT_DATE, Period, age_days, cutoffs_after
 from intentcast.functions.sql import aggregate, array, count_where, is_in, literal, rows_of
-from intentcast.operators.skew import hot_keys
+from intentcast.operators.ranking import with_ladder_rank
 from intentcast.session import materialize, work_folder
 from intentcast.sources.outputs import SnapshotTable
 from intentcast.sources.shop import read_table
@@ -28,10 +28,6 @@ from intentcast.sources.shop import read_table
 _HLL_BITS = 14
 # Quantile sketches are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 10_000
-# A large audience is cut into 2^8 equal parts, so an estimated rank is off by under 0.5% of it.
-_LADDER_BITS = 8
-# Only a product with over a thousandth of all pairs gets a ladder, so that they can be broadcast.
-_MAX_LADDERS = 1000
 
 
 def approx_product_reach(
@@ -115,49 +111,20 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, *, share: float = 0
 
 
 def approx_rank_users_in_item(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    cutoff: date = PAIR_CUTOFF,
-    days: int = WINDOW_DAYS,
-    exact_up_to: int = 1000,
+    spark: SparkSession, data_dir: str, *, cutoff: date = PAIR_CUTOFF, days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Rank each product's users by decayed browsing, within 1% of the size of its audience.
+    """Rank each product's users by decayed browsing, without sorting or gathering any audience.
 
-    Ordinary products are ranked exactly. The best sellers are never sorted or even gathered: a
-    quantile sketch gives each a short ladder of scores, and every user is placed on that ladder.
+    A rank within 1% of the audience's size would do. But the users of a product collapse into few
+    distinct scores, so ranking those is as cheap as a sketch, and exact for every product.
     """
     events = _attributed_events(spark, data_dir, cutoff, days).selectExpr(
         *PAIR, f"IF({is_action('browse')}, {age_days(literal(cutoff))}, NULL) AS age"
     )
     decay = decay_of_counts(count_where(f"age = {age}") for age in range(days + 1))
     pairs = materialize(aggregate(events, PAIR, {"decay_browse": decay}))
-    best_sellers = hot_keys(pairs, ["sku_id"], exact_up_to, _MAX_LADDERS)["sku_id"]
-    is_best_seller = is_in("sku_id", best_sellers)
-
-    audience = Window.partitionBy("sku_id")
-    exact = pairs.where(f"NOT ({is_best_seller})").select(
-        "*",
-        F.count("*").over(audience).alias("n_users"),
-        F.rank().over(audience.orderBy(F.desc("decay_browse"))).cast("long").alias("approx_rank"),
-    )
-    if not best_sellers:
-        return exact
-    return exact.unionByName(_ladder_ranks(pairs.where(is_best_seller)))
-
-
-def _ladder_ranks(pairs: DataFrame) -> DataFrame:
-    """Estimated ranks for the pairs of a bounded list of products."""
-    parts = 2**_LADDER_BITS
-    highest_first = array(literal(1 - rung / parts) for rung in range(1, parts))
-    ladder = f"percentile_approx(decay_browse, {highest_first}, {_QUANTILE_ACCURACY})"
-    ladders = aggregate(pairs, ["sku_id"], {"n_users": "count(1)", "ladder": ladder})
-    # A binary search for the number of rungs above the user's score.
-    strides = array(literal(2**bit) for bit in reversed(range(_LADDER_BITS)))
-    climb = "(above, stride) -> above + IF(ladder[above + stride - 1] > decay_browse, stride, 0)"
-    rank = f"1 + n_users * aggregate({strides}, 0, {climb}) DIV {parts}"
-    placed = pairs.join(F.broadcast(ladders), "sku_id")
-    return placed.selectExpr(*PAIR, "decay_browse", "n_users", f"{rank} AS approx_rank")
+    ranked = with_ladder_rank(pairs, ["sku_id"], "decay_browse", spread=F.col("user_id"))
+    return ranked.selectExpr(*PAIR, "decay_browse", "_group_size n_users", "_rank approx_rank")
 
 
 def _attributed_events(spark: SparkSession, data_dir: str, cutoff: date, days: int) -> DataFrame:

@@ -8,8 +8,11 @@ import pytest
 
 from intentcast.config import PAIR
 from intentcast.definitions import sql_definitions
+from intentcast.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from intentcast.plans import estimates
-from tests.compare import ask, assert_matches_sql
+from intentcast.session import session_settings
+from tests.compare import ask, assert_matches_sql, assert_rows
+from tests.shops import event, write_shop
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -97,6 +100,17 @@ def test_ranks_of_users_in_item(spark, data_dir):
     assert best_first.approx_rank.is_monotonic_increasing.all()
 
 
+def test_a_product_s_ranks_do_not_depend_on_other_products(spark, tmp_path):
+    own = [event(u, 1, f"2016-04-{4 + u % 7:02} 08:00", 1) for u in range(1500) for _ in range(u % 5)]
+    others = [event(user, sku, "2016-04-10 08:00", 1) for user in range(3000) for sku in (2, 3, 4)]
+    alone = estimates.approx_rank_users_in_item(spark, write_shop(tmp_path / "a", actions=own))
+    split_everything = {BROADCAST_ROWS[0]: "0", HOT_KEY_ROWS[0]: "10"}
+    with session_settings(spark, split_everything):
+        crowded_dir = write_shop(tmp_path / "b", actions=own + others)
+        among_others = estimates.approx_rank_users_in_item(spark, crowded_dir)
+    assert_rows(among_others.where("sku_id = 1"), alone.collect())
+
+
 @pytest.mark.parametrize(
     "job", [estimates.approx_feature_quantiles, estimates.approx_heavy_hitters]
 )

@@ -11,7 +11,9 @@ from intentcast.config import PAIR_CUTOFF
 from intentcast.features.pair_table import pair_table
 from intentcast.features.user_table import user_table
 from intentcast.functions.periods import daily_cutoffs
-from intentcast.plans import activity, ensembles, evaluation, feature_studies, quality
+from intentcast.operators.selection import top_k
+from intentcast.operators.skew import BROADCAST_ROWS
+from intentcast.plans import activity, ensembles, estimates, evaluation, feature_studies, quality
 from intentcast.session import session_settings
 from intentcast.sources.shop import Shop, read_table
 
@@ -23,11 +25,20 @@ def nothing_is_small(spark):
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """The plan of a DataFrame, after those of all that were checkpointed since the last call."""
+    kind = type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def explained_checkpoint(df: DataFrame) -> DataFrame:
+        df.explain("formatted")
+        return checkpoint(df)
+
     def explained(df: DataFrame) -> str:
         df.explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(kind, "checkpoint", explained_checkpoint)
     return explained
 
 
@@ -60,12 +71,44 @@ def test_the_user_table_shuffles_each_input_once(spark, sample_dir, plan_of):
     assert steps(plan, "Exchange") == steps(plan, "Scan parquet")
 
 
-def test_seven_cutoffs_take_no_more_scans_or_shuffles_than_one(spark, awkward_dir, plan_of):
+def test_seven_cutoffs_take_the_scans_of_one_and_copy_no_raw_event(spark, awkward_dir, plan_of):
     shop = Shop.read(spark, awkward_dir)
     one, seven = (plan_of(pair_table(shop, daily_cutoffs(PAIR_CUTOFF, n))) for n in (1, 7))
-    for operator in ("Scan parquet", "Exchange"):
-        assert steps(seven, operator) == steps(one, operator)
-    assert not re.search("Python|Cartesian|Broadcast|SinglePartition", seven)
+    assert steps(seven, "Scan parquet") == steps(one, "Scan parquet")
+    # The one further shuffle counts the events by day, before they are copied to each cutoff.
+    assert steps(seven, "Exchange") == steps(one, "Exchange") + 1
+    assert re.search(r"^\(\d+\) (Exchange|Generate)", seven, re.MULTILINE)[1] == "Exchange"
+    assert "GreaterThanOrEqual(action_time,2016-03-29" in seven
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", seven)
+
+
+def test_nothing_is_broadcast_beyond_the_limit(spark, awkward_dir, plan_of):
+    with session_settings(spark, {BROADCAST_ROWS[0]: "0"}):
+        assert "Broadcast" not in plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF]))
+
+
+def test_six_ranks_take_one_aggregation_and_one_further_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(activity.rank_items_in_user(spark, sample_dir))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 2)
+    assert "Join" not in plan
+
+
+def test_each_task_cuts_its_scores_to_the_shortlist_before_the_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(ensembles.best_item_per_user(spark, sample_dir, k=1500))
+    assert "row_number(), 1500, Partial" in plan
+
+
+def test_on_a_large_cluster_finalists_are_merged_in_rounds(spark, plan_of):
+    scores = spark.range(3000, numPartitions=100).selectExpr("id user_id", "0 sku_id", "id % 2 model")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "130"}):
+        best = top_k(scores, "user_id", 1200, per=["model"])
+    assert plan_of(best).count("row_number(), 1200, Partial") == 2
+    assert sorted(row.user_id for row in best.collect()) == list(range(600, 3000))
+
+
+def test_no_audience_is_sorted_in_one_task(spark, sample_dir, plan_of):
+    plan = plan_of(estimates.approx_rank_users_in_item(spark, sample_dir))
+    assert not re.search(r"^\(\d+\) Window\nInput .*user_id", plan, re.MULTILINE)
 
 
 @pytest.mark.parametrize(

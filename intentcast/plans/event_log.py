@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date, timedelta
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from intentcast.config import ACTION_TYPES, PAIR, PAIR_CUTOFF, WINDOW_DAYS
 from intentcast.features.events import events_in
 from intentcast.functions.measures import SIGNED_IN, is_action
-from intentcast.functions.periods import EVENT_DATE, Period
-from intentcast.functions.sql import aggregate, literal, named
+from intentcast.functions.periods import Period
+from intentcast.functions.sql import aggregate, is_in, named
 from intentcast.session import work_folder
+from intentcast.sources.log_tallies import LOG_MONTH, log_tallies
 from intentcast.sources.outputs import DatedTable, SnapshotTable, clustered
 from intentcast.sources.schemas import EVENT
-from intentcast.sources.shop import read_table
+from intentcast.sources.shop import read_table, with_event_date
 
 _ONE_EVENT = {f"cnt_{a}": f"IF({is_action(a)}, 1L, 0L)" for a in ACTION_TYPES} | {"n_events": "1L"}
 
@@ -52,44 +51,47 @@ def daily_counts_upsert(
 ) -> DataFrame:
     """Keep each pair's daily action counts current, merging one monthly delivery at a time.
 
-    A delivery is a calendar month of `log_date`. Late events add to the days on which they
-    happened; all other days stay untouched. A merge finishes together with a tag that names its
-    last log date. So a delivery counts once however often this runs, and a month that is still
-    growing, by whole days, is continued from there.
+    A delivery is a calendar month of `log_date`. Its events add to the days on which they happened,
+    and all other days stay untouched. Each stored day records the tally of every delivery that it
+    holds. If a delivery has grown or changed since, that day is counted again from the log. So no
+    row is lost or counted twice, however late it comes and however often this runs, and a run with
+    nothing new reads no event.
     """
-    signed_in = read_table(spark, data_dir, "actions").where(SIGNED_IN)
-    # Each event as a table row of its own, so that new events and stored counts add up in one step.
-    events = signed_in.selectExpr(
-        f"{EVENT_DATE} AS event_date", *PAIR, *named(_ONE_EVENT), "log_date AS last_log_date"
-    )
+    work = work_folder(spark, work_dir)
+    # Tallied before the log is opened: a file that arrives in between is noticed by the next run.
+    tallies = log_tallies(spark, data_dir, work)
+    log = with_event_date(read_table(spark, data_dir, "actions")).where(SIGNED_IN)
     totals = {name: f"sum({name})" for name in _ONE_EVENT} | {"last_log_date": "max(last_log_date)"}
+    table = DatedTable(
+        spark, f"{work}/daily_counts", split_by="event_date", schema=_as_counts(log).schema
+    )
 
-    path = f"{work_folder(spark, work_dir)}/daily_counts"
-    table = DatedTable(spark, path, split_by="event_date", schema=events.schema)
-    for touched in _unmerged_deliveries(events, table.tags()):
-        first, last = min(touched), max(touched)
-        delivered = events.where(f"last_log_date BETWEEN {literal(first)} AND {literal(last)}")
-        stored = table.read(chain.from_iterable(touched.values()))
-        merged = aggregate(delivered.unionByName(stored), ["event_date", *PAIR], totals)
-        table.write(clustered(merged, "event_date"), _merge_tag(last))
+    held = {day: made or {} for day, made in table.sources().items()}
+    wanted: dict[date, dict[str, str]] = {day: {} for day in held}
+    for (month, day), tally in tallies.items():
+        wanted.setdefault(day, {})[str(month)] = tally
+        held.setdefault(day, {})
+
+    for month in sorted({month for day in held for month in (*held[day], *wanted[day])}):
+        touched = [day for day in held if held[day].get(month) != wanted[day].get(month)]
+        if not touched:
+            continue
+        added_to = [day for day in touched if held[day] and month not in held[day]]
+        cells = [f"{month} {day}" for day in added_to]
+        for day in touched:
+            if day in added_to:
+                held[day][month] = wanted[day][month]
+            else:
+                held[day] = {m: t for m, t in wanted[day].items() if m == month or m in held[day]}
+                cells += [f"{m} {day}" for m in held[day]]
+        events = events_in(log, Period(min(touched), max(touched) + timedelta(1)))
+        events = events.where(is_in(f"concat_ws(' ', {LOG_MONTH}, event_date)", cells))
+        rows = _as_counts(events).unionByName(table.read(added_to))
+        merged = clustered(aggregate(rows, ["event_date", *PAIR], totals), "event_date")
+        table.write_from(merged, {day: held[day] for day in touched}, f"delivery-{month}")
     return table.read()
 
 
-def _merge_tag(last_log_date: date) -> str:
-    return f"through-{last_log_date}"
-
-
-def _unmerged_deliveries(events: DataFrame, tags: set[str]) -> list[dict[date, list[date]]]:
-    """Per month, oldest first: its log dates since the last merge, and the event dates of each."""
-    log_days = aggregate(
-        events.select("last_log_date", "event_date").distinct(),
-        ["last_log_date"],
-        {"event_dates": "collect_list(event_date)"},
-    )
-    months: dict[date, dict[date, list[date]]] = defaultdict(dict)
-    for log_date, event_dates in sorted(log_days.collect()):
-        pending = months[log_date.replace(day=1)]
-        pending[log_date] = event_dates
-        if _merge_tag(log_date) in tags:
-            pending.clear()
-    return [pending for pending in months.values() if pending]
+def _as_counts(events: DataFrame) -> DataFrame:
+    """Each event as a table row of its own, so that events and stored counts add up in one step."""
+    return events.selectExpr("event_date", *PAIR, *named(_ONE_EVENT), "log_date AS last_log_date")

@@ -2,42 +2,64 @@
 
 Each job reads the CSV files that match `files`, or else the data folder's table of delivered
 lines. Lines that cannot be loaded go to `quarantine/<table>` with their text and the reason.
+
+A file is known by its base name and its content. One that has been loaded before, from whatever
+folder, is not parsed again. A changed one replaces the events, users and rejected lines that it
+brought before; products and reviews are merged in like any other delivery.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from intentcast.functions.periods import EVENT_DATE
-from intentcast.operators.skew import broadcast_if_small
+from intentcast.functions.sql import is_in, literal
 from intentcast.session import concurrently, materialize, work_folder
 from intentcast.sources import deliveries, schemas
 from intentcast.sources.deliveries import LINE, FileKind, last_lines
-from intentcast.sources.outputs import AppendTable, clustered, dates_in
+from intentcast.sources.folders import stamps_of
+from intentcast.sources.ledger import Ledger
+from intentcast.sources.outputs import FileTable, clustered, dates_in
 from intentcast.sources.shop import LoadedTables, has_table, read_table
 
+log = logging.getLogger(__name__)
+
 
 def load_action_files(
-    spark: SparkSession, data_dir: str, *, files: str | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    delivered_on: date | str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Unite the monthly click logs into one event table, split by event date.
 
-    Returns every line loaded so far with its status and, if that is `ok`, its values. Repeated
-    events stay, but a file that has been loaded before adds nothing.
+    An event's `log_date` is the day of its delivery: `delivered_on`, or else the last day that its
+    file mentions, before which the file cannot have come. Returns every line loaded so far with its
+    status and, if that is `ok`, its values. Repeated events stay.
     """
     work = work_folder(spark, work_dir)
     table = LoadedTables(spark, work).actions
+    given_day = delivered_on and date.fromisoformat(str(delivered_on))
 
-    def store(valid: DataFrame) -> None:
-        dated = _from_new_files(valid, table).selectExpr("*", f"{EVENT_DATE} AS event_date")
-        table.write(clustered(dated, "event_date"))
+    def store(valid: DataFrame, new_files: dict[str, Row]) -> None:
+        days = {name: given_day or file.last_day for name, file in new_files.items()}
+        dated = valid.selectExpr("*", f"{EVENT_DATE} AS event_date")
+        log_date = F.greatest("event_date", _of_file(days).cast("date"))
+        table.write_files(clustered(dated.withColumn("log_date", log_date), "event_date"), new_files)
 
-    lines = _parsed(spark, data_dir, "action_lines", deliveries.ACTION_FILE, files)
-    rejected = _load(lines, store, f"{work}/quarantine/actions")
-    return _line_report(table.read().drop("event_date"), rejected)
+    load = _Load(spark, work, "actions", "action_lines", deliveries.ACTION_FILE)
+    load.run(data_dir, files, store)
+    return load.report(table.read().drop("event_date", "log_date"))
 
 
 def load_user_file(
@@ -49,13 +71,9 @@ def load_user_file(
     """
     work = work_folder(spark, work_dir)
     table = LoadedTables(spark, work).users
-
-    def store(valid: DataFrame) -> None:
-        table.write(_from_new_files(valid, table))
-
-    lines = _parsed(spark, data_dir, "user_lines", deliveries.USER_FILE, files)
-    rejected = _load(lines, store, f"{work}/quarantine/users")
-    return _line_report(table.read(), rejected)
+    load = _Load(spark, work, "users", "user_lines", deliveries.USER_FILE)
+    load.run(data_dir, files, table.write_files)
+    return load.report(table.read())
 
 
 def load_product_file(
@@ -71,7 +89,7 @@ def load_product_file(
     columns = schemas.PRODUCTS.names
     whole_row = f"struct({', '.join(columns)})"
 
-    def store(valid: DataFrame) -> None:
+    def store(valid: DataFrame, _) -> None:
         new = last_lines(valid, ["sku_id"], columns)
         old = table.read() if table.exists() else _original(spark, data_dir, "products", new)
         both = old.selectExpr("sku_id", f"{whole_row} AS old").join(
@@ -84,9 +102,10 @@ def load_product_file(
         )
         table.write(merged.select("product.*", "outcome"))
 
-    lines = _parsed(spark, data_dir, "product_lines", deliveries.PRODUCT_FILE, files)
-    _load(lines, store, f"{work}/quarantine/products")
-    return table.read()
+    load = _Load(spark, work, "products", "product_lines", deliveries.PRODUCT_FILE)
+    if load.run(data_dir, files, store):
+        return table.read()
+    return table.read().withColumn("outcome", F.lit("unchanged"))
 
 
 def load_comment_file(
@@ -101,56 +120,92 @@ def load_comment_file(
     table = LoadedTables(spark, work).sku_comments
     key, columns = ["dt", "sku_id"], schemas.COMMENTS.names
 
-    def store(valid: DataFrame) -> None:
-        new = last_lines(valid, key, columns)
+    def store(valid: DataFrame, _) -> None:
+        new = materialize(last_lines(valid, key, columns))
         if table.exists():
-            old = table.read(dates_in(valid, "dt"))
+            old = table.read(dates_in(new, "dt"))
         else:
             history = _original(spark, data_dir, "sku_comments", new)
             old = history.distinct().selectExpr("*", "'history' AS origin")
-        kept = old.join(valid.select(key).distinct(), key, "left_anti")
+        kept = old.join(new, key, "left_anti")
         merged = kept.unionByName(new.selectExpr("*", "'delivery' AS origin"))
         table.write(clustered(merged, "dt"))
 
-    lines = _parsed(spark, data_dir, "comment_lines", deliveries.COMMENT_FILE, files)
-    _load(lines, store, f"{work}/quarantine/sku_comments")
+    load = _Load(spark, work, "sku_comments", "comment_lines", deliveries.COMMENT_FILE)
+    load.run(data_dir, files, store)
     return table.read()
 
 
-def _parsed(
-    spark: SparkSession, data_dir: str, lines_table: str, kind: FileKind, files: str | None
-) -> DataFrame:
-    if files:
-        return deliveries.parse_lines(deliveries.read_lines(spark, files, kind), kind)
-    return deliveries.parse_lines(read_table(spark, data_dir, lines_table), kind)
-
-
-def _load(lines: DataFrame, store: Callable[[DataFrame], None], quarantine_path: str) -> DataFrame:
-    """Hand the valid lines to `store`, quarantine the rest, and return the whole quarantine."""
-    spark = lines.sparkSession
-    quarantine = AppendTable(spark, quarantine_path)
-    only_if_rejected = "IF(status = 'ok', NULL, raw_line) AS raw_line"
-    lines = materialize(lines.selectExpr("* EXCEPT (raw_line)", only_if_rejected))
-    valid = lines.where("status = 'ok'").drop("status", "raw_line")
-    rejected = lines.where("status != 'ok'").select(*LINE, "status", "raw_line")
-    set_aside = partial(quarantine.write, _from_new_files(rejected, quarantine))
-    concurrently(spark, [partial(store, valid), set_aside])
-    return quarantine.read()
-
-
-def _from_new_files(lines: DataFrame, table: AppendTable) -> DataFrame:
-    """The lines of files that the table does not hold. It holds a file whole or not at all."""
-    if not table.exists():
-        return lines
-    loaded = materialize(table.read().select("file_name").distinct())
-    return lines.join(broadcast_if_small(loaded), "file_name", "left_anti")
+@dataclass(frozen=True)
+class _Load:
+    """The loading of one kind of file into one `table` of the work folder."""
+
+    spark: SparkSession
+    work: str
+    table: str
+    lines_table: str
+    kind: FileKind
+
+    def run(
+        self, data_dir: str, files: str | None, store: Callable[[DataFrame, dict[str, Row]], None]
+    ) -> bool:
+        """Hand the valid lines of new deliveries to `store` and quarantine the rest.
+
+        Returns whether anything was written. A first load always writes, so that its tables exist.
+        """
+        ledger, stamps = Ledger(self.spark, self.work, self.table), {}
+        is_first = not ledger.fingerprints or not self._quarantine().exists()
+        if files:
+            stamps = stamps_of(self.spark, files)
+            unread = [path for path, stamp in stamps.items() if stamp not in ledger.stamps]
+            if not unread and not is_first:
+                return False
+            lines = deliveries.read_lines(self.spark, unread, self.kind)
+        else:
+            lines = read_table(self.spark, data_dir, self.lines_table)
+
+        found = deliveries.summarise_files(lines, dated=self.kind is deliveries.ACTION_FILE)
+        by_name = _by_base_name(found) if files else {file.file_name: file for file in found}
+        new = {n: f for n, f in by_name.items() if ledger.fingerprints.get(n) != f.fingerprint}
+        for name in sorted(new.keys() & ledger.fingerprints.keys()):
+            log.warning("%s has changed since it was loaded, and is loaded again.", name)
+        if new or is_first:
+            names = {file.file_name: name for name, file in new.items()}
+            lines = lines.where(is_in("file_name", names))
+            parsed = deliveries.parse_lines(lines, self.kind)
+            parsed = parsed.withColumn("file_name", _of_file(names).cast("string"))
+            valid = parsed.where("status = 'ok'").drop("status", "raw_line")
+            rejected = parsed.where("status != 'ok'").select(*LINE, "status", "raw_line")
+            set_aside = partial(self._quarantine().write_files, rejected, new)
+            concurrently(self.spark, [partial(store, valid, new), set_aside])
+        ledger.record({name: file.fingerprint for name, file in new.items()}, stamps.values())
+        return bool(new) or is_first
+
+    def report(self, loaded: DataFrame) -> DataFrame:
+        """The loaded rows and the rejected lines, each with its status."""
+        accepted = loaded.selectExpr(*LINE, "'ok' AS status", f"* EXCEPT ({', '.join(LINE)})")
+        rejected = self._quarantine().read().drop("raw_line")
+        return accepted.unionByName(rejected, allowMissingColumns=True)
+
+    def _quarantine(self) -> FileTable:
+        return FileTable(self.spark, f"{self.work}/quarantine/{self.table}")
+
+
+def _by_base_name(files: list[Row]) -> dict[str, Row]:
+    by_name: dict[str, Row] = {}
+    for file in sorted(files):
+        first = by_name.setdefault(unquote(file.file_name.rpartition("/")[2]), file)
+        if first.fingerprint != file.fingerprint:
+            raise ValueError(f"{first.file_name} and {file.file_name} differ but share a name")
+    return by_name
+
+
+def _of_file(values: dict[str, str | date | None]) -> Column:
+    """The value that belongs to a row's `file_name`."""
+    known = [literal(part) for pair in values.items() if pair[1] is not None for part in pair]
+    return F.expr(f"map({', '.join(known)})[file_name]" if known else "NULL")
 
 
 def _original(spark: SparkSession, data_dir: str, name: str, like: DataFrame) -> DataFrame:
     """What a stored copy starts from: the data folder's table, or nothing if it has none."""
     return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else like.limit(0)
-
-
-def _line_report(loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    accepted = loaded.selectExpr(*LINE, "'ok' AS status", f"* EXCEPT ({', '.join(LINE)})")
-    return accepted.unionByName(rejected.drop("raw_line"), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,6 @@ from intentcast.functions.sql import aggregate, literal, named
 from intentcast.operators.skew import broadcast_if_small, on_all_cores
 from intentcast.session import materialize, session_settings
 from intentcast.sources import schemas
-from intentcast.sources.folders import matching
 
 LINE = ("file_name", "line_no")
 
@@ -55,13 +54,13 @@ PRODUCT_FILE = FileKind(schemas.PRODUCTS, required=("sku_id",))
 COMMENT_FILE = FileKind(schemas.COMMENTS, required=("dt", "sku_id"))
 
 
-def read_lines(spark: SparkSession, pattern: str, kind: FileKind) -> DataFrame:
-    """The numbered lines of the files that match a path or glob pattern.
+def read_lines(spark: SparkSession, paths: Sequence[str], kind: FileKind) -> DataFrame:
+    """The numbered lines of some files, each named by its whole path.
 
     A large file is read as many blocks in parallel. A line's number is its place in its block plus
     the lines of the file's earlier blocks.
     """
-    lines = spark.read.text(matching(spark, pattern), lineSep="\n").selectExpr(
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
@@ -77,6 +76,18 @@ def read_lines(spark: SparkSession, pattern: str, kind: FileKind) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "raw_line")
 
 
+def summarise_files(lines: DataFrame, dated: bool) -> list[Row]:
+    """Per file its `file_name`, a `fingerprint` of its lines and, if `dated`, the `last_day` of any
+    time in it. No line is parsed for this."""
+    day = r"regexp_extract(raw_line, '(\\d{4}-\\d\\d-\\d\\d) \\d\\d:')"
+    checksum = "sum(CAST(xxhash64(line_no, raw_line) AS DECIMAL(28)))"
+    summary = {
+        "fingerprint": f"concat(count(1), ' ', {checksum})",
+        "last_day": f"max(try_cast({day} AS DATE))" if dated else "NULL",
+    }
+    return aggregate(lines, ["file_name"], summary).collect()
+
+
 def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Every line after the header that is not empty, with its `status`, values and `raw_line`.
 
@@ -114,7 +125,8 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
         .selectExpr("*", *named(cells))
         .selectExpr("*", *named(texts))
         .selectExpr("*", *named(values))
-        .selectExpr(*LINE, f"CASE {cases} ELSE 'ok' END AS status", *names, "raw_line")
+        # Exploding keeps a filter on the status from being given its own copy of the parsing.
+        .selectExpr(*LINE, f"explode(array(CASE {cases} ELSE 'ok' END)) status", *names, "raw_line")
     )
 
 

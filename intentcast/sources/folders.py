@@ -16,13 +16,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, ready for a reader. Raises if there are none."""
+def stamps_of(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The files that match a glob pattern or lie in a folder that does, each with a stamp of its
+    path, size and time. The paths are ready for a reader. Raises if nothing matches."""
     path = getattr(spark._jvm, _PATH)(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = file_system.globStatus(path)
     if not found:
         raise FileNotFoundError(f"nothing matches {pattern}")
-    return [escape_glob(status.getPath().toString()) for status in found]
+    stamps = {}
+    for match in found:
+        for status in [match] if match.isFile() else file_system.listStatus(match.getPath()):
+            name = status.getPath().toString()
+            if status.isFile() and not name.rpartition("/")[2].startswith(("_", ".")):
+                stamps[escape_glob(name)] = f"{name} {status.getLen()} {status.getModificationTime()}"
+    return stamps
 
 
 class Folder:
@@ -82,8 +90,8 @@ class VersionedFolder(Folder):
         version=3/_FINISHED.<tag>
 
     A version without its marker was cut short and is ignored. The tag says what was written, such
-    as a delivery or a micro-batch, so that a restart can skip it. Nothing is overwritten or
-    removed. Threads may share one instance, but only one process may write at a time.
+    as a delivery or a micro-batch, so that a restart can skip it. Nothing is overwritten.
+    Threads may share one instance, but only one process may write at a time.
     """
 
     _MARKER = "_FINISHED."
@@ -92,6 +100,13 @@ class VersionedFolder(Folder):
         super().__init__(spark, path)
         self._lock = threading.Lock()
         self._last_begun = 0
+        self._made: set[int] = set()
+        self._remembered: dict[int, str] | None = None
+
+    def remember(self) -> None:
+        """List the folder one last time. From now on this instance must be its only writer."""
+        self._remembered = self.finished()
+        self._last_begun = max([self._last_begun, *map(self.number_of, self.find("version=*"))])
 
     @staticmethod
     def number_of(path: str) -> int:
@@ -100,24 +115,41 @@ class VersionedFolder(Folder):
 
     def finished(self) -> dict[int, str]:
         """The finished versions and their tags, oldest first."""
+        if self._remembered is not None:
+            return self._remembered
         markers = sorted(self.find(f"version=*/{self._MARKER}*"), key=self.number_of)
         return {self.number_of(path): path.partition(self._MARKER)[2] for path in markers}
 
     def begin(self) -> str:
         """The name of a version that no write has used."""
         with self._lock:
-            used = [self._last_begun, *map(self.number_of, self.find("version=*"))]
-            self._last_begun = max(used) + 1
+            others = self.find("version=*") if self._remembered is None else []
+            self._last_begun = max([self._last_begun, *map(self.number_of, others)]) + 1
+            self._made.add(self._last_begun)
             return f"version={self._last_begun}"
 
     def finish(self, version: str, tag: str, note: str) -> None:
         """Make a version count; the note is kept in its marker."""
         self.write_text(f"{version}/{self._MARKER}{tag}", note)
+        if self._remembered is not None:
+            self._remembered[self.number_of(version)] = tag
+
+    def note(self, number: int, tag: str) -> str:
+        """The note of a finished version."""
+        return self.read_text(f"version={number}/{self._MARKER}{tag}")
 
     def newest(self) -> tuple[str, str]:
         """The name and the note of the newest finished version."""
         finished = self.finished()
         if not finished:
             raise FileNotFoundError(f"{self.path} has no finished version")
-        number, tag = finished.popitem()
-        return f"version={number}", self.read_text(f"version={number}/{self._MARKER}{tag}")
+        number = next(reversed(finished))
+        return f"version={number}", self.note(number, finished[number])
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below `before` that this very instance wrote, and no others."""
+        for number in sorted(number for number in self._made if number < before):
+            self._fs.delete(self._child(f"version={number}"), True)
+            self._made.remove(number)
+            if self._remembered is not None:
+                self._remembered.pop(number, None)

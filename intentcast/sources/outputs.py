@@ -2,20 +2,20 @@
 
 Each write is a new version of a `VersionedFolder`. Readers therefore never see half a write, a
 failed rebuild leaves the old data in place, and a job can write to the table that it is reading.
-The four kinds of table differ only in how their versions add up to the current content.
+The kinds of table differ only in how their versions add up to the current content.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from intentcast.functions.sql import literal
+from intentcast.functions.sql import is_in, literal
 from intentcast.operators.skew import broadcast_if_small
 from intentcast.session import materialize
 from intentcast.sources.folders import VersionedFolder, escape_glob
@@ -55,20 +55,28 @@ class _Output:
         self._schema = schema and schema.toNullable()
         self._format = file_format
         self._folder = VersionedFolder(spark, path)
+        self._by_date: dict[date, list[str]] | None = None
         self.path = self._folder.path
 
+    def take_over(self) -> None:
+        """Become the table's only writer. Nothing is listed again, however many versions follow."""
+        self._folder.remember()
+
     def tags(self) -> set[str]:
         """The tags of the finished writes."""
         return set(self._folder.finished().values())
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.tags())
+        return bool(self._folder.finished())
 
-    def write(self, df: DataFrame, tag: str = "data", dates: Sequence[date] = ()) -> None:
+    def write(
+        self, df: DataFrame, tag: str = "data", dates: Sequence[date] = (), about: object = None
+    ) -> None:
         """Add a version.
 
         `dates`, if given, lists all that `df` may hold. They count as written even without rows.
+        `about` is a JSON value that becomes final in the same instant as the rows.
         """
         if self._schema:
             df = df.to(self._schema)
@@ -81,18 +89,23 @@ class _Output:
             save(df, f"{self.path}/{version}", self._format, self._split_by)
             for folder in folders:
                 self._folder.make(folder)
-        self._folder.finish(version, tag, note=df.schema.json())
+        self._folder.finish(version, tag, json.dumps(df.schema.jsonValue() | {"about": about}))
+        if self._by_date is not None:
+            for path in self._folder.find(f"{version}/{self._split_by}=*"):
+                self._by_date.setdefault(_date_of(path), []).append(path)
+
+    def _about(self, numbers: Iterable[int]) -> dict[int, object]:
+        finished = self._folder.finished()
+        return {n: json.loads(self._folder.note(n, finished[n])).get("about") for n in numbers}
 
     def _date_folders(self, dates: Iterable[date] | None) -> list[tuple[date, str]]:
         """The finished folders of the given dates, or of all, oldest version first."""
+        if self._by_date is not None and dates is not None:
+            return [(day, path) for day in set(dates) for path in self._by_date.get(day, ())]
         wanted = "*" if dates is None else f"{{{','.join(map(str, set(dates)))}}}"
         finished, number_of = self._folder.finished(), self._folder.number_of
         found = sorted(self._folder.find(f"version=*/{self._split_by}={wanted}"), key=number_of)
-        return [
-            (date.fromisoformat(path.rpartition("=")[2]), path)
-            for path in found
-            if number_of(path) in finished
-        ]
+        return [(_date_of(path), path) for path in found if number_of(path) in finished]
 
     def _load(self, folders: Iterable[str], *extra: str) -> DataFrame:
         schema = self._schema or StructType.fromJson(json.loads(self._folder.newest()[1]))
@@ -123,6 +136,13 @@ class SnapshotTable(_Output):
 class AppendTable(_Output):
     """Each version adds rows."""
 
+    def take_over(self) -> None:
+        super().take_over()
+        if self._split_by:
+            listed, self._by_date = self._date_folders(None), {}
+            for day, path in listed:
+                self._by_date.setdefault(day, []).append(path)
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only those stored under the given dates."""
         if dates is None:
@@ -130,6 +150,39 @@ class AppendTable(_Output):
         return self._load(folder for _, folder in self._date_folders(dates))
 
 
+class FileTable(_Output):
+    """Each version holds whole delivered files, told apart by `file_name`. It replaces the rows
+    that earlier versions have of the same files, so writing a file twice does no harm."""
+
+    def write_files(self, rows: DataFrame, names: Iterable[str]) -> None:
+        """Store all rows of the named files. A file without rows is emptied."""
+        self.write(rows, about=sorted(names))
+
+    def files(self) -> dict[str, int]:
+        """The version that currently holds each file."""
+        return {name: number for number, names in self._contents().items() for name in names}
+
+    def is_current(self) -> str:
+        """The condition, on `version` and `file_name`, that a row has not been replaced."""
+        later, conditions = set(), []
+        for number, names in reversed(self._contents().items()):
+            if replaced := sorted(later.intersection(names)):
+                conditions.append(f"NOT (version = {number} AND {is_in('file_name', replaced)})")
+            later.update(names)
+        return " AND ".join(conditions) or "true"
+
+    def read(self) -> DataFrame:
+        """The current rows of every file."""
+        return self.read_versions(set(self.files().values())).drop("version")
+
+    def read_versions(self, numbers: Iterable[int]) -> DataFrame:
+        """The current rows of some versions, with their `version`."""
+        return self._load_versions(numbers, "version").where(self.is_current())
+
+    def _contents(self) -> dict[int, list[str]]:
+        return self._about(self._folder.finished())
+
+
 class DatedTable(_Output):
     """Each version replaces the dates that it holds and leaves the others alone."""
 
@@ -137,6 +190,16 @@ class DatedTable(_Output):
         """The folder that currently holds each finished date."""
         return dict(self._date_folders(dates))
 
+    def write_from(self, df: DataFrame, sources: Mapping[date, object], tag: str = "data") -> None:
+        """Replace some dates, and record for each a JSON value that says what it was made from."""
+        self.write(df, tag, sorted(sources), {str(day): made for day, made in sources.items()})
+
+    def sources(self, dates: Iterable[date] | None = None) -> dict[date, object]:
+        """What each finished date was made from, or None where that was not recorded."""
+        numbers = {day: self._folder.number_of(path) for day, path in self.folders(dates).items()}
+        about = self._about(set(numbers.values()))
+        return {day: (about[number] or {}).get(str(day)) for day, number in numbers.items()}
+
     def missing(self, dates: Sequence[date]) -> list[date]:
         """Those of the dates that have not been written yet."""
         return sorted(set(dates) - self.folders(dates).keys())
@@ -150,7 +213,9 @@ class KeyedTable(_Output):
     """Each version holds new and changed rows; the newest row of a key wins.
 
     An upsert costs only as much as it changes. To keep reads cheap too, the current rows are
-    written out in full after every `compact_after` upserts, and reads start from there.
+    written out in full after every `compact_after` upserts, and reads start from there. Versions
+    that this instance wrote before the full one before that are then removed, which leaves running
+    reads a whole period to finish.
 
     `dated_by` may name a date column that never falls from one row of a key to the next. Reads can
     then pass over old rows by the statistics of their files.
@@ -177,8 +242,10 @@ class KeyedTable(_Output):
     def upsert(self, changed: DataFrame, tag: str = "data") -> None:
         """Insert or replace the rows of `changed`, which has at most one row per key."""
         self.write(changed, tag)
-        if len(self._live_versions()) > self._compact_after:
+        live = self._live_versions()
+        if len(live) > self._compact_after:
             self.write(self.read().sortWithinPartitions(self._dated_by or self._keys), self._FULL)
+            self._folder.expire(before=live[0])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -205,6 +272,10 @@ class KeyedTable(_Output):
         return newest.drop("version", "_recency")
 
 
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 def clustered(df: DataFrame, column: str) -> DataFrame:
     """Gather each date's rows before a split write: small dates get one file, large ones many."""
     return df.hint("rebalance", column)

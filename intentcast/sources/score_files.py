@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from intentcast.functions.sql import literal
-from intentcast.sources.folders import escape_glob, matching
+from intentcast.sources.folders import escape_glob, stamps_of
 from intentcast.sources.outputs import FORMAT_OPTIONS, DatedTable
 from intentcast.sources.schemas import SCORES
 from intentcast.sources.shop import read_table
@@ -35,7 +35,8 @@ def _read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
     columns = "user_id DECIMAL(20, 1), sku_id DECIMAL(20, 1), prob DOUBLE"
     reader = spark.read.schema(columns).options(**FORMAT_OPTIONS["csv"])
     cutoff_in_name = literal(f"({_DATE_GLOB})[.]csv$")
-    return reader.csv(matching(spark, f"{escape_glob(folder)}/*{_DATE_GLOB}.csv")).selectExpr(
+    files = stamps_of(spark, f"{escape_glob(folder)}/*{_DATE_GLOB}.csv")
+    return reader.csv(list(files)).selectExpr(
         f"CAST(regexp_extract(_metadata.file_name, {cutoff_in_name}) AS DATE) AS train_cutoff",
         "CAST(user_id AS BIGINT)",
         "CAST(sku_id AS BIGINT)",

@@ -1,20 +1,23 @@
 """The input tables of a data folder.
 
-A data folder holds each table either as plain Parquet, `<name>.parquet`, or as the table `<name>`
-that the CSV loading jobs keep. So the work folder of those jobs can be the data folder of the rest.
+A data folder holds each table as plain Parquet, `<name>.parquet`, as the table `<name>` that the
+CSV loading jobs keep, or as both. Loaded events and users add to the plain ones. Loaded products
+and reviews started as a copy of the plain ones, and take their place.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from intentcast.functions.periods import EVENT_DATE
 from intentcast.sources import schemas
 from intentcast.sources.deliveries import last_lines
 from intentcast.sources.folders import Folder, escape_glob
-from intentcast.sources.outputs import AppendTable, DatedTable, SnapshotTable
+from intentcast.sources.outputs import DatedTable, FileTable, SnapshotTable
 
 
 class LoadedTables:
@@ -23,8 +26,8 @@ class LoadedTables:
     NAMES = ("actions", "users", "products", "sku_comments")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.actions = AppendTable(spark, f"{folder}/actions", split_by="event_date")
-        self.users = AppendTable(spark, f"{folder}/users")
+        self.actions = FileTable(spark, f"{folder}/actions", split_by="event_date")
+        self.users = FileTable(spark, f"{folder}/users")
         self.products = SnapshotTable(spark, f"{folder}/products")
         self.sku_comments = DatedTable(spark, f"{folder}/sku_comments", split_by="dt")
 
@@ -32,40 +35,63 @@ class LoadedTables:
         """Whether anything has been loaded into the named table."""
         return name in self.NAMES and getattr(self, name).exists()
 
-    def as_input(self, name: str) -> DataFrame:
-        """The named table in the shape that the feature jobs expect."""
-        rows = getattr(self, name).read()
-        if name == "actions":
-            # The files do not say when a row reached the log.
-            return rows.selectExpr(*schemas.EVENT.names, "event_date AS log_date", "event_date")
-        if name == "users":
-            return last_lines(rows, ["user_id"], schemas.USERS.names)
-        return rows.select(schemas.TABLES[name].names)
-
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table in either form."""
     return Folder(spark, data_dir).has(f"{name}.parquet") or LoadedTables(spark, data_dir).has(name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, read against its declared schema."""
-    return _read(spark, data_dir, name, schemas.TABLES[name])
+def read_plain(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame | None:
+    """The table's plain Parquet, if there is any."""
+    folder = Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet"):
+        return None
+    return spark.read.load(escape_glob(f"{folder.path}/{name}.parquet"), "parquet", schema)
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """A table, read against its declared schema unless another is given."""
+    schema = schema or schemas.TABLES[name]
+    plain = read_plain(spark, data_dir, name, schema)
+    loaded = _read_loaded(spark, data_dir, name)
+    if loaded is None:
+        if plain is None:
+            raise FileNotFoundError(f"{data_dir} has no table {name}")
+        return plain
+    if name == "actions":
+        logs = (with_event_date(log) for log in (plain, loaded) if log is not None)
+        return reduce(DataFrame.union, (log.select(*schema.names, "event_date") for log in logs))
+    if name == "users":
+        users = last_lines(loaded, ["user_id"], schema.names)
+        return users if plain is None else plain.join(loaded, "user_id", "left_anti").union(users)
+    return loaded.select(schema.names)
+
+
+def with_event_date(actions: DataFrame) -> DataFrame:
+    """The log with `event_date`; a log that is split by it has that column already."""
+    if "event_date" in actions.columns:
+        return actions
+    return actions.selectExpr("*", f"{EVENT_DATE} AS event_date")
 
 
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     """The columns and types that a table's files really have."""
-    return _read(spark, data_dir, name, None).schema
+    forms = [_read_loaded(spark, data_dir, name), read_plain(spark, data_dir, name)]
+    for form in forms if name in ("products", "sku_comments") else reversed(forms):
+        if form is not None:
+            return form.schema
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None) -> DataFrame:
-    folder = Folder(spark, data_dir)
-    if folder.has(f"{name}.parquet"):
-        return spark.read.load(escape_glob(f"{folder.path}/{name}.parquet"), "parquet", schema)
-    loaded = LoadedTables(spark, folder.path)
-    if loaded.has(name):
-        return loaded.as_input(name)
-    raise FileNotFoundError(f"{data_dir} has no table {name}")
+def _read_loaded(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    if not Folder(spark, data_dir).has(name):
+        return None
+    loaded = LoadedTables(spark, data_dir)
+    return getattr(loaded, name).read() if loaded.has(name) else None
 
 
 @dataclass(frozen=True)
@@ -81,3 +107,13 @@ class Shop:
     def read(cls, spark: SparkSession, data_dir: str) -> Shop:
         """The tables of a data folder."""
         return cls(*(read_table(spark, data_dir, name) for name in LoadedTables.NAMES))
+
+
+def read_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review snapshots with every further numeric column that their files hold."""
+    further = [
+        field
+        for field in stored_schema(spark, data_dir, "sku_comments")
+        if field.name not in schemas.COMMENTS.names and isinstance(field.dataType, NumericType)
+    ]
+    return read_table(spark, data_dir, "sku_comments", StructType([*schemas.COMMENTS, *further]))

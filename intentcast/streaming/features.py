@@ -58,11 +58,11 @@ def stream_user_conversion(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Keep every user's event counts and conversion ratios since `start` current."""
-    events = read_stream(spark, data_dir, "actions", pace)
+    path = f"{work_folder(spark, work_dir)}/user_conversion"
+    events = read_stream(spark, data_dir, "actions", pace, path)
     events = events.where(f"{SIGNED_IN} AND action_time >= {midnight(start)}")
     counts = aggregate(events, ["user_id"], type_counts())
     ratios = counts.selectExpr("*", *named(conversion_ratios(USER_RATIOS)))
-    path = f"{work_folder(spark, work_dir)}/user_conversion"
     return keep_current(ratios, path, ["user_id"], pace)
 
 
@@ -80,7 +80,8 @@ def stream_product_trend(
     forget a window. Here a batch is first reduced to daily totals; only those are copied, and then
     added to the stored windows that they touch.
     """
-    events = read_stream(spark, data_dir, "actions", pace)
+    path = f"{work_folder(spark, work_dir)}/product_trend"
+    events = read_stream(spark, data_dir, "actions", pace, path)
     events = events.selectExpr("sku_id", "action_type", f"{EVENT_DATE} AS day")
     key = ["cutoff", "sku_id"]
 
@@ -88,7 +89,6 @@ def stream_product_trend(
         daily = aggregate(batch, ["sku_id", "day"], {"cnt": "count(1)", "tenths": trend_tenths()})
         return daily.selectExpr(f"{cutoffs_after('day', days)} AS cutoff", "* EXCEPT (day)")
 
-    path = f"{work_folder(spark, work_dir)}/product_trend"
     table = KeyedTable(spark, path, key, dated_by="cutoff", schema=additions(events).schema)
 
     def merge(batch: DataFrame, tag: str) -> None:
@@ -107,8 +107,9 @@ def stream_latest_comments(
     spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each product's review state current. No older snapshot and no null replaces a value."""
-    state = latest_reviews(read_stream(spark, data_dir, "sku_comments", pace))
-    return keep_current(state, f"{work_folder(spark, work_dir)}/latest_comments", ["sku_id"], pace)
+    path = f"{work_folder(spark, work_dir)}/latest_comments"
+    state = latest_reviews(read_stream(spark, data_dir, "sku_comments", pace, path))
+    return keep_current(state, path, ["sku_id"], pace)
 
 
 def stream_candidate_labels(
@@ -127,7 +128,8 @@ def stream_candidate_labels(
     """
     cutoffs = daily_cutoffs(newest_cutoff, n_cutoffs)
     past = Period.spanning(Period.before(cutoff, WINDOW_DAYS) for cutoff in cutoffs)
-    events = events_and_outcomes(read_stream(spark, data_dir, "actions", pace), past)
+    path = f"{work_folder(spark, work_dir)}/candidate_labels"
+    events = events_and_outcomes(read_stream(spark, data_dir, "actions", pace, path), past)
     telling = events.where(f"{IS_ORDER} OR ({makes_candidate(TARGET_CATEGORY)})")
 
     def measures(cutoff: date) -> Columns:
@@ -141,7 +143,6 @@ def stream_candidate_labels(
         .where("candidate")
         .selectExpr(*key, "IF(first_order_time IS NULL, 0, 1) AS label", "first_order_time")
     )
-    path = f"{work_folder(spark, work_dir)}/candidate_labels"
     return keep_current(labels, path, key, pace, split_by="cutoff")
 
 
@@ -158,15 +159,15 @@ def stream_pair_decay(
     Old events must drop out as that day moves on, so a running sum is not enough. Each stored row
     also holds the pair's event tallies of its last `days`, and a batch is merged into those.
     """
-    events = read_stream(spark, data_dir, "actions", pace).where(f"{SIGNED_IN} AND {ATTRIBUTED}")
-    tallies = events.selectExpr(
+    path = f"{work_folder(spark, work_dir)}/pair_decay"
+    events = read_stream(spark, data_dir, "actions", pace, path)
+    tallies = events.where(f"{SIGNED_IN} AND {ATTRIBUTED}").selectExpr(
         *PAIR,
         f"{EVENT_DATE} AS day",
         f"{AT_MIDNIGHT} AS at_midnight",
         f"{KNOWN_TYPE} AS action_type",
         "1L AS n",
     )
-    path = f"{work_folder(spark, work_dir)}/pair_decay"
     table = KeyedTable(spark, path, PAIR, dated_by="as_of", schema=_decayed(tallies, days).schema)
 
     def merge(batch: DataFrame, tag: str) -> None:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_right
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from intentcast.functions.periods import EVENT_DATE
-from intentcast.functions.sql import aggregate, count_where
-from intentcast.session import work_folder
+from intentcast.functions.sql import aggregate, count_where, is_in
+from intentcast.operators.skew import broadcast_limit
+from intentcast.session import materialize, work_folder
 from intentcast.sources.outputs import AppendTable, clustered, dates_in
 from intentcast.sources.schemas import ACTIONS, EVENT
 from intentcast.streaming.runner import CATCH_UP, Pace, apply_once, read_stream
@@ -20,9 +24,10 @@ def stream_action_ingest(
 
     Returns a summary of the stored log by event date and action type.
     """
-    arriving = read_stream(spark, data_dir, "actions", pace)
+    path = f"{work_folder(spark, work_dir)}/action_log"
+    arriving = read_stream(spark, data_dir, "actions", pace, path)
     events = arriving.selectExpr(*ACTIONS.names, f"{EVENT_DATE} AS event_date")
-    log = _log(events, f"{work_folder(spark, work_dir)}/action_log")
+    log = _log(events, path)
 
     def append(batch: DataFrame, tag: str) -> None:
         log.write(clustered(batch, "event_date"), tag)
@@ -43,23 +48,49 @@ def stream_dedup_actions(
     """Store the first copy of each event and suppress the others, however late they come.
 
     Stream state would have to remember every event for ever. But a copy has the time of its
-    original, so it is enough to check a batch against the stored days that it mentions.
+    original, so it is enough to check a batch against the stored rows of the times it mentions.
     """
-    arriving = read_stream(spark, data_dir, "actions", pace)
+    path = f"{work_folder(spark, work_dir)}/first_copies"
+    arriving = read_stream(spark, data_dir, "actions", pace, path)
     events = arriving.selectExpr(*EVENT.names, f"{EVENT_DATE} AS event_date")
-    log = _log(events, f"{work_folder(spark, work_dir)}/first_copies")
+    log = _log(events, path)
     is_copy = F.expr(" AND ".join(f"fresh.{name} <=> seen.{name}" for name in EVENT.names))
 
     def append_new(batch: DataFrame, tag: str) -> None:
         fresh = batch.distinct()
         if log.exists():
-            seen = log.read(dates_in(batch, "event_date"))
+            fresh = materialize(fresh)
+            seen = _possible_originals(fresh, log)
             fresh = fresh.alias("fresh").join(seen.alias("seen"), is_copy, "left_anti")
-        log.write(clustered(fresh, "event_date"), tag)
+        by_time = clustered(fresh, "event_date").sortWithinPartitions("event_date", "action_time")
+        log.write(by_time, tag)
 
     apply_once(events, log, append_new, pace)
     return log.read().drop("event_date")
 
 
+def _possible_originals(batch: DataFrame, log: AppendTable) -> DataFrame:
+    """The stored rows that rows of the batch may be copies of, found without shuffling any.
+
+    Of each day, only the stretch of time that the batch mentions is read. Late events are few but
+    span their days, so the days with the fewest rows, as many as may be broadcast, are also cut
+    down to the hashes of those rows.
+    """
+    ends = {"first": "min(action_time)", "last": "max(action_time)"}
+    days = aggregate(batch, ["event_date"], {"n": "count(1)", **ends}).collect()
+    days.sort(key=lambda day: day.n)
+    n_sparse = bisect_right(list(accumulate(day.n for day in days)), broadcast_limit(batch))
+
+    def stored(chosen: list[Row]) -> DataFrame:
+        spans = (f"TIMESTAMP_NTZ '{day.first}' AND TIMESTAMP_NTZ '{day.last}'" for day in chosen)
+        mentioned = " OR ".join(f"action_time BETWEEN {span}" for span in spans) or "false"
+        return log.read(day.event_date for day in chosen).where(mentioned)
+
+    sparse = batch.where(is_in("event_date", (day.event_date for day in days[:n_sparse])))
+    hashes = F.broadcast(sparse.select(F.xxhash64(*EVENT.names).alias("hash")))
+    matching = stored(days[:n_sparse]).join(hashes, F.xxhash64(*EVENT.names) == hashes.hash, "semi")
+    return matching.union(stored(days[n_sparse:]))
+
+
 def _log(events: DataFrame, path: str) -> AppendTable:
     return AppendTable(events.sparkSession, path, split_by="event_date", schema=events.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,8 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from intentcast.session import session_settings, shuffle_partitions
 from intentcast.sources import schemas
-from intentcast.sources.folders import Folder, escape_glob
+from intentcast.sources.folders import Folder, VersionedFolder, escape_glob
 from intentcast.sources.outputs import AppendTable, KeyedTable
+from intentcast.sources.shop import LoadedTables, has_table
+
+log = logging.getLogger(__name__)
 
 # State grows with the number of users or pairs, so it belongs on disk and not in the heap.
 _STATE_DEFAULTS = {
@@ -34,15 +39,56 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The files of a table as they arrive, read against its declared schema."""
-    folder = Folder(spark, data_dir)
-    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    leaf = f"{{{name}.parquet}}" if folder.has_file(f"{name}.parquet") else f"{name}.parquet"
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    # By default Spark skips a file whose time stamp is a week older than the newest one's.
-    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
-    return reader.parquet(f"{escape_glob(folder.path)}/{leaf}")
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, pace: Pace, table_path: str
+) -> DataFrame:
+    """A table's plain files as they arrive, and what the loading jobs had finished at the start.
+
+    A stream cannot take rows back. So it is refused if loaded rows that it has already fed into
+    the table at `table_path` have since been replaced.
+    """
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    folder, schema = Folder(spark, data_dir), schemas.TABLES[name]
+
+    def files(pattern: str, columns: str, **options: str) -> DataFrame:
+        # By default Spark skips a file whose time stamp is a week older than the newest one's.
+        options |= {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+        reader = spark.readStream.schema(columns).options(**options)
+        return reader.parquet(f"{escape_glob(folder.path)}/{pattern}")
+
+    # A file stream takes a folder or a pattern, so anything but a folder is named by a pattern.
+    is_folder = folder.has(f"{name}.parquet") and not folder.has_file(f"{name}.parquet")
+    plain = files(f"{name}.parquet" if is_folder else f"{{{name}.parquet}}", schema.toDDL())
+    if name not in ("actions", "sku_comments"):
+        return plain
+
+    table = getattr(LoadedTables(spark, data_dir), name)
+    if name == "actions":
+        pieces = {f"version={number} {file}" for file, number in table.files().items()}
+        more, is_current = "file_name string, version int, event_date date", table.is_current()
+    else:
+        pieces, more, is_current = set(table.folders().values()), "version int", "true"
+    _require_only_additions(VersionedFolder(spark, f"{table_path}/_loaded_input"), pieces)
+    if pieces and pace.poll_seconds:
+        log.warning("Later loads of %s are taken in when the stream is started again.", name)
+
+    # This source is there even without loads, as a restarted stream must have the same sources.
+    folders = ",".join(sorted({piece.split(" ")[0] for piece in pieces})) or "none"
+    base = {"basePath": table.path} if pieces else {}
+    loaded = files(f"{name}/{{{folders}}}", f"{schema.toDDL()}, {more}", **base)
+    return plain.select(schema.names).union(loaded.where(is_current).select(schema.names))
+
+
+def _require_only_additions(record: VersionedFolder, pieces: set[str]) -> None:
+    before = set(json.loads(record.newest()[1])) if record.finished() else set()
+    if replaced := sorted(before - pieces):
+        raise ValueError(
+            f"Input that this stream has taken in was replaced ({replaced[0]}); "
+            "start it anew in another work folder."
+        )
+    if pieces != before:
+        record.finish(record.begin(), "pieces", json.dumps(sorted(pieces)))
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, table_path: str, pace: Pace) -> None:
@@ -76,6 +122,7 @@ def keep_current(
     """
     spark = totals.sparkSession
     table = KeyedTable(spark, path, keys, schema=finish(totals).schema, split_by=split_by)
+    table.take_over()
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.upsert(finish(changed), f"batch-{batch_id}")
@@ -91,10 +138,12 @@ def apply_once(
     pace: Pace,
 ) -> None:
     """Call `apply` with each batch and the tag to write it under, unless that write is finished."""
+    table.take_over()
+    finished_earlier = table.tags()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag not in table.tags():
+        if tag not in finished_earlier:
             apply(batch, tag)
 
     run(rows.sparkSession, rows.writeStream.foreachBatch(handle), table.path, pace)

@@ -45,9 +45,10 @@ def stream_score_blend(
         "sum_prob": f"round({total}, {SUM_DECIMALS})",
         "is_complete": f"{n_models} = {len(probs)}",
     }
-    scores = side_by_side(read_stream(spark, data_dir, "model_scores", pace), cutoffs)
+    path = f"{work_folder(spark, work_dir)}/score_blend"
+    scores = side_by_side(read_stream(spark, data_dir, "model_scores", pace, path), cutoffs)
     blend = scores.selectExpr(*PAIR, *named(columns))
-    return keep_current(blend, f"{work_folder(spark, work_dir)}/score_blend", PAIR, pace)
+    return keep_current(blend, path, PAIR, pace)
 
 
 def stream_user_scoring(
@@ -72,6 +73,6 @@ def stream_user_scoring(
         features = user_features(changed, read_table(spark, data_dir, "users"), score_cutoff)
         return model.score(features, carry=["inter_num"])
 
-    tallies = running_tallies(read_stream(spark, data_dir, "actions", pace), score_cutoff)
     path = f"{trainer.folder}/{train_cutoff}/live_scores/{score_cutoff}"
+    tallies = running_tallies(read_stream(spark, data_dir, "actions", pace, path), score_cutoff)
     return keep_current(tallies, path, ["user_id"], pace, rescore)

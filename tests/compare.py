@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -73,6 +74,13 @@ def files_in(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
 
 
+def garbled(path: Path) -> None:
+    """Make a file unreadable on purpose, without changing its size or time."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _same(value, other) -> bool:
     if isinstance(value, float) and other is not None:
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)

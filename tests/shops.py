@@ -38,6 +38,46 @@ def lines_of(file_name: str, *lines: str | bytes) -> list[tuple]:
     return [(file_name, number, line) for number, line in enumerate(lines, start=1)]
 
 
+def tiny_shop() -> dict[str, list[tuple]]:
+    """Three users and two products: few enough rows to work every result out by hand."""
+    first_model = SAVED_CUTOFFS[0]
+    return {
+        "actions": [
+            event(1, 11, "2016-03-20 12:00", kind=4),
+            event(1, 11, "2016-04-02 00:00", kind=1, brand=None),
+            event(3, 10, "2016-04-05 12:00", kind=1),
+            event(1, 10, "2016-04-08 00:00", kind=2),
+            event(1, 10, "2016-04-08 10:00", kind=1),
+            event(1, 10, "2016-04-08 10:00", kind=1, late=30),
+            event(2, 10, "2016-04-08 20:00", kind=9, brand=2),
+            event(None, 10, "2016-04-10 08:00", kind=3),
+            event(1, 11, "2016-04-10 09:00", kind=1),
+            event(1, 10, "2016-04-10 12:00", kind=4),
+            event(3, 10, "2016-04-14 00:00", kind=4),
+        ],
+        "users": [
+            (1, "26-35岁", 0, 5, date(2016, 3, 30)),
+            (2, None, None, 0, date(2016, 4, 9)),
+            (3, "-1", 1, 1, date(2016, 4, 10)),
+        ],
+        "products": [(10, 1, 1, 1, 8, 1), (11, 4, None, None, 8, 1)],
+        "sku_comments": [
+            (date(2016, 4, 1), 10, 2, 1, 0.5),
+            (date(2016, 4, 10), 10, 3, None, None),
+            (date(2016, 4, 11), 10, None, 0, None),
+            (date(2016, 4, 11), 11, None, None, None),
+        ],
+        "model_scores": [
+            (first_model, 1, 11, 0.9),
+            *(
+                (model, *score)
+                for model in SAVED_CUTOFFS
+                for score in [(1, 10, 0.9), (1, 11, 0.5), (2, 10, 0.6), (3, 10, 0.0)]
+            ),
+        ],
+    }
+
+
 def awkward_shop() -> dict[str, list[tuple]]:
     """Ties, midnights, nulls, copies, unknown types, extreme ids, a crawler and a best seller."""
     draw = random.Random(7)

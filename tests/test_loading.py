@@ -18,7 +18,7 @@ from intentcast.sources import deliveries, schemas
 from intentcast.sources.outputs import AppendTable
 from intentcast.sources.shop import LoadedTables, read_table
 from tests.compare import assert_matches_definition, assert_rows
-from tests.shops import lines_of, write_shop
+from tests.shops import awkward_shop, lines_of, write_shop
 
 USER_HEADER = b"user_id,age,sex,user_lv_cd,user_reg_tm"
 
@@ -138,7 +138,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        found = deliveries.read_lines(spark, f"{tmp_path}/*.csv", deliveries.ACTION_FILE)
+        found = deliveries.read_lines(spark, [f"{tmp_path}/*.csv"], deliveries.ACTION_FILE)
     found = found.selectExpr("substring_index(file_name, '/', -1)", "line_no", "raw_line")
     assert_rows(found, [row for name, lines in files.items() for row in lines_of(name, *lines)])
 
@@ -162,11 +162,18 @@ def test_applying_a_catalogue_export_twice_changes_nothing_more(spark, awkward_d
     assert AppendTable(spark, f"{work_dir}/quarantine/products").read().count() == 2
 
 
-def test_merging_reviews_again_rewrites_only_the_delivered_dates(spark, awkward_dir, work_dir):
+def test_merging_reviews_again_rewrites_only_the_delivered_dates(
+    spark, awkward_dir, tmp_path, work_dir
+):
     history = LoadedTables(spark, work_dir).sku_comments
     loading.load_comment_file(spark, awkward_dir, work_dir=work_dir)
     before = history.folders()
-    merged = loading.load_comment_file(spark, awkward_dir, work_dir=work_dir)
+    loading.load_comment_file(spark, awkward_dir, work_dir=work_dir)
+    assert history.folders() == before
+
+    renamed = [(f"resent-{name}", *rest) for name, *rest in awkward_shop()["comment_lines"]]
+    resent_dir = write_shop(tmp_path / "resent", comment_lines=renamed)
+    merged = loading.load_comment_file(spark, resent_dir, work_dir=work_dir)
     assert_matches_definition(merged, awkward_dir, "load_comment_file")
     moved = {day for day, folder in history.folders().items() if folder != before[day]}
     assert moved == {date(1582, 10, 10), date(2016, 4, 1), date(2016, 5, 2)}

@@ -36,9 +36,9 @@ def test_daily_counts_take_each_delivery_once(spark, awkward_dir, tmp_path, work
     event_log.daily_counts_upsert(spark, write_shop(tmp_path, actions=so_far), work_dir=work_dir)
 
     merge = partial(event_log.daily_counts_upsert, spark, awkward_dir, work_dir=work_dir)
-    with stopping("through-2016-03-31"):
+    with stopping("delivery-2016-03-01"):
         merge()
-    with stopping("through-2016-03-31", after_marker=True):
+    with stopping("delivery-2016-03-01", after_marker=True):
         merge()
     merge()
     written = files_in(work_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +15,11 @@ from intentcast.cli import jobs
 from intentcast.config import SCORING_CUTOFF, USER_BOOSTING
 from intentcast.features.user_table import user_table
 from intentcast.models.purchase_model import PurchaseModel
-from intentcast.sources.shop import Shop
+from intentcast.operators.skew import BROADCAST_ROWS
+from intentcast.session import session_settings
+from intentcast.sources.outputs import AppendTable
+from intentcast.sources.shop import Shop, with_event_date
+from intentcast.streaming.ingest import _possible_originals
 from intentcast.streaming.runner import Pace
 from intentcast.streaming.scoring import stream_user_scoring
 from tests.compare import assert_matches_definition, assert_rows
@@ -96,3 +101,16 @@ def test_streamed_scores_equal_the_saved_models_scores_on_the_whole_table(
 def test_an_inbox_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "actions.parquet").mkdir()
     assert jobs()["stream_user_conversion"](spark, str(tmp_path)).isEmpty()
+
+
+def test_a_batch_is_checked_only_against_stored_rows_that_could_match(spark, tmp_path, work_dir):
+    def log_of(name: str, rows: list[tuple]):
+        return with_event_date(Shop.read(spark, write_shop(tmp_path / name, actions=rows)).actions)
+
+    stored = [event(None, 1, datetime(2016, 4, d, h), 1) for d in range(1, 11) for h in range(24)]
+    log = AppendTable(spark, work_dir, split_by="event_date")
+    log.write(log_of("stored", stored))
+    late_copies, current = [stored[0], stored[23], stored[100]], stored[-4:]
+    with session_settings(spark, {BROADCAST_ROWS[0]: "3"}):
+        found = _possible_originals(log_of("batch", late_copies + current), log)
+    assert_rows(found.drop("event_date"), late_copies + current)

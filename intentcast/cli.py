@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from intentcast.plans import (
     activity,
     datasets,
+    end_to_end,
     ensembles,
     estimates,
     evaluation,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     datasets,
     feature_studies,
     prediction,
+    end_to_end,
     model_studies,
     ensembles,
     evaluation,

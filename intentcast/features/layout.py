@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from intentcast.functions.sql import array
+from intentcast.functions.sql import Columns, array, named
 
 LABEL = "label"
 
@@ -28,9 +28,15 @@ class Layout:
         """All feature columns, in the order in which a model sees them."""
         return [name for block in self.blocks.values() for name in block]
 
-    def compact(self, table: DataFrame) -> DataFrame:
-        """The table with each of its long blocks folded into one array column, for reading."""
-        columns = list(self.keys)
+    @property
+    def folded(self) -> Columns:
+        """The features with each long block folded into one array column."""
+        columns: Columns = {}
         for name, block in self.blocks.items():
-            columns += [f"{array(block)} AS {name}"] if name in self.array_blocks else block
-        return table.selectExpr(*columns, *([LABEL] if LABEL in table.columns else []))
+            columns |= {name: array(block)} if name in self.array_blocks else zip(block, block)
+        return columns
+
+    def compact(self, table: DataFrame) -> DataFrame:
+        """The table with its features `folded`, for reading."""
+        label = [LABEL] if LABEL in table.columns else []
+        return table.selectExpr(*self.keys, *named(self.folded), *label)

@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from intentcast.config import PAIR_FEATURES, USER_FEATURES, PairSettings, UserSettings, variant
-from intentcast.features.layout import LABEL
-from intentcast.features.pair_table import pair_table
-from intentcast.features.user_table import user_table
+from intentcast.config import (
+    PAIR_FEATURES,
+    USER_FEATURES,
+    PairSettings,
+    UserSettings,
+    fingerprint,
+    variant,
+)
+from intentcast.features.layout import LABEL, Layout
+from intentcast.features.pair_table import (
+    PAIR_CODES,
+    events_read,
+    pair_layout,
+    pair_table,
+    reviews_used,
+)
+from intentcast.features.user_table import user_layout, user_table
+from intentcast.features.vocabularies import saved_vocabulary
+from intentcast.functions.encoding import USER_CODES, Vocabulary
+from intentcast.functions.sql import literal
 from intentcast.session import work_folder
+from intentcast.sources.log_tallies import log_tallies
 from intentcast.sources.outputs import DatedTable, SnapshotTable
-from intentcast.sources.shop import Shop, read_table
+from intentcast.sources.shop import Shop, read_all_reviews, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,17 +57,48 @@ class FeatureStore:
         self.work_dir = work_folder(spark, work_dir)
         self.pairs = pairs
         self.users = users
+        self._pair_codes, self.pair_suffix = self._encoding(pairs, PAIR_FEATURES, PAIR_CODES)
+        self._user_codes, self.user_suffix = self._encoding(users, USER_FEATURES, USER_CODES)
         self._pair_training = self._pair_table("pair_training")
         self._pair_scoring = self._pair_table("pair_scoring")
 
+    @cached_property
+    def pair_layout(self) -> Layout:
+        """The columns of the pair tables."""
+        return pair_layout(self._pair_codes, reviews_used(self._shop(), self.pairs))
+
+    @cached_property
+    def user_layout(self) -> Layout:
+        """The columns of the user tables."""
+        return user_layout(self._user_codes)
+
     def pair_training(
         self, cutoffs: Sequence[date], rebuild: bool = False, per_pass: int = CUTOFFS_PER_PASS
     ) -> DataFrame:
         """The labelled pair tables of the cutoffs. Finished ones are reused unless `rebuild`."""
         table = self._pair_training
-        pending = sorted(set(cutoffs)) if rebuild else table.missing(cutoffs)
-        for first in range(0, len(pending), per_pass):
-            self._build_pairs(table, pending[first : first + per_pass], labelled=True)
+        self._build_pairs(table, cutoffs if rebuild else table.missing(cutoffs), per_pass)
+        return table.read(cutoffs)
+
+    def pair_training_as_of(self, cutoffs: Sequence[date], day: date, per_pass: int) -> DataFrame:
+        """The stored tables; those missing are built from the events logged before `day`."""
+        table = self._pair_training
+        self._build_pairs(table, table.missing(cutoffs), per_pass, f"log_date < {literal(day)}")
+        return table.read(cutoffs)
+
+    def refreshed_pair_training(self, cutoffs: Sequence[date], per_pass: int) -> DataFrame:
+        """The tables of the log as it is now. A cutoff is left alone if the events of its history
+        and label window are those that its last refresh saw."""
+        tallies = sorted(log_tallies(self.spark, self.data_dir, self.work_dir).items())
+
+        def state_of(cutoff: date) -> str:
+            span = events_read(cutoff, self.pairs)
+            return fingerprint([tally for (_, day), tally in tallies if span.start <= day < span.end])
+
+        table = self._pair_training
+        built_from, now = table.sources(cutoffs), {cutoff: state_of(cutoff) for cutoff in cutoffs}
+        stale = [cutoff for cutoff in cutoffs if built_from.get(cutoff) != now[cutoff]]
+        self._build_pairs(table, stale, per_pass, sources=now)
         return table.read(cutoffs)
 
     def pair_scoring(self, cutoff: date, rebuild: bool = False) -> DataFrame:
@@ -56,7 +106,7 @@ class FeatureStore:
         table = self._pair_scoring
         if rebuild or table.missing([cutoff]):
             if rebuild or self._pair_training.missing([cutoff]):
-                self._build_pairs(table, [cutoff], labelled=False)
+                self._build_pairs(table, [cutoff])
             else:
                 table.write(self._pair_training.read([cutoff]).drop(LABEL), dates=[cutoff])
         return table.read([cutoff])
@@ -69,18 +119,47 @@ class FeatureStore:
         """The unlabelled user table, built afresh; it replaces an earlier one."""
         return self._build_users("user_scoring", cutoff, labelled=False)
 
+    def _encoding(
+        self, settings: UserSettings, default: UserSettings, expected: Vocabulary
+    ) -> tuple[Vocabulary, str]:
+        """The codes that get a column, and the suffix that gives these tables their own folders."""
+        suffix = variant("", settings, default)
+        if not settings.saved_codes:
+            return expected, suffix
+        codes = saved_vocabulary(self.spark, self.work_dir, expected)
+        return codes, f"{suffix}-{fingerprint(codes)}"
+
     def _pair_table(self, name: str) -> DatedTable:
-        path = f"{self.work_dir}/{variant(name, self.pairs, PAIR_FEATURES)}"
+        path = f"{self.work_dir}/{name}{self.pair_suffix}"
         return DatedTable(self.spark, path, split_by="cutoff")
 
-    def _build_pairs(self, table: DatedTable, cutoffs: Sequence[date], labelled: bool) -> None:
-        log.info("Building %s for %s", table.path, ", ".join(map(str, cutoffs)))
+    def _shop(self) -> Shop:
         shop = Shop.read(self.spark, self.data_dir)
-        table.write(pair_table(shop, cutoffs, self.pairs, labelled), dates=cutoffs)
+        if self.pairs.all_review_fields:
+            return replace(shop, comments=read_all_reviews(self.spark, self.data_dir))
+        return shop
+
+    def _build_pairs(
+        self,
+        table: DatedTable,
+        cutoffs: Sequence[date],
+        per_pass: int = CUTOFFS_PER_PASS,
+        logged: str = "true",
+        sources: Mapping[date, str] | None = None,
+    ) -> None:
+        pending = sorted(set(cutoffs))
+        for first in range(0, len(pending), per_pass):
+            dates = pending[first : first + per_pass]
+            log.info("Building %s for %s", table.path, ", ".join(map(str, dates)))
+            shop = self._shop()
+            shop = replace(shop, actions=shop.actions.where(logged))
+            labelled = table is self._pair_training
+            rows = pair_table(shop, dates, self.pairs, labelled, self._pair_codes)
+            table.write_from(rows, {day: sources and sources[day] for day in dates})
 
     def _build_users(self, name: str, cutoff: date, labelled: bool) -> DataFrame:
-        path = f"{self.work_dir}/{variant(name, self.users, USER_FEATURES)}/{cutoff}"
+        path = f"{self.work_dir}/{name}{self.user_suffix}/{cutoff}"
         log.info("Building %s", path)
         actions, users = (read_table(self.spark, self.data_dir, t) for t in ("actions", "users"))
-        rows = user_table(actions, users, cutoff, self.users, labelled)
+        rows = user_table(actions, users, cutoff, self.users, labelled, self._user_codes)
         return SnapshotTable(self.spark, path).replace(rows)

@@ -10,7 +10,7 @@ from intentcast.config import ACTION_TYPES, USER_FEATURES, UserSettings
 from intentcast.features.events import ordered, user_events_in, with_label, without_repeats
 from intentcast.features.layout import Layout
 from intentcast.features.profiles import registered_user_codes
-from intentcast.functions.encoding import TENURE_CODES, USER_CODES, one_hot
+from intentcast.functions.encoding import TENURE_CODES, USER_CODES, Vocabulary, one_hot
 from intentcast.functions.measures import (
     USER_RATIOS,
     conversion_ratios,
@@ -23,22 +23,27 @@ from intentcast.functions.measures import (
 from intentcast.functions.periods import Period, age_days
 from intentcast.functions.sql import Columns, aggregate, count_where, literal, named
 
-_ONE_HOT = one_hot({**USER_CODES, **TENURE_CODES})
 _RECENT_RATIOS = conversion_ratios(USER_RATIOS, counts="recent_{}", name="{}_7d")
 _HISTORY_RATIOS = conversion_ratios(USER_RATIOS, counts="history_{}", name="{}_hist")
 
-USER_LAYOUT = Layout(
-    keys=("user_id",),
-    blocks={
-        "one_hot": list(_ONE_HOT),
-        "recent_ratios": list(_RECENT_RATIOS),
-        "history_ratios": list(_HISTORY_RATIOS),
-        "events": ["inter_num"],
-        "decay": [f"decay_{action}" for action in ACTION_TYPES],
-        "cnt": [f"cnt_{slot}" for slot in slots()],
-    },
-    array_blocks=("one_hot", "cnt"),
-)
+
+def user_layout(codes: Vocabulary) -> Layout:
+    """The columns of the user tables, given the profile codes that get a column."""
+    return Layout(
+        keys=("user_id",),
+        blocks={
+            "one_hot": list(one_hot({**codes, **TENURE_CODES})),
+            "recent_ratios": list(_RECENT_RATIOS),
+            "history_ratios": list(_HISTORY_RATIOS),
+            "events": ["inter_num"],
+            "decay": [f"decay_{action}" for action in ACTION_TYPES],
+            "cnt": [f"cnt_{slot}" for slot in slots()],
+        },
+        array_blocks=("one_hot", "cnt"),
+    )
+
+
+USER_LAYOUT = user_layout(USER_CODES)
 
 
 def user_table(
@@ -47,8 +52,9 @@ def user_table(
     cutoff: date,
     settings: UserSettings = USER_FEATURES,
     labelled: bool = False,
+    codes: Vocabulary = USER_CODES,
 ) -> DataFrame:
-    """One row per user active in the window before the cutoff, with the columns of `USER_LAYOUT`.
+    """One row per user active in the window before the cutoff, with the columns of `user_layout`.
 
     The long history needs only six counts, so it is aggregated apart from the short window, which
     needs a hundred. Both end up partitioned by user and join without a further shuffle.
@@ -61,7 +67,7 @@ def user_table(
         aggregate(user_events_in(actions, history, window), ["user_id"], _history_tallies(history)),
         "user_id",
     )
-    table = user_features(tallies, users, cutoff)
+    table = user_features(tallies, users, cutoff, codes)
     if labelled:
         table = with_label(table, ordered(actions, cutoff, ["user_id"], settings.label_days))
     return table
@@ -77,10 +83,12 @@ def running_tallies(
     return tallies.where("inter_num > 0")
 
 
-def user_features(tallies: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+def user_features(
+    tallies: DataFrame, users: DataFrame, cutoff: date, codes: Vocabulary = USER_CODES
+) -> DataFrame:
     """Turn tallies into features. Users without an account by the cutoff stay, with no flag set."""
-    computed = _ONE_HOT | _RECENT_RATIOS | _HISTORY_RATIOS
-    features = {name: computed.get(name, name) for name in USER_LAYOUT.features}
+    computed = one_hot({**codes, **TENURE_CODES}) | _RECENT_RATIOS | _HISTORY_RATIOS
+    features = {name: computed.get(name, name) for name in user_layout(codes).features}
     profiled = tallies.join(registered_user_codes(users, cutoff), "user_id", "left")
     return profiled.selectExpr("user_id", *named(features))
 

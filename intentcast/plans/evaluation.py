@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intentcast.config import (
+    BLEND_SHORTLIST_SIZE,
     ENSEMBLE_SIZE,
+    LABEL_DAYS,
     PAIR,
     PAIR_CUTOFF,
     SAVED_CUTOFFS,
@@ -31,13 +33,15 @@ from intentcast.features.events import (
     user_events_in,
     with_label,
 )
-from intentcast.functions.measures import trend_tenths
-from intentcast.functions.periods import Period, daily_cutoffs
+from intentcast.functions.measures import IS_ORDER, SIGNED_IN, trend_tenths
+from intentcast.functions.periods import Period, daily_cutoffs, midnight
 from intentcast.functions.sql import Columns, aggregate, count_where, share
 from intentcast.models import blending, metrics
 from intentcast.operators.cutoffs import aggregate_per_cutoff
-from intentcast.operators.selection import best_per_user, shortlist, top_k
+from intentcast.operators.ranking import positions
+from intentcast.operators.selection import best_per_user, mark_picked, shortlist, top_k
 from intentcast.plans.ensembles import best_item_per_user
+from intentcast.session import materialize
 from intentcast.sources.score_files import read_scores
 from intentcast.sources.shop import read_table
 
@@ -148,6 +152,49 @@ def product_pick_accuracy(
     return judged.withColumn("accuracy", F.expr(share("pair_hits", "buyer_hits")))
 
 
+def missed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = SAVED_CUTOFFS,
+    scored_at: date = SAVED_SCORING_CUTOFF,
+    k: int = BLEND_SHORTLIST_SIZE,
+    scores_dir: str | None = None,
+) -> DataFrame:
+    """Trace every real order to the stage at which the summed blend loses it.
+
+    `blend_rank` is the pair's place among all that every model lists. `outcome` is the first that
+    applies: `picked`; `not_users_best`, though among the best `k`; `below_cut`; `unscored`, though
+    a candidate; ordered in an `other_category`; `seen_before` the window; `unseen`.
+    """
+    blend = blending.shared_scores(read_scores(spark, data_dir, scores_dir), cutoffs)
+    ranked = positions(blend.select(*PAIR, "sum_prob"), [], [F.desc("sum_prob"), *PAIR])
+    ranked = materialize(ranked.selectExpr(*PAIR, "sum_prob", "position + 1 AS blend_rank"))
+    picks = best_per_user(ranked.where(f"blend_rank <= {k}"), "sum_prob")
+
+    counts = f"{IS_ORDER} AND {Period.after(scored_at, LABEL_DAYS).condition}"
+    is_earlier = f"action_time < {midnight(scored_at)}"
+    events = read_table(spark, data_dir, "actions").where(f"({counts}) OR {is_earlier}")
+    history = {
+        "is_ordered": f"bool_or({counts})",
+        "in_category": f"bool_or({counts} AND cate <=> {TARGET_CATEGORY})",
+        "is_candidate": is_candidate(scored_at),
+        "was_seen": f"bool_or({is_earlier})",
+    }
+    orders = aggregate(events.where(SIGNED_IN), PAIR, history).where("is_ordered")
+    stages = {
+        "picked": "picked",
+        "not_users_best": f"blend_rank <= {k}",
+        "below_cut": "blend_rank IS NOT NULL",
+        "unscored": "is_candidate",
+        "other_category": "NOT in_category",
+        "seen_before": "was_seen",
+    }
+    cases = " ".join(f"WHEN {applies} THEN '{outcome}'" for outcome, applies in stages.items())
+    traced = mark_picked(orders.join(ranked, list(PAIR), "left"), picks, PAIR)
+    return traced.selectExpr(*PAIR, "blend_rank", f"CASE {cases} ELSE 'unseen' END AS outcome")
+
+
 def score_quality(
     spark: SparkSession,
     data_dir: str,

@@ -20,6 +20,7 @@ from intentcast.features.profiles import (
     reviews_as_of,
     user_codes,
 )
+from intentcast.features.vocabularies import saved_vocabulary, vocabulary_table
 from intentcast.functions.encoding import (
     COMMENT_CODES,
     PRODUCT_CODES,
@@ -28,13 +29,10 @@ from intentcast.functions.encoding import (
     Vocabulary,
 )
 from intentcast.functions.periods import daily_cutoffs
-from intentcast.functions.sql import is_in
 from intentcast.session import work_folder
 from intentcast.sources.outputs import SnapshotTable
 from intentcast.sources.shop import read_table
 
-_MAX_FLAG_COLUMNS = 1000
-
 
 def user_profile(
     spark: SparkSession, data_dir: str, *, saved_codes: bool = False, work_dir: str | None = None
@@ -90,15 +88,11 @@ def one_hot_vocabularies(
 ) -> DataFrame:
     """Store the codes that each categorical field really takes, expected or not, and how often."""
     tables = (read_table(spark, data_dir, name) for name in ("users", "products", "sku_comments"))
-    return _stored(observed_codes(*tables), work_dir, "vocabularies")
+    return vocabulary_table(spark, work_folder(spark, work_dir)).replace(observed_codes(*tables))
 
 
 def _saved_vocabulary(spark: SparkSession, work_dir: str | None, fields: Vocabulary) -> Vocabulary:
-    saved = SnapshotTable(spark, f"{work_folder(spark, work_dir)}/vocabularies").read()
-    codes = saved.where(is_in("field", fields)).orderBy("slot").take(_MAX_FLAG_COLUMNS + 1)
-    if len(codes) > _MAX_FLAG_COLUMNS:
-        raise ValueError(f"{', '.join(fields)} take too many values for a 0/1 column each")
-    return {field: [row.code for row in codes if row.field == field] for field in fields}
+    return saved_vocabulary(spark, work_folder(spark, work_dir), fields)
 
 
 def _stored(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:

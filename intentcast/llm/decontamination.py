@@ -20,9 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentcast.llm.frames import attach, spare_name
+from intentcast.llm.frames import attach
 from intentcast.llm.tasks import text_function, utf8
 from intentcast.llm.words import LETTERS, Words, distinct, ranges, scramble
+from intentcast.operators.skew import spare_name
 from intentcast.session import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"

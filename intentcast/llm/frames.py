@@ -7,21 +7,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentcast.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
-from intentcast.session import materialize, shuffle_partitions, work_folder
+from intentcast.operators.skew import broadcast_limit, salted_join, spare_name
+from intentcast.session import work_folder
 from intentcast.sources.folders import escape_glob
 
-# Any key beyond the largest so many holds less than a 100,000th of the rows.
-_MAX_SALTED_KEYS = 100_000
-
-
-def spare_name(name: str, *frames: DataFrame) -> str:
-    """`name`, with as many underscores in front as it takes to differ from every column."""
-    taken = {column.lower() for frame in frames for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
 
 def attach(df: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace input columns of the same names."""
@@ -51,7 +40,7 @@ def _unpack(df: DataFrame, name: str) -> DataFrame:
 def _is_small(table: DataFrame, weight: Column | None = None) -> bool:
     """Whether a table may be broadcast; `weight` says how many narrow rows a row is worth."""
     size = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
-    return size <= int(table.sparkSession.conf.get(*BROADCAST_ROWS))
+    return size <= broadcast_limit(table)
 
 
 def lookup(
@@ -63,40 +52,6 @@ def lookup(
     return salted_join(rows, table, key, spread, how)
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread: Column | str,
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Join a table that has few rows per key to rows of which one key may hold any share.
-
-    The rows of a large key are dealt over several tasks by `spread`, and its part of the table is
-    copied to each. `sizes` has the `count` of rows per key, if the caller knows it already.
-    """
-    spark = rows.sparkSession
-    limit = max(1, int(spark.conf.get(*HOT_KEY_ROWS)))
-    if sizes is None:
-        sizes = rows.groupBy(key).count()
-    salt = spare_name("_salt", rows, table)
-    ways = F.least(F.ceil(F.col("count") / limit), F.lit(shuffle_partitions(spark)))
-    large = sizes.where(F.col("count") > limit).select(key, ways.alias(salt))
-    hot = materialize(large.orderBy(F.desc(salt)).limit(_MAX_SALTED_KEYS))
-    if hot.isEmpty():
-        return rows.join(table, key, how)
-
-    def salted(df: DataFrame, pick) -> DataFrame:
-        known = F.broadcast(hot.toDF(f"{salt}_key", salt))
-        marked = df.join(known, F.col(key).eqNullSafe(F.col(f"{salt}_key")), "left")
-        return marked.drop(f"{salt}_key").withColumn(salt, pick(F.coalesce(salt, F.lit(1))))
-
-    dealt = salted(rows, lambda ways: F.pmod(F.xxhash64(spread), ways))
-    copied = salted(table, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [key, salt], how).drop(salt)
-
-
 class Workspace:
     """Work tables in a new folder under `spark.checkpoint.dir`, where they outlive any executor.
 

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from intentcast.llm import shingles
 from intentcast.llm.components import connected_components
-from intentcast.llm.frames import Workspace, lookup, salted_join, spare_name
+from intentcast.llm.frames import Workspace, lookup
 from intentcast.llm.shingles import Similarity
 from intentcast.llm.tasks import map_rows, utf8
-from intentcast.operators.skew import broadcast_if_small
+from intentcast.operators.skew import broadcast_if_small, salted_join, spare_name
 from intentcast.session import materialize, shuffle_partitions
 
 # These three change the cost of the join, never its result.

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from intentcast.llm.components import connected_components
-from intentcast.llm.frames import Workspace, salted_join
+from intentcast.llm.frames import Workspace
+from intentcast.operators.skew import salted_join
 from intentcast.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.corpora import AS_IF_HUGE, frame

@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -67,13 +67,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result to `--output` or show its first rows."""
-    given = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the `offered` jobs, and write its result to `--output` or show its first rows."""
+    offered = offered or jobs()
+    given = vars(_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("intentcast").setLevel(logging.INFO)
 
-    job = jobs()[given["job"]]
+    job = offered[given["job"]]
     settings = dict(setting.split("=", 1) for setting in given["conf"])
     spark = build_session(f"intentcast {given['job']}", settings)
     result = job(spark, given["data_dir"], **_keywords(job, given))
@@ -83,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False, vertical=len(result.columns) > 12)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="the folder that holds the input tables")
     common.add_argument("--output", help="a new folder for the whole result")
@@ -94,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="intentcast")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -93,7 +93,7 @@ class FeatureStore:
 
         def state_of(cutoff: date) -> str:
             span = events_read(cutoff, self.pairs)
-            return fingerprint([tally for (_, day), tally in tallies if span.start <= day < span.end])
+            return fingerprint([rows for (_, day), rows in tallies if span.start <= day < span.end])
 
         table = self._pair_training
         built_from, now = table.sources(cutoffs), {cutoff: state_of(cutoff) for cutoff in cutoffs}

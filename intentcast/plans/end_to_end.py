@@ -9,7 +9,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from intentcast.config import (
-    ACTION_TYPES,
     PAIR,
     PAIR_BOOSTING,
     PAIR_CUTOFF,

@@ -54,8 +54,8 @@ def load_action_files(
     def store(valid: DataFrame, new_files: dict[str, Row]) -> None:
         days = {name: given_day or file.last_day for name, file in new_files.items()}
         dated = valid.selectExpr("*", f"{EVENT_DATE} AS event_date")
-        log_date = F.greatest("event_date", _of_file(days).cast("date"))
-        table.write_files(clustered(dated.withColumn("log_date", log_date), "event_date"), new_files)
+        dated = dated.withColumn("log_date", F.greatest("event_date", _of_file(days).cast("date")))
+        table.write_files(clustered(dated, "event_date"), new_files)
 
     load = _Load(spark, work, "actions", "action_lines", deliveries.ACTION_FILE)
     load.run(data_dir, files, store)

@@ -29,7 +29,8 @@ def stamps_of(spark: SparkSession, pattern: str) -> dict[str, str]:
         for status in [match] if match.isFile() else file_system.listStatus(match.getPath()):
             name = status.getPath().toString()
             if status.isFile() and not name.rpartition("/")[2].startswith(("_", ".")):
-                stamps[escape_glob(name)] = f"{name} {status.getLen()} {status.getModificationTime()}"
+                size, time = status.getLen(), status.getModificationTime()
+                stamps[escape_glob(name)] = f"{name} {size} {time}"
     return stamps
 
 

@@ -16,7 +16,7 @@ from intentcast.sources.folders import VersionedFolder
 
 
 class Ledger:
-    """The current `fingerprints` by base name, and the `stamps` of all files that have been read."""
+    """The current `fingerprints` by base name, and the `stamps` of all files read so far."""
 
     def __init__(self, spark: SparkSession, work_dir: str, table: str) -> None:
         self._folder = VersionedFolder(spark, f"{work_dir}/deliveries/{table}")

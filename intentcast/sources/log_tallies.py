@@ -41,7 +41,7 @@ def log_parts(spark: SparkSession, data_dir: str) -> tuple[set[str], set[str]]:
 
 
 def log_tallies(spark: SparkSession, data_dir: str, work_dir: str) -> Tallies:
-    """The tallies of the log as it is now. Only parts that the work folder has not seen are read."""
+    """The tallies of the log as it is now. Only parts new to the work folder are read."""
     plain, loaded = log_parts(spark, data_dir)
     known = AppendTable(spark, f"{work_dir}/log_tallies")
     seen = set()

@@ -12,7 +12,7 @@ from intentcast.functions.periods import EVENT_DATE
 from intentcast.functions.sql import aggregate, count_where, is_in
 from intentcast.operators.skew import broadcast_limit
 from intentcast.session import materialize, work_folder
-from intentcast.sources.outputs import AppendTable, clustered, dates_in
+from intentcast.sources.outputs import AppendTable, clustered
 from intentcast.sources.schemas import ACTIONS, EVENT
 from intentcast.streaming.runner import CATCH_UP, Pace, apply_once, read_stream
 

@@ -101,7 +101,7 @@ def test_ranks_of_users_in_item(spark, data_dir):
 
 
 def test_a_product_s_ranks_do_not_depend_on_other_products(spark, tmp_path):
-    own = [event(u, 1, f"2016-04-{4 + u % 7:02} 08:00", 1) for u in range(1500) for _ in range(u % 5)]
+    own = [event(n % 1500, 1, f"2016-04-{4 + n % 7:02} 08:00", 1) for n in range(4000)]
     others = [event(user, sku, "2016-04-10 08:00", 1) for user in range(3000) for sku in (2, 3, 4)]
     alone = estimates.approx_rank_users_in_item(spark, write_shop(tmp_path / "a", actions=own))
     split_everything = {BROADCAST_ROWS[0]: "0", HOT_KEY_ROWS[0]: "10"}

@@ -99,7 +99,8 @@ def test_each_task_cuts_its_scores_to_the_shortlist_before_the_shuffle(spark, sa
 
 
 def test_on_a_large_cluster_finalists_are_merged_in_rounds(spark, plan_of):
-    scores = spark.range(3000, numPartitions=100).selectExpr("id user_id", "0 sku_id", "id % 2 model")
+    ids = spark.range(3000, numPartitions=100)
+    scores = ids.selectExpr("id AS user_id", "0 AS sku_id", "id % 2 AS model")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "130"}):
         best = top_k(scores, "user_id", 1200, per=["model"])
     assert plan_of(best).count("row_number(), 1200, Partial") == 2

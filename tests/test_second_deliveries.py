@@ -165,7 +165,7 @@ def test_deliveries_reach_the_shortlist_once_and_again_when_they_change(spark, t
             ("products.csv", loading.load_product_file, ["900001,1,1,1,8,44"]),
         ):
             (tmp_path / name).write_text("\n".join([HEADERS[job], *lines]))
-        files = {f"{kind}_files": f"{tmp_path}/{kind}s.csv" for kind in ("action", "user", "product")}
+        files = {f"{of}_files": f"{tmp_path}/{of}s.csv" for of in ("action", "user", "product")}
         options = {"k": 50, "boosting": replace(PAIR_BOOSTING, max_trees=2), "work_dir": work_dir}
         return files_to_shortlist(spark, data_dir, **files, **options).toPandas()
 

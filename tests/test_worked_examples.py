@@ -105,10 +105,8 @@ def test_reach_counts_signed_in_users_once(run):
 
 
 def test_zero_scores_are_ranked_and_inactive_pairs_are_not(run):
-    assert_rows(
-        run("rank_items_in_user"),
-        [(1, 10, 2, 1, 1, 1, 1, 1), (1, 11, 1, 2, 1, 2, 1, 1), (2, 10, *[1] * 6), (3, 10, *[1] * 6)],
-    )
+    rivals = [(1, 10, 2, 1, 1, 1, 1, 1), (1, 11, 1, 2, 1, 2, 1, 1)]
+    assert_rows(run("rank_items_in_user"), [*rivals, (2, 10, *[1] * 6), (3, 10, *[1] * 6)])
     in_item = [0] * 12 + [2, 2, 1, 2, 1, 1] * 3 + [3, 2, 1, 2, 1, 1] * 2
     ranks = run("pair_trailing_ranks").where("user_id = 2")
     assert_rows(ranks, [(2, 10, [0] * 12 + [1] * 30, in_item)])

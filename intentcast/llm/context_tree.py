@@ -97,7 +97,7 @@ def _subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _climb(nodes: np.ndarray, counts: np.ndarray, below: np.ndarray | None, levels: int) -> _Climb:
-    """Weight some levels upwards. `below` is the log of the children's product; leaves have none."""
+    """Weight some levels upwards. `below` is the log of the children's product, if any."""
     place = np.arange(len(nodes))
     own_part, child_part = np.zeros((len(nodes), 2)), np.ones(len(nodes))
     for level in range(levels):

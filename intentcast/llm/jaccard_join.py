@@ -113,7 +113,7 @@ def _identity() -> Column:
 
 
 class _Join:
-    """The stored tables of one join. A node is the number of a row; a text has that of its first."""
+    """The stored tables of one join. A node is a row's number; a text has that of its first."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, work: Workspace) -> None:
         self._similarity, self._work = similarity, work
@@ -140,8 +140,8 @@ class _Join:
         """The (node, band) that have too few segments of their own to rule out any partner."""
         sets = self._sets.where("size > 0").withColumn("owner", F.xxhash64("digest", "band"))
         owners = sets.select("owner", F.explode("signatures").alias("signature"))
-        owners = owners.groupBy("signature").agg(F.min("owner"), F.max("owner"))
-        own = owners.toDF("signature", "owner", "last").where("owner = last").groupBy("owner").count()
+        ends = F.min("owner").alias("owner"), F.max("owner").alias("last")
+        own = owners.groupBy("signature").agg(*ends).where("owner = last").groupBy("owner").count()
         entries = sets.groupBy("owner", "digest", "band", "steps").agg(F.min("node").alias("node"))
         # Should two texts ever hash to one owner, its count is trusted for neither.
         is_alone = F.count("*").over(Window.partitionBy("owner")) == 1
@@ -243,7 +243,7 @@ class _Join:
         return placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
     def _compare(self, seats: DataFrame, function, schema: str) -> DataFrame:
-        """Send each node's text to its `tiles`, and run `function` over one tile after the other."""
+        """Send each node's text to its `tiles`, and run `function` over tile after tile."""
         rows = seats.join(self._words, "node")
         rows = rows.selectExpr("explode(tiles) AS tile", "node", "text", "probes", "postings")
         rows = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
@@ -297,7 +297,7 @@ class _Join:
         return known.union(self._compare(seats, shingles.connect, schema))
 
     def grouped_rows(self) -> DataFrame:
-        """Every row; in a group of several, with the `group_size` and the identity of its `first`."""
+        """Every row; in a group of several, with the `group_size` and its `first` member."""
         roots = connected_components(self._connections(), self._work)
         roots = roots.union(roots.selectExpr("root AS node", "root").distinct())
         texts = self.texts.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")

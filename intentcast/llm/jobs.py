@@ -20,7 +20,8 @@ from intentcast.llm.text_scores import score_texts
 from intentcast.llm.toxicity import ClassifierChain, fit_chain, score_toxicity
 from intentcast.llm.url_reputation import filter_urls
 from intentcast.llm.urls import url_path
-from intentcast.session import materialize
+from intentcast.llm.warc import archive_files, convert_to_warc
+from intentcast.session import materialize, work_folder
 from intentcast.sources.folders import escape_glob
 
 URL_RULES = {
@@ -85,13 +86,20 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many words of each document a mix of 150% of the corpus takes, at most two epochs."""
+    """Tell how much of each document a mix of 150% of the corpus takes, at most two epochs."""
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
     mixed = mix_sources(sized, cyclic_weights(sized, WEIGHT_CYCLE), size=F.col("size"), **MIX)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def convert_archives(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Convert a folder of ARC files to `warc` in the work folder, and list what was unreadable."""
+    return convert_to_warc(archive_files(spark, data_dir), f"{work_folder(spark, work_dir)}/warc")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -100,7 +108,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
-    """Fit a chain on the labelled documents: first whether one is junk, then whether it is toxic."""
+    """Fit a chain on the labelled documents: first whether one is junk, then whether toxic."""
     labels = read_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
     return fit_chain(read_table(spark, data_dir, "documents"), labels, ("junk", "toxic"))
 
@@ -123,7 +131,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's licences and where its base notices stand; `score` is its restriction."""
+    """List each document's licences and base notices; `score` is how much they restrict."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     label_of = F.map_from_arrays(F.lit(list(BASE_NOTICES)), F.lit(list(BASE_NOTICES.values())))
     base = F.filter("findings", lambda found: found["phrase"].isin(list(BASE_NOTICES)))
@@ -137,3 +145,17 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(sorted_set(F.concat(base_labels, "licenses")), ",").alias("labels"),
         F.col("restriction").alias("score"),
     )
+
+
+JOBS = (
+    convert_archives,
+    url_verdicts,
+    page_texts,
+    quality_report,
+    toxicity_scores,
+    license_report,
+    near_duplicate_groups,
+    contamination_report,
+    language_model_scores,
+    mixing_plan,
+)

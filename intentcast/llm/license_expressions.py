@@ -1,4 +1,4 @@
-"""SPDX licence expressions such as `(MIT OR GPL-2.0+) AND Apache-2.0`, and how much they restrict."""
+"""SPDX expressions such as `(MIT OR GPL-2.0+) AND Apache-2.0`, and how much they restrict."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def restriction(identifier: str) -> float:
 
 
 def parse(text: str, start: int = 0) -> list[str]:
-    """The expression at `start` of a lower-case text, in postfix order, by the shunting-yard method.
+    """The expression at `start` of a lower-case text, put in postfix order by shunting-yard.
 
     WITH binds tighter than AND, and AND tighter than OR. The expression ends with its line or with
     the first thing that cannot continue it. Raises ValueError if it is incomplete there.

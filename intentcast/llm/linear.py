@@ -49,7 +49,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     sparse: SparseRows, n_columns: int, dense: np.ndarray, max_features: int, target: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the rows whose `target` is 0 or 1; those with NaN take no part, even in choosing features.
+    """Fit the rows whose `target` is 0 or 1; those with NaN do not even help choose features.
 
     Returns the weights of the sparse columns, of the dense ones and of the intercept, in one array,
     and every row's probability.

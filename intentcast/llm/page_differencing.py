@@ -85,7 +85,7 @@ def _outline(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The positions of the lines that a page shares with its nearest neighbour, if there are any."""
+    """The positions of the lines that a page shares with its nearest neighbour, if any."""
     for own, *neighbours in rows:
         neighbours = [other for other in neighbours if other]
         neighbours.sort(key=lambda other: -len(commonprefix([own["path"], other["path"]])))
@@ -109,7 +109,8 @@ def _without_template(lines: list[Line], shared: set[int]) -> list[Line]:
     has_own_prose = any(not line.is_heading and at not in shared for at, line in enumerate(lines))
 
     def is_content(line: Line) -> bool:
-        return line.zone > PLAIN and (line.is_heading or line.slot in own_slots or not has_own_prose)
+        belongs = line.is_heading or line.slot in own_slots or not has_own_prose
+        return line.zone > PLAIN and belongs
 
     return [line for at, line in enumerate(lines) if at not in shared or is_content(line)]
 

@@ -44,7 +44,7 @@ class Similarity:
         return min(size, 2**band - 1) * (100 - self.percent) // self.percent + 1
 
     def segments(self, band: int) -> int:
-        """Into how many segments a band cuts the universe: enough for its largest set to skip some."""
+        """The segments of the universe in a band: enough for its largest set to skip some."""
         needed = self.steps(2**band, band)
         return needed + needed // 8 + 2
 

@@ -102,10 +102,14 @@ def _render() -> Column:
     is_revisit = F.col("original").isNotNull()
     whole = F.concat("http_headers", "payload")
     block = F.when(is_revisit, F.col("http_headers")).otherwise(whole)
-    media_type = F.when(F.col("content_type").contains("/"), F.col("content_type"))
-    media_type = media_type.otherwise("application/octet-stream")
+    media_type = (
+        F.when(_is_http(), "application/http;msgtype=response")
+        .when(F.col("content_type").contains("/"), F.col("content_type"))
+        .otherwise("application/octet-stream")
+    )
+    kind = F.when(is_revisit, "revisit").when(_is_http(), "response").otherwise("resource")
     fields = {
-        "WARC-Type": F.when(is_revisit, "revisit").when(_is_http(), "response").otherwise("resource"),
+        "WARC-Type": kind,
         "WARC-Record-ID": F.col("record.id"),
         "WARC-Date": F.col("record.date"),
         "WARC-Target-URI": F.col("record.uri"),
@@ -117,7 +121,7 @@ def _render() -> Column:
         "WARC-Truncated": F.when(F.col("problem").isNotNull(), "unspecified"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2(block, 256)),
-        "Content-Type": F.when(_is_http(), "application/http;msgtype=response").otherwise(media_type),
+        "Content-Type": media_type,
         "Content-Length": F.octet_length(block).cast("string"),
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())

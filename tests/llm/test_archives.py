@@ -46,16 +46,17 @@ def test_both_versions_are_read_by_their_declared_lengths(spark):
     one = start(1) + record(1, "http://a/with space", HTTP + TRICKY) + record(1, "dns:a", b"")
     two = [start(2), record(2, "http://b/", HTTP, date="200101020304")]
     files = [("one", one), ("two", b"".join(map(gzip.compress, two))), ("none", None), ("nil", b"")]
-    columns = "path offset problem version url date content_type http_headers payload".split()
-    second = one.index(b"dns:")
+    records = read_arc(frame(spark, files, FILES))
     assert_rows(
-        read_arc(frame(spark, files, FILES)).select(columns),
+        records.drop("problem", "ip", "content_type"),
         [
-            ("one", len(start(1)), None, 1, "http://a/with space", "19961104142103", "text/html", HTTP, TRICKY),
-            ("one", second, None, 1, "dns:a", "19961104142103", "text/html", b"", b""),
-            ("two", len(start(2)), None, 2, "http://b/", "20010102030400", "text/html", HTTP, b""),
+            ("one", len(start(1)), 1, "http://a/with space", "19961104142103", HTTP, TRICKY),
+            ("one", one.index(b"dns:"), 1, "dns:a", "19961104142103", b"", b""),
+            ("two", len(start(2)), 2, "http://b/", "20010102030400", HTTP, b""),
         ],
     )
+    common = records.select("problem", "ip", "content_type")
+    assert_rows(common, [(None, "192.0.2.1", "text/html")] * 3)
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])

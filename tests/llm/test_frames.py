@@ -15,7 +15,7 @@ from tests.llm.corpora import AS_IF_HUGE, frame
 
 
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark):
-    rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 290 THEN id END k")
+    rows = spark.range(300).selectExpr("id", "IF(id < 200, 0, IF(id < 290, id, NULL)) AS k")
     table = spark.range(250).selectExpr("id AS k", "-id AS value")
     with session_settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, table, "k", "id", "left")

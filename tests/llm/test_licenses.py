@@ -60,7 +60,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_the_report_s_base_places_equal_brute_force(spark, sample_dir, tmp_path):
     texts = [doc["text"] for doc in sample_rows(sample_dir, "documents")] + ODD_TEXTS
-    texts += ["cc by cc_BY cc cc by-sa", "Lesser General Public License", "all rights reserved " * 9000]
+    texts += ["cc by cc_BY cc cc by-sa", "Lesser General Public License"]
+    texts += ["all rights reserved " * 9000]
     folder = corpora.write_folder(tmp_path / "data", documents=list(enumerate(texts)))
     base = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     rows = by_id(license_report(spark, folder))

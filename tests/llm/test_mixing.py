@@ -48,7 +48,7 @@ def test_excess_is_reshared_until_no_source_overflows_whatever_the_partitioning(
     rows = [(k, s, rng.randint(0, 50)) for k, s in enumerate(Counter(counts).elements())]
     sizes = {source: sum(n for _, s, n in rows if s == source) for source in counts}
     targets = water_fill(sizes, weights, 1.5, 2)
-    assert [source for source in counts if targets[source] == 2 * sizes[source]] == ["tiny", "medium"]
+    assert [name for name in counts if targets[name] == 2 * sizes[name]] == ["tiny", "medium"]
 
     def mixed(given: list, seed: int = 0) -> dict:
         table = frame(spark, list(weights.items()), WEIGHTS)

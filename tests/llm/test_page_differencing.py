@@ -77,7 +77,7 @@ def test_templates_go_by_comparison_with_the_nearest_path_across_ranges(spark, o
 
 def test_copies_other_hosts_and_quoted_sentences_delete_nothing(spark):
     def article(own: str) -> str:
-        return f"<article><h1>Title</h1><p>{own}<p>Quoted.</p><div class=x>Follow us</div></article>"
+        return f"<article><h1>Title</h1><p>{own}<p>Quoted.</p><div>Follow us</div></article>"
 
     pages = [
         (0, "http://a.example/1", "<p>The same story"),

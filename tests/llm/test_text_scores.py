@@ -74,14 +74,15 @@ def test_scores_equal_the_textbook_definition(spark, depth, broadcast_keys):
 def test_the_chances_of_all_bytes_after_a_context_add_up_to_one(spark):
     counts = Counter(grams_of(prose(random.Random(0), 500).encode(), 3).tolist())
     after_the = [int.from_bytes(b"the" + bytes([byte]), "little") for byte in range(256)]
-    grams = frame(spark, [(key, counts[key]) for key in {*counts, *after_the}], "key long, count long")
-    rows = by_id(gram_probabilities(grams, 3))
+    grams = [(key, counts[key]) for key in {*counts, *after_the}]
+    rows = by_id(gram_probabilities(frame(spark, grams, "key long, count long"), 3))
     assert sum(10 ** rows[key].log10p for key in after_the) == pytest.approx(1)
     assert 10 ** rows[after_the[ord(" ")]].log10p > 0.7
 
 
 def test_without_training_every_byte_of_every_row_costs_eight_bits(spark):
-    docs = frame(spark, [(None, "ab"), (None, "ab"), (1, "c"), (1, None)], "doc_id long, text string")
+    texts = [(None, "ab"), (None, "ab"), (1, "c"), (1, None)]
+    docs = frame(spark, texts, "doc_id long, text string")
     clashing = corpora.with_clashes(docs, "score", "learned", "key")
     rows = score_texts(clashing, F.col("doc_id") > 5).collect()
     assert sorted(row.n_bytes for row in rows) == [0, 1, 2, 2]

@@ -88,7 +88,7 @@ def test_held_out_accuracy_on_the_sample(spark, samples):
     is_held_out = F.pmod(F.xxhash64("doc_id"), 4) == 0
     fitted = fit_chain(docs, labels.where(~is_held_out), ("junk", "abusive"))
     held_out = docs.join(labels.where(is_held_out), "doc_id")
-    rows = score_toxicity(held_out, fitted, rejected=["abusive"]).select("abusive", "toxic").collect()
+    rows = score_toxicity(held_out, fitted, rejected=["abusive"]).drop("text").collect()
     hits = sum(row.abusive and row.toxic for row in rows)
     assert hits >= 0.9 * sum(row.abusive for row in rows)
     assert hits >= 0.97 * sum(row.toxic for row in rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentcast.cli import main
 from intentcast.llm import jobs
 from intentcast.llm.decontamination import find_contamination
 from intentcast.llm.jaccard_join import drop_near_duplicates
@@ -17,7 +18,7 @@ from intentcast.sources.folders import VersionedFolder, escape_glob
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """The `text` beside the whole `row`, so that no result column can replace one of the input's."""
+    """The `text` beside the whole `row`, so that no result replaces a column of the input."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
@@ -48,7 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights; each copy gets its `epoch`."""
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
     copies = repeat_copies(mix_sources(rows, cyclic_weights(rows, jobs.WEIGHT_CYCLE), **jobs.MIX))
-    return copies.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    numbered = F.col("row").withField("epoch", F.col("epoch"))
+    return copies.select(numbered.alias("row")).select("row.*")
 
 
 STAGES = [
@@ -78,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> Dat
             folder.finish(version, "full", "")
         docs = spark.read.parquet(escape_glob(f"{folder.path}/{folder.newest()[0]}"))
     return docs
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})

@@ -153,6 +153,8 @@ def _descend(
 
 
 def _lower_bound(mean: Column, strength: Column, z: float) -> Column:
-    """A lower quantile of a beta distribution, in Wilson's closed-form approximation."""
-    spread = z * F.sqrt(F.greatest(strength * mean * (1 - mean), F.lit(0.0)) + z * z / 4)
-    return (strength * mean + z * z / 2 - spread) / (strength + z * z)
+    """A lower quantile of a beta distribution, whose angle asin(sqrt(x)) is close to normal."""
+    weight = F.greatest(strength - 0.5, F.lit(1e-9))
+    middle = F.least(F.greatest((strength * mean - 0.25) / weight, F.lit(0.0)), F.lit(1.0))
+    angle = F.asin(F.sqrt(middle)) - z / (2 * F.sqrt(weight))
+    return F.sin(F.least(F.greatest(angle, F.lit(0.0)), F.pi() / 2)) ** 2

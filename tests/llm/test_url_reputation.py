@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intentcast.llm.jobs import url_verdicts
-from intentcast.llm.url_reputation import filter_urls, host_reputation
+from intentcast.llm.url_reputation import _lower_bound, filter_urls, host_reputation
 from intentcast.llm.urls import PUBLIC_SUFFIXES, domain_and_suffix, host_name
 from intentcast.session import session_settings
 from tests.llm import corpora
@@ -92,6 +92,14 @@ def test_shrunk_rates_beat_raw_ones_and_their_bounds_hold(spark):
     assert 0.9 < np.mean([rows[host].bad_rate_low < rate for host, rate in truth.items()]) < 0.99
 
 
+def test_the_bound_is_close_to_the_beta_quantile(spark):
+    shapes = [(3.6, 0.4), (2.0, 2.0), (10.0, 2.0), (2.0, 10.0), (60.0, 1.0), (300.0, 200.0)]
+    low = _lower_bound(F.expr("a / (a + b)"), F.expr("a + b"), z=1.645)
+    for a, b, bound in frame(spark, shapes, "a double, b double").select("*", low).collect():
+        quantile = np.quantile(np.random.default_rng(0).beta(a, b, 100_000), 0.05)
+        assert bound == pytest.approx(quantile, abs=0.04)
+
+
 def test_a_rule_needs_a_known_verdict(spark):
     with pytest.raises(ValueError, match="allow"):
         filter_urls(frame(spark, [], PAGES), frame(spark, [], OUTCOMES), {"org/": "maybe"})

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -26,9 +27,14 @@ _FURNITURE_NAMES = set(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply search share sidebar social sponsor sponsored subscribe".split()
 )
-_STATE_PREFIXES = {"category", "has", "is", "no", "tag", "with"}
+# After one of these, such a word describes the page and not the element, as in "has-sidebar".
+_STATE_WORDS = {"category", "has", "is", "no", "tag", "with"}
 _CONTENT_PREFIXES = {"article", "entry", "post", "story"}
 
+# A line is mostly links if they have over so many times the characters of its other words.
+_LINKS_PER_PROSE = 3
+_SEPARATORS = " \t\r\n\xa0|·•»/,-"
+
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
             | (?P<unshown>{"|".join(_UNSHOWN)})(?=[\s/>]) .*? (?:</(?P=unshown)\s*>|\Z)
@@ -41,78 +47,117 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# Where a line stands. A page's content is in the highest zone that has any text.
+# Where a line stands, from the least to the most likely place of the content.
 FURNITURE, PLAIN, MAIN, ARTICLE = range(4)
+# A part of a page that holds less of its text than this is not taken for the whole article.
+LEAST_ARTICLE_SHARE = 1 / 3
 
 
 class Line(NamedTuple):
-    """A block's text. `slot` stands for the chain of elements and classes around it."""
+    """A block's text and `tag`. `slot` stands for the chain of elements and classes around it, and
+    `bond` counts the elements that enclose both it and the line before."""
 
     text: str
+    tag: str
     zone: int
     slot: int
-    is_heading: bool
-    is_link: bool
+    bond: int
+    is_mostly_links: bool
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return self.tag in _HEADINGS
 
 
 class _Element(NamedTuple):
     tag: str
+    block: str
     zone: int
     slot: int
 
 
 def content_lines(html: str) -> list[Line]:
-    """The lines that may be content: those in `<article>`, else in `<main>`, else all that are
-    neither furniture nor mere links. References are decoded and white space is collapsed."""
-    lines = list(_lines(html))
-    zone = max([PLAIN, *(line.zone for line in lines)])
-    return [
-        line
-        for line in lines
-        if line.zone == zone and (zone == ARTICLE or line.is_heading or not line.is_link)
-    ]
+    """The lines that may be content, with references decoded and white space collapsed.
+
+    They are those in `<article>`, or else in `<main>`, if that holds the title or much of the text;
+    otherwise all that are not furniture. The title is always one; a list of links never is.
+    """
+    lines = keeping(list(_lines(html)), _is_prose)
+    total = sum(len(line.text) for line in lines)
+    for zone in (ARTICLE, MAIN):
+        inside = [line for line in lines if line.zone >= zone]
+        if any(line.tag == "h1" for line in inside):
+            return keeping(lines, lambda _, line: line.zone >= zone)
+        if sum(len(line.text) for line in inside) > LEAST_ARTICLE_SHARE * total:
+            return keeping(lines, lambda _, line: line.zone >= zone or line.tag == "h1")
+    return lines
+
+
+def keeping(lines: list[Line], stays: Callable[[int, Line], bool]) -> list[Line]:
+    """The lines that stay, by their position and content, with the bonds between those."""
+    kept, bond = [], math.inf
+    for at, line in enumerate(lines):
+        bond = min(bond, line.bond)
+        if stays(at, line):
+            kept.append(line if bond == line.bond else line._replace(bond=bond))
+            bond = math.inf
+    return kept
+
+
+def _is_prose(_: int, line: Line) -> bool:
+    return not line.is_mostly_links or line.zone == ARTICLE and (line.tag == "p" or line.is_heading)
+
+
+def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
+    """The text before each tag, the tag's name, whether it is an end tag, and its attributes."""
+    position = 0
+    for markup in _MARKUP.finditer(html):
+        tag, end, attributes = markup.group("tag", "end", "attributes")
+        yield html[position : markup.start()], (tag or "").lower(), bool(end), attributes
+        position = markup.end()
+    yield html[position:], "html", True, ""
 
 
 def _lines(html: str) -> Iterator[Line]:
     """One pass over the tags. It forgives what browsers forgive, such as missing end tags."""
-    stack, n_open = [_Element("", PLAIN, 0)], Counter()
-    pieces, place, has_prose = [], None, False
+    stack, n_open = [_Element("", "", PLAIN, 0)], Counter()
+    pieces, place, bond, link_excess, after_break = [], None, 0, 0, False
 
     def close(tag: str) -> None:
+        nonlocal bond
         wanted = n_open[tag] - 1
         while n_open[tag] > wanted >= 0:
             n_open[stack.pop().tag] -= 1
+        bond = min(bond, len(stack))
 
-    position, after_break = 0, False
-    for markup in [*_MARKUP.finditer(html), _MARKUP.match("<hr>")]:
-        text = html[position : markup.start() if markup.string is html else None]
-        position, top = markup.end(), stack[-1]
+    for text, tag, is_end, attributes in _tokens(html):
+        top = stack[-1]
         if text and top.zone != FURNITURE:
-            pieces.append(unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text)
-            if not text.isspace():
-                place = place or (top.zone, top.slot, any(n_open[tag] for tag in _HEADINGS))
-                has_prose = has_prose or not n_open["a"] and bool(text.strip(" \t\n|·•»/-"))
-                after_break = False
-        if not markup["tag"]:
-            continue
-
-        tag = markup["tag"].lower()
+            pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            if not pieces[-1].isspace():
+                place = place or (top.block, top.zone, top.slot, bond)
+                size = len(pieces[-1].strip(_SEPARATORS))
+                link_excess += size if n_open["a"] else -_LINKS_PER_PROSE * size
+                bond, after_break = len(stack), False
+
         if tag == "br" and not after_break:
             pieces.append(" ")
             after_break = True
-        elif tag not in _INLINE and pieces:
+        elif tag and tag not in _INLINE and pieces:
             if block := " ".join("".join(pieces).split()):
-                yield Line(block, *place, is_link=not has_prose)
-            pieces, place, has_prose = [], None, False
+                yield Line(block, *place, is_mostly_links=link_excess > 0)
+            pieces, place, link_excess = [], None, 0
 
-        if markup["end"]:
+        if is_end:
             close(tag)
-        elif tag not in _VOID and not (tag == "svg" and markup["attributes"].endswith("/")):
+        elif tag and tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             if tag not in _INLINE:
                 close("p")
             if tag == "a" or tag in _ENDED_BY_SIBLING and stack[-1].tag == tag:
                 close(tag)
-            stack.append(_element(tag, markup["attributes"], stack[-1]))
+            # In a code listing, a class such as "comment" only colours the text.
+            stack.append(_element(tag, "" if n_open["pre"] else attributes, stack[-1]))
             n_open[tag] += 1
 
 
@@ -125,8 +170,9 @@ def _element(tag: str, written: str, parent: _Element) -> _Element:
         zone = FURNITURE
     elif zone != FURNITURE and (tag == "article" or attributes.get("itemprop") == "articlebody"):
         zone = ARTICLE
-    slot = parent.slot if tag in _INLINE else hash((parent.slot, tag, attributes.get("class")))
-    return _Element(tag, zone, slot)
+    if tag in _INLINE:
+        return _Element(tag, parent.block, zone, parent.slot)
+    return _Element(tag, tag, zone, hash((parent.slot, tag, attributes.get("class"))))
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], zone: int) -> bool:
@@ -137,10 +183,12 @@ def _is_furniture(tag: str, attributes: dict[str, str], zone: int) -> bool:
         return False
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
         return True
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+    # A heading's id only repeats its words.
+    naming = ("class",) if tag in _HEADINGS else ("class", "id", "role")
+    for name in " ".join(attributes.get(key, "") for key in naming).split():
         words = re.findall("[a-z]+", name) or [""]
         is_title = words[-1] == "header" and (zone == ARTICLE or words[0] in _CONTENT_PREFIXES)
-        if words[0] not in _STATE_PREFIXES and not is_title:
+        if _STATE_WORDS.isdisjoint(words[:-1]) and not is_title:
             if not _FURNITURE_NAMES.isdisjoint((words[0], words[-1])):
                 return True
     return False

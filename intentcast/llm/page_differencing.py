@@ -2,13 +2,15 @@
 
 Pages with neighbouring paths are usually built from one template. Their text lines are aligned by
 longest common subsequence, and the aligned lines are deleted. Menus and adverts that change from
-page to page escape any such comparison, so what the markup declares as furniture goes beforehand.
+page to page escape any such comparison, as do readers' comments. So what the markup declares as
+furniture goes beforehand, and what stands outside the element around the title goes afterwards.
 
 Pages are paired and compared by the hashes of their lines; their text is not shuffled for that.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from intentcast.llm.frames import attach_by_key
-from intentcast.llm.html_lines import PLAIN, Line, content_lines
+from intentcast.llm.html_lines import LEAST_ARTICLE_SHARE, PLAIN, Line, content_lines, keeping
 from intentcast.llm.tasks import map_rows, utf8
 from intentcast.llm.urls import url_host, url_path
 from intentcast.session import materialize
@@ -100,8 +102,8 @@ def _compare(rows: Iterator[tuple]) -> Iterator[tuple]:
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
     for *carried, html, shared in rows:
         lines = content_lines(html.decode(errors="replace"))
-        kept = _without_template(lines, set(shared or ()))
-        yield *carried, "\n\n".join(line.text for line in kept), len(lines) - len(kept)
+        own = _without_template(lines, set(shared or ()))
+        yield *carried, "\n\n".join(line.text for line in _under_title(own)), len(lines) - len(own)
 
 
 def _without_template(lines: list[Line], shared: set[int]) -> list[Line]:
@@ -112,7 +114,24 @@ def _without_template(lines: list[Line], shared: set[int]) -> list[Line]:
         belongs = line.is_heading or line.slot in own_slots or not has_own_prose
         return line.zone > PLAIN and belongs
 
-    return [line for at, line in enumerate(lines) if at not in shared or is_content(line)]
+    return keeping(lines, lambda at, line: at not in shared or is_content(line))
+
+
+def _under_title(lines: list[Line]) -> list[Line]:
+    """Readers' comments are a page's own text too. They lie outside the element that encloses the
+    title and the longest paragraph, and in other slots than its lines."""
+    title = next((at for at, line in enumerate(lines[:-1]) if line.tag == "h1"), None)
+    if title is None:
+        return lines
+    longest = max(range(title + 1, len(lines)), key=lambda at: len(lines[at].text))
+    depth = min(line.bond for line in lines[title + 1 : longest + 1])
+    breaks = [0, *(at for at, line in enumerate(lines) if line.bond < depth), len(lines)]
+    after = bisect_right(breaks, title)
+    slots = {line.slot for line in lines[breaks[after - 1] : breaks[after]]}
+    belonging = [at for at, line in enumerate(lines) if line.slot in slots]
+    article = lines[breaks[after - 1] : belonging[-1] + 1]
+    sizes = [sum(len(line.text) for line in part) for part in (article, lines)]
+    return article if len(article) > 2 and sizes[0] > LEAST_ARTICLE_SHARE * sizes[1] else lines
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> list[int]:

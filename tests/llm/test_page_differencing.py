@@ -49,6 +49,9 @@ def test_the_alignment_is_a_longest_common_subsequence(first, second):
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>See <a>this</a>", ["See this"]),
         ("<ul><li class=promo>no<li>A</ul><table><td>B<td>C</table>", ["A", "B", "C"]),
         ("<hr>", []),
+        ("<h1>A</h1><article>Body<ul><li><a>no</a></ul></article>", ["A", "Body"]),
+        ("<p>A long story<article>B</article>", ["A long story", "B"]),
+        ('<h2 id="search">A</h2><pre>b <i class="comment">c</i></pre>', ["A", "b c"]),
         pytest.param("<div>" * 50_000 + "A" + "</i>" * 50_000, ["A"], id="deep"),
         pytest.param("&#" + "9" * 5_000 + ";<p " + "a='" * 50_001, ["�"], id="endless"),
     ],
@@ -96,6 +99,16 @@ def test_copies_other_hosts_and_quoted_sentences_delete_nothing(spark):
     ]
 
 
+def test_unmarked_comments_go_and_an_article_in_two_parts_stays_whole(spark):
+    first, second, third, remark = (prose(random.Random(n), n) for n in (40, 30, 20, 25))
+    html = (
+        f"<div class=x1><h1>Title</h1><p>{first}<p>{second}</div><div class=x1><p>{third}</div>"
+        f"<div class=x2><div><b>A reader</b><p>{remark}</div></div>"
+    )
+    (row,) = extract_main_text(frame(spark, [(1, None, html)], PAGES)).collect()
+    assert row.text.split("\n\n") == ["Title", first, second, third]
+
+
 def test_nulls_repeats_a_long_page_and_clashing_columns(spark):
     lines = [f"line {number}" for number in range(30_000)]
     cases = [

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentcast.llm.frames import Workspace, lookup
+from intentcast.llm.frames import compact, lookup
 
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between two id columns: each `node` and its `root`, the smallest id it can reach.
 
     Roots themselves get no row. In each round a node keeps the link to its smallest neighbour and
     moves it on to that neighbour's own, which halves every path; its other links are handed to the
     smallest neighbour. Links never multiply, and no task ever holds a whole component.
     """
-    links = work.store(_downhill(links))
+    links = compact(_downhill(links))
     while True:
-        smallest = work.store(links.groupBy("node").agg(F.min("root").alias("smallest")))
+        smallest = compact(links.groupBy("node").agg(F.min("root").alias("smallest")))
         moves = lookup(links, smallest, "node", "root")
         moves = lookup(moves, smallest.toDF("root", "beyond"), "root", "node")
         is_kept = F.col("root") == F.col("smallest")
         if not moves.where(~is_kept | F.col("beyond").isNotNull()).count():
             return links
         holder = F.when(is_kept, F.col("node")).otherwise(F.col("smallest"))
-        links = work.store(_downhill(moves.select(holder, F.coalesce("beyond", "root"))))
+        links = compact(_downhill(moves.select(holder, F.coalesce("beyond", "root"))))
 
 
 def _downhill(links: DataFrame) -> DataFrame:

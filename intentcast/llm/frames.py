@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentcast.operators.skew import broadcast_limit, salted_join, spare_name
-from intentcast.session import work_folder
+from intentcast.session import materialize, work_folder
 from intentcast.sources.folders import escape_glob
 
+_LEAST_ROWS_PER_TASK = 100_000
+
 
 def attach(df: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace input columns of the same names."""
@@ -52,8 +54,15 @@ def lookup(
     return salted_join(rows, table, key, spread, how)
 
 
+def compact(df: DataFrame) -> DataFrame:
+    """Checkpoint a table of narrow rows, and let its readers take several small files per task."""
+    saved = materialize(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return saved.coalesce(max(cores, saved.coalesce(cores).count() // _LEAST_ROWS_PER_TASK))
+
+
 class Workspace:
-    """Work tables in a new folder under `spark.checkpoint.dir`, where they outlive any executor.
+    """Large tables in a new folder under `spark.checkpoint.dir`, where they outlive any executor.
 
     Leaving the `with` block removes that folder, so a result must be checkpointed before.
     """

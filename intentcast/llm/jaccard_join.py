@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from intentcast.llm import shingles
 from intentcast.llm.components import connected_components
-from intentcast.llm.frames import Workspace, lookup
+from intentcast.llm.frames import Workspace, compact, lookup
 from intentcast.llm.shingles import Similarity
 from intentcast.llm.tasks import map_rows, utf8
 from intentcast.operators.skew import broadcast_if_small, salted_join, spare_name
@@ -79,7 +79,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with Workspace(docs.sparkSession) as work:
         join = _Join(docs, similarity, work)
         names = join.texts.select("node", "doc_id")
-        pairs = lookup(work.store(join.pairs()), names.toDF("low", "a"), "low", "high")
+        pairs = lookup(compact(join.pairs()), names.toDF("low", "a"), "low", "high")
         pairs = lookup(pairs, names.toDF("high", "b"), "high", "low")
         lower = "IF(a IS NULL OR b IS NULL, NULL, least(a, b)) AS doc_id"
         return materialize(pairs.selectExpr(lower, "greatest(a, b) AS other_id", "jaccard"))
@@ -116,22 +116,22 @@ class _Join:
     """The stored tables of one join. A node is a row's number; a text has that of its first."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, work: Workspace) -> None:
-        self._similarity, self._work = similarity, work
+        self._similarity = similarity
         docs = docs.select(utf8("text").alias("text"), _identity().alias("identity"))
         numbered = docs.select("text", F.monotonically_increasing_id(), "identity.*")
         self._sets = work.store(self._map(numbered, shingles.describe_sets, _SETS))
-        self.texts = work.store(
+        self.texts = compact(
             self._sets.where("is_home AND size > 0")
             .groupBy("digest")
             .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), _count("copies"))
         )
 
-        unsettled = broadcast_if_small(work.store(self._unsettled()))
-        sets = work.store(self._sets.join(unsettled, ["node", "band"]))
-        wanted = work.store(sets.selectExpr("struct(doc_id, digest) identity", "node").distinct())
+        unsettled = broadcast_if_small(compact(self._unsettled()))
+        sets = compact(self._sets.join(unsettled, ["node", "band"]))
+        wanted = sets.selectExpr("struct(doc_id, digest) AS identity", "node")
         words = lookup(docs, wanted, "identity", "identity", "inner").select("node", "text")
-        self._words = work.store(words.dropDuplicates(["node"]))
-        self._roles = work.store(self._meeting_roles(self._plans(sets)))
+        self._words = compact(words.dropDuplicates(["node"]))
+        self._roles = compact(self._meeting_roles(self._plans(sets)))
 
     def _map(self, rows: DataFrame, function, schema: str) -> DataFrame:
         return map_rows(rows, partial(function, self._similarity), schema)
@@ -165,7 +165,7 @@ class _Join:
         double = sets.join(broadcast_if_small(crowded), ["node", "band"])
         double = double.withColumn("spare", 2 * F.size("signatures") - F.col("steps"))
         texts = double.join(self._words, "node").select("text", "band", "node", "size", "spare")
-        cuts = self._work.store(self._map(texts, shingles.list_deletions, _DELETIONS))
+        cuts = compact(self._map(texts, shingles.list_deletions, _DELETIONS))
         cut = "inline(arrays_zip(segments, signatures)) AS (segment, signature)"
         cuts = cuts.selectExpr("band", "node", "size", "spare", cut, "true AS is_cut")
         unless_crowded = F.when(F.col("most_found") <= CROWD, F.col("probes"))
@@ -180,7 +180,7 @@ class _Join:
         """
         lists = entries.groupBy("signature").agg(F.count_if(~F.col("is_cut")), F.count("*"))
         lists = lists.toDF("signature", "whole", "count").where("whole > 0 AND count > 1")
-        lists = self._work.store(lists)
+        lists = compact(lists)
         listed = salted_join(entries, lists, "signature", "node", sizes=lists).repartition("node")
 
         def key(is_cut: Column) -> Column:
@@ -212,7 +212,7 @@ class _Join:
             F.flatten(F.collect_list("step.postings")).alias("postings"),
             F.max("taken.cost").alias("most_found"),
         )
-        return self._work.store(plans.where("most_found > 0"))
+        return compact(plans.where("most_found > 0"))
 
     def _meeting_roles(self, plans: DataFrame) -> DataFrame:
         """A row per `node`, `key` and whether it `is_probe`, where one node does find another.
@@ -226,7 +226,7 @@ class _Join:
             _count("count"),
             F.expr("min(is_probe) != max(is_probe) AND min(node) != max(node)").alias("is_met"),
         )
-        keys = self._work.store(keys.where("is_met").drop("is_met"))
+        keys = compact(keys.where("is_met").drop("is_met"))
         return salted_join(roles, keys, "key", "node", sizes=keys).drop("count")
 
     def _families(self) -> DataFrame:
@@ -236,9 +236,9 @@ class _Join:
 
     def _in_blocks(self, families: DataFrame) -> DataFrame:
         """Add each node's `block`, and the number of `blocks` in its family."""
-        families = self._work.store(families)
+        families = compact(families)
         blocks = F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), F.count("*")).alias("blocks")
-        sizes = self._work.store(families.groupBy("family").agg(blocks).where("blocks > 1"))
+        sizes = compact(families.groupBy("family").agg(blocks).where("blocks > 1"))
         placed = lookup(families, sizes, "family", "node").fillna(1, ["blocks"])
         return placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
@@ -254,7 +254,7 @@ class _Join:
 
         A family with a negative number is known to be connected, and does not meet itself.
         """
-        roles = self._work.store(self._roles.drop("size", "leader").join(placed, "node"))
+        roles = compact(self._roles.drop("size", "leader").join(placed, "node"))
         present = roles.select("key", "is_probe", "family", "blocks").distinct()
         present = present.toDF("key", "other_probes", "other", "other_blocks")
         meetings = salted_join(roles, present, "key", "node")
@@ -285,12 +285,12 @@ class _Join:
         ring = "array(array(family, block), array(family, (block + 1) % blocks))"
         seats = self._roles.join(large, "node").groupBy("node", F.expr(ring).alias("tiles"))
         along_ring = self._compare(seats.agg(*_keys()), shingles.connect, schema)
-        known = connected_components(along_ring, self._work)
+        known = connected_components(along_ring)
 
         nodes = placed.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        nodes = self._work.store(nodes)
+        nodes = compact(nodes)
         heavy = nodes.groupBy("root").agg(F.sum("weight").alias("total"))
-        heavy = self._work.store(heavy.where(F.col("total") > BLOCK_SHINGLES / 2))
+        heavy = compact(heavy.where(F.col("total") > BLOCK_SHINGLES / 2))
         family = "IF(total IS NULL, family, -1 - root) AS family"
         families = lookup(nodes, heavy, "root", "node").selectExpr("node", "weight", family)
         seats = self._seats(self._in_blocks(families))
@@ -298,14 +298,14 @@ class _Join:
 
     def grouped_rows(self) -> DataFrame:
         """Every row; in a group of several, with the `group_size` and its `first` member."""
-        roots = connected_components(self._connections(), self._work)
+        roots = connected_components(self._connections())
         roots = roots.union(roots.selectExpr("root AS node", "root").distinct())
         texts = self.texts.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
-        texts = self._work.store(texts.withColumn("root", F.coalesce("root", "node")))
+        texts = compact(texts.withColumn("root", F.coalesce("root", "node")))
         first = "min_by(struct(doc_id, digest), struct(doc_id IS NULL, doc_id, digest)) AS first"
         groups = texts.groupBy("root").agg(F.expr(first), F.sum("copies").alias("group_size"))
-        named = lookup(texts.select("digest", "root"), self._work.store(groups), "root", "digest")
-        return lookup(self._sets.where("is_home"), self._work.store(named), "digest", "node")
+        named = lookup(texts.select("digest", "root"), compact(groups), "root", "digest")
+        return lookup(self._sets.where("is_home"), compact(named), "digest", "node")
 
 
 def _count(name: str) -> Column:

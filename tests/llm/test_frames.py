@@ -38,7 +38,6 @@ def test_components_of_a_shuffled_path_a_star_and_repeated_links(spark):
     path = random.Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 130))]
     links += [(300, 301), (301, 300), (400, 400)]
-    with Workspace(spark) as work:
-        roots = dict(connected_components(frame(spark, links, "a long, b long"), work).collect())
+    roots = dict(connected_components(frame(spark, links, "a long, b long")).collect())
     star = dict.fromkeys([*range(101, 130), 199], 100)
     assert roots == dict.fromkeys(range(1, 40), 0) | star | {301: 300}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sized
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -36,6 +37,7 @@ def text_function(
     function: Callable[[list[bytes]], Iterable[tuple]], schema: str
 ) -> Callable[[Column | str], Column]:
     """A column function from a text to a struct. `function` maps a chunk of texts to tuples."""
+    _bound_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -52,6 +54,7 @@ def map_rows(
     df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream the rows of each partition through a generator of tuples."""
+    _bound_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -66,6 +69,13 @@ def map_rows(
     return plainly_named.mapInArrow(per_partition, struct)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark's usual batch of 10,000 texts is copied several times outside the heap. So unless the
+    session has chosen a size in bytes, it is given one here, and keeps it."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_SIZE)
+
+
 def _row_size(row: tuple) -> int:
     return sum(len(value) for value in row if isinstance(value, Sized))
 

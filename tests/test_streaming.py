@@ -23,7 +23,7 @@ from intentcast.streaming.ingest import _possible_originals
 from intentcast.streaming.runner import Pace
 from intentcast.streaming.scoring import stream_user_scoring
 from tests.compare import assert_matches_definition, assert_rows
-from tests.shops import awkward_shop, write_table
+from tests.shops import awkward_shop, event, write_shop, write_table
 
 SOURCES = {
     "stream_action_ingest": "actions",

@@ -32,6 +32,12 @@ class SparseRows:
             np.concatenate([part.values for part in parts]),
         )
 
+    def renumbered(self, numbers: np.ndarray) -> SparseRows:
+        """The matrix with each column under its new number, without those whose number is -1."""
+        cells = np.flatnonzero(numbers[self.columns] >= 0)
+        columns = numbers[self.columns[cells]]
+        return SparseRows(self.n_rows, self.rows[cells], columns, self.values[cells])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with one weight per column."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
@@ -47,41 +53,48 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    sparse: SparseRows, n_columns: int, dense: np.ndarray, max_features: int, target: np.ndarray
+    blocks: Sequence[SparseRows],
+    n_columns: int,
+    dense: np.ndarray,
+    max_features: int,
+    target: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit the rows whose `target` is 0 or 1; those with NaN do not even help choose features.
 
-    Returns the weights of the sparse columns, of the dense ones and of the intercept, in one array,
-    and every row's probability.
+    The sparse columns come in blocks of rows. Returns their weights, those of the dense columns and
+    that of the intercept, in one array, and every row's probability.
     """
     weights = np.zeros(n_columns + dense.shape[1] + 1)
     if not (target == 1).any():
         weights[-1] = -np.inf
         return weights, np.zeros(len(target))
 
-    chosen = _most_telling(sparse, n_columns, target, max_features)
-    renumbered = np.full(n_columns, -1, np.int32)
-    renumbered[chosen] = np.arange(len(chosen))
-    cells = np.flatnonzero((renumbered >= 0)[sparse.columns])
+    chosen = _most_telling(blocks, n_columns, target, max_features)
+    numbers = np.full(n_columns, -1, np.int32)
+    numbers[chosen] = np.arange(len(chosen))
+    sparse = SparseRows.stacked([block.renumbered(numbers) for block in blocks])
     dense = np.column_stack([dense, np.ones(len(target))])
     dense_rows, dense_columns = np.nonzero(dense)
     matrix = SparseRows(
         len(target),
-        np.concatenate([sparse.rows[cells], dense_rows]),
-        np.concatenate([renumbered[sparse.columns[cells]], dense_columns + len(chosen)]),
-        np.concatenate([sparse.values[cells], dense[dense_rows, dense_columns]]),
+        np.concatenate([sparse.rows, dense_rows]),
+        np.concatenate([sparse.columns, dense_columns + len(chosen)]),
+        np.concatenate([sparse.values, dense[dense_rows, dense_columns]]),
     )
     fitted = _descend(matrix, len(chosen) + dense.shape[1], target)
     weights[chosen], weights[n_columns:] = np.split(fitted, [len(chosen)])
     return weights, sigmoid(matrix.times(fitted))
 
 
-def _most_telling(sparse: SparseRows, n_columns: int, target: np.ndarray, count: int) -> np.ndarray:
+def _most_telling(
+    blocks: Sequence[SparseRows], n_columns: int, target: np.ndarray, count: int
+) -> np.ndarray:
     """The columns whose presence speaks most for a positive row, by their z-score."""
-    positive, negative = (
-        np.bincount(sparse.columns[(target == value)[sparse.rows]], minlength=n_columns)
-        for value in (1, 0)
-    )
+    negative, positive = counts = np.zeros((2, n_columns), np.int64)
+    ends = np.cumsum([block.n_rows for block in blocks])
+    for block, labels in zip(blocks, np.split(target, ends)):
+        for value in (0, 1):
+            np.add.at(counts[value], block.columns[(labels == value)[block.rows]], 1)
     present = positive + negative
     evidence = (positive - present * np.nanmean(target)) / np.sqrt(present + 1)
     best = np.argsort(-evidence, kind="stable")[:count]

@@ -7,7 +7,7 @@ to trust them on new text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from intentcast.llm.frames import attach
 from intentcast.llm.linear import SparseRows, fit_logistic, sigmoid
-from intentcast.llm.tasks import in_chunks, text_function, utf8
-from intentcast.llm.words import LETTERS, Words, scramble
+from intentcast.llm.tasks import in_chunks, map_rows, text_function, utf8
+from intentcast.llm.words import LETTERS, Words, distinct, scramble
 from intentcast.session import materialize
 
 # Besides whole words, their starts of so many bytes are features, which covers inflected forms.
@@ -61,7 +61,7 @@ def fit_chain(
 ) -> ClassifierChain:
     """Learn the 0/1 columns `categories` of `labels` from the `text` of the same `doc_id`.
 
-    The chain is fitted in one process on a seeded sample of at most `max_rows` labelled documents
+    The chain is fitted in one task on a seeded sample of at most `max_rows` labelled documents
     and `max_bytes` of text. Each model chooses among its `max_features` most telling features.
 
     A null label leaves the row out for that category only. Rows with a null id or without words,
@@ -70,25 +70,14 @@ def fit_chain(
     """
     if folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
-    sample = _sample(docs, labels, categories, max_rows, max_bytes, seed)
-    features, rows = _training_rows([bytes(row.text) for row in sample])
-    targets = np.array([row.targets for row in sample], float).reshape(-1, len(categories))
-    targets[np.bincount(rows.rows, minlength=len(sample)) == 0] = np.nan
-    fold_of = np.arange(len(sample)) % folds
-
-    out_of_fold = np.zeros_like(targets)
-    weights = np.zeros((len(categories), len(features) + len(categories) + 1))
-    for k, target in enumerate(targets.T):
-        fit = partial(fit_logistic, rows, len(features), out_of_fold.copy(), max_features)
-        weights[k], _ = fit(target)
-        if k + 1 < len(categories):
-            for held_out in (fold_of == fold for fold in range(folds)):
-                _, chances = fit(np.where(held_out, np.nan, target))
-                out_of_fold[held_out, k] = chances[held_out]
-
-    unused = np.flatnonzero(~weights[:, : len(features)].any(axis=0))
-    features, weights = np.delete(features, unused), np.delete(weights, unused, axis=1)
-    return ClassifierChain(tuple(categories), features, weights)
+    sample = _sample(docs, labels, categories, max_rows, max_bytes, seed).repartition(1)
+    fit = partial(_fit, len(categories), max_features, folds)
+    fitted = map_rows(sample, fit, "features array<long>, weights array<double>").collect()
+    if not fitted:
+        fitted = list(fit([]))
+    features, weights = fitted[0]
+    weights = np.reshape(weights, (len(categories), -1))
+    return ClassifierChain(tuple(categories), np.array(features, np.int64).view(np.uint64), weights)
 
 
 def score_toxicity(
@@ -123,8 +112,8 @@ def _sample(
     max_rows: int,
     max_bytes: int,
     seed: int,
-) -> list:
-    """Rows of `text` and `targets`, in a seeded order."""
+) -> DataFrame:
+    """Rows of a seeded `draw`, `text` and `targets`."""
     names = [f"target_{k}" for k in range(len(categories))]
     strongest = [F.max(name).alias(name) for name in names]
     flags = (F.col(name).cast("boolean").cast("int") for name in categories)
@@ -140,7 +129,30 @@ def _sample(
     filled = sizes.withColumn("filled", F.sum("size").over(Window.orderBy("draw")))
     last = filled.where(F.col("filled") <= max_bytes).agg(F.max("draw")).first()[0]
     fitting = texts.where(F.col("draw") <= F.lit(last))
-    return sorted(fitting.select("draw", "text", F.array(*names).alias("targets")).collect())
+    return fitting.select("draw", "text", F.array(*names).alias("targets"))
+
+
+def _fit(n_categories: int, max_features: int, folds: int, sample: Iterable) -> Iterator[tuple]:
+    """The features that the chain uses and all its weights, as one row."""
+    sample = sorted(sample)
+    features, blocks = _training_rows([text for _, text, _ in sample])
+    targets = np.array([labels for _, _, labels in sample], float).reshape(-1, n_categories)
+    n_features = [np.bincount(block.rows, minlength=block.n_rows) for block in blocks]
+    targets[np.concatenate(n_features) == 0] = np.nan
+    fold_of = np.arange(len(sample)) % folds
+
+    out_of_fold = np.zeros_like(targets)
+    weights = np.zeros((n_categories, len(features) + n_categories + 1))
+    for k, target in enumerate(targets.T):
+        fit = partial(fit_logistic, blocks, len(features), out_of_fold.copy(), max_features)
+        weights[k], _ = fit(target)
+        if k + 1 < n_categories:
+            for held_out in (fold_of == fold for fold in range(folds)):
+                _, chances = fit(np.where(held_out, np.nan, target))
+                out_of_fold[held_out, k] = chances[held_out]
+
+    unused = np.flatnonzero(~weights[:, : len(features)].any(axis=0))
+    yield np.delete(features, unused).view(np.int64), np.delete(weights, unused, axis=1).ravel()
 
 
 def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,19 +181,23 @@ def _frequencies(columns: np.ndarray, owners: np.ndarray, n_words: np.ndarray) -
     return SparseRows(len(n_words), rows, columns, np.sqrt(counts / n_words[rows], dtype="f4"))
 
 
-def _training_rows(texts: list[bytes]) -> tuple[np.ndarray, SparseRows]:
+def _training_rows(texts: list[bytes]) -> tuple[np.ndarray, list[SparseRows]]:
     """The features that two or more of the texts have, and the texts in terms of them."""
-    chunks, present = list(in_chunks(texts)) or [[]], []
+    chunks = list(in_chunks(texts)) or [[]]
+    features, blocks = pd.Index(_recurring_features(chunks)), []
     for chunk in chunks:
         keys, owners, n_words = _occurrences(chunk)
-        columns, local = pd.factorize(keys)
-        n_texts = np.bincount(_frequencies(columns, owners, n_words).columns)
-        present.append(np.repeat(local, np.minimum(n_texts, 2)))
-    keys, counts = np.unique(np.concatenate(present), return_counts=True)
-    features = pd.Index(keys[counts > 1])
+        blocks.append(_frequencies(features.get_indexer(keys), owners, n_words))
+    return features.to_numpy(), blocks
+
 
-    parts = []
+def _recurring_features(chunks: list[list[bytes]]) -> np.ndarray:
+    present = []
     for chunk in chunks:
         keys, owners, n_words = _occurrences(chunk)
-        parts.append(_frequencies(features.get_indexer(keys), owners, n_words))
-    return features.to_numpy(), SparseRows.stacked(parts)
+        columns, local = pd.factorize(keys)
+        n_texts = np.bincount(_frequencies(columns, owners, n_words).columns)
+        present.append(np.repeat(local, np.minimum(n_texts, 2)))
+    present = np.concatenate(present)
+    present.sort()
+    return distinct(present[1:][present[1:] == present[:-1]])

@@ -27,7 +27,8 @@ from intentcast.session import materialize
 # Grams are the keys from 0 up. A word's key is a negative hash, and this one ends every text.
 _END_TOKEN = -1
 # A counting task sends off its counts whenever it holds this many.
-_HELD_COUNTS = 1_500_000
+_HELD_COUNTS = 800_000
+_COUNTS = ["key", "count", "seen"]
 _SUMS = ("n_known", "base_score", "score")
 _PARTIAL_SCORES = (
     "row long, doc_id long, learned boolean, n_bytes long, n_tokens long, "
@@ -66,7 +67,7 @@ def score_texts(
     with Workspace(docs.sparkSession) as work:
         schema = "key long, count long, seen long"
         counts = docs.select("text", "learned").mapInArrow(partial(_count, depth), schema)
-        counts = counts.groupBy("key").sum("count", "seen").toDF("key", "count", "seen")
+        counts = counts.groupBy("key").sum("count", "seen").toDF(*_COUNTS)
         counts = work.store(counts)
 
         words = counts.where("key < 0")
@@ -77,7 +78,8 @@ def score_texts(
 
         is_common = F.col("seen") >= _least_seen(model, broadcast_keys)
         common = model.where(is_common).select("key", "log10p", F.col("count") > 0).toArrow()
-        common = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in common.columns])
+        common = [column.to_numpy() for column in common.sort_by("key").columns]
+        common = docs.sparkSession.sparkContext.broadcast(common)
         numbered = docs.select("text", F.monotonically_increasing_id(), "doc_id", "learned")
         scores = work.store(map_rows(numbered, partial(_score, common, depth), _PARTIAL_SCORES))
         scores = _with_rare_keys(scores, model.where(~is_common))
@@ -127,47 +129,55 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the partition has each key: its `count` in training, and as `seen` in all."""
-
-    def added(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("key", use_threads=False)
-        sums = groups.aggregate([("count", "sum"), ("seen", "sum")])
-        return sums.select(["key", "count_sum", "seen_sum"]).rename_columns(names)
-
-    names, held = ["key", "count", "seen"], []
+    held = []
     for batch in batches:
         for learned in (True, False):
-            texts = batch["text"].filter(batch["learned"].to_numpy(False) == learned)
-            for chunk in in_chunks(text.as_py() for text in texts):
-                keys = np.concatenate([_grams(chunk, depth)[0], _tokens(chunk)[0]])
-                keys, seen = np.unique(keys, return_counts=True)
-                held.append(pa.table([keys, seen * learned, seen], names))
-                if sum(map(len, held[1:])) > _HELD_COUNTS:
-                    held = [added(held)]
-                if len(held[0]) > _HELD_COUNTS:
-                    yield from held.pop(0).to_batches(1 << 16)
+            flags = batch["learned"].to_pylist()
+            texts = (text.as_py() for text, flag in zip(batch["text"], flags) if flag == learned)
+            for chunk in in_chunks(texts):
+                for keys, _ in (_tokens(chunk), _grams(chunk, depth)):
+                    keys, seen = np.unique(keys, return_counts=True)
+                    held.append((keys, seen * learned, seen))
+                if sum(len(keys) for keys, *_ in held[1:]) > _HELD_COUNTS / 2:
+                    held = [_added(held)]
+                if len(held[0][0]) > _HELD_COUNTS:
+                    yield from pa.table(list(held.pop(0)), _COUNTS).to_batches(1 << 16)
     if held:
-        yield from added(held).to_batches(1 << 16)
+        yield from pa.table(list(_added(held)), _COUNTS).to_batches(1 << 16)
+
+
+def _added(tables: list[tuple]) -> tuple:
+    """Tables of sorted keys and their counts, merged into one."""
+    keys, *counts = (np.concatenate(column) for column in zip(*tables))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], *(np.add.reduceat(column[order], firsts) for column in counts)
 
 
 def _score(common: Broadcast, depth: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Sum up each text's common keys, and list its rare ones."""
     common_keys, log10p, is_known = common.value
-    index = pd.Index(common_keys)
-    # A key that is not found gets the place -1, and so these last values.
-    log10p, is_known = np.append(log10p, 0.0), np.append(is_known, False)
 
-    def look_up(keys: np.ndarray, starts: np.ndarray) -> tuple:
-        places = index.get_indexer(keys)
-        missing = np.flatnonzero(places < 0)
-        rare = np.split(keys[missing], np.searchsorted(missing, starts[1:-1]))
-        return places, np.add.reduceat(log10p[places], starts[:-1]).tolist(), rare
+    def look_up(keys: np.ndarray, starts: np.ndarray, *columns: np.ndarray) -> tuple:
+        """Per text: its keys that are not common, and each column's sum over the others."""
+        codes, different = pd.factorize(keys, size_hint=len(keys) // 8)
+        places = np.searchsorted(common_keys, different)
+        is_found = places < len(common_keys)
+        is_found[is_found] = common_keys[places[is_found]] == different[is_found]
+        missing = np.flatnonzero(~is_found[codes])
+        sums = []
+        for column in columns:
+            values = np.zeros(len(different), np.result_type(column, np.int64))
+            values[is_found] = column[places[is_found]]
+            sums.append(np.add.reduceat(values[codes], starts[:-1]).tolist())
+        return np.split(keys[missing], np.searchsorted(missing, starts[1:-1])), *sums
 
     for chunk in in_chunks(rows, lambda row: len(row[0])):
         texts, *carried = zip(*chunk)
         tokens, starts = _tokens(texts)
-        places, base_scores, rare_tokens = look_up(tokens, starts)
-        n_known = np.add.reduceat(is_known[places], starts[:-1], dtype=np.int64).tolist()
-        _, scores, rare_grams = look_up(*_grams(texts, depth))
+        rare_tokens, base_scores, n_known = look_up(tokens, starts, log10p, is_known)
+        rare_grams, scores = look_up(*_grams(texts, depth), log10p)
         sizes = map(len, texts), np.diff(starts).tolist()
         rare_keys = map(np.concatenate, zip(rare_tokens, rare_grams))
         yield from zip(*carried, *sizes, n_known, base_scores, scores, rare_keys)

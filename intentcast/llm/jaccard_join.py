@@ -21,9 +21,12 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from intentcast.functions.sql import rows_of
 from intentcast.llm import shingles
 from intentcast.llm.components import connected_components
 from intentcast.llm.frames import Workspace, compact, lookup
@@ -32,18 +35,17 @@ from intentcast.llm.tasks import map_rows, utf8
 from intentcast.operators.skew import broadcast_if_small, salted_join, spare_name
 from intentcast.session import materialize, shuffle_partitions
 
-# These three change the cost of the join, never its result.
+# These change the cost of the join, never its result.
 CROWD = 32  # a step that finds more sets than this is worth avoiding
 BLOCK_SHINGLES = 300_000
 _SET_OVERHEAD = 100  # what a set adds to its block besides its shingles
+_SIEVE_WORDS = 1 << 21
 
 _SETS = (
     "node long, doc_id long, digest binary, size long, band int, is_home boolean, steps int, "
     "signatures array<long>"
 )
-_DELETIONS = (
-    "band int, node long, size long, spare int, segments array<long>, signatures array<long>"
-)
+_DELETIONS = "signature long, deletions array<long>"
 
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -151,58 +153,59 @@ class _Join:
 
     def _plans(self, sets: DataFrame) -> DataFrame:
         """Rows of `node`, `size`, the keys that it `probes`, and its `postings` in the index."""
-
-        def whole_segments(chosen: DataFrame) -> DataFrame:
-            segment = "posexplode(signatures) AS (segment, signature)"
-            return chosen.selectExpr("band", "node", "size", "spare", segment, "false AS is_cut")
-
-        single = sets.withColumn("spare", F.size("signatures") - F.col("steps"))
-        plans = self._allocate(whole_segments(single), depth=1)
+        lists = _lists(sets).where("count > 1").withColumn("steps", F.array(_equal_step(depth=1)))
+        plans = self._allocate(sets, lists, depth=1)
         crowded = plans.where(F.col("most_found") > CROWD).select("node", "band")
         if not crowded.count():
             return plans
 
-        double = sets.join(broadcast_if_small(crowded), ["node", "band"])
-        double = double.withColumn("spare", 2 * F.size("signatures") - F.col("steps"))
-        texts = double.join(self._words, "node").select("text", "band", "node", "size", "spare")
-        cuts = compact(self._map(texts, shingles.list_deletions, _DELETIONS))
-        cut = "inline(arrays_zip(segments, signatures)) AS (segment, signature)"
-        cuts = cuts.selectExpr("band", "node", "size", "spare", cut, "true AS is_cut")
+        sets = compact(sets.join(broadcast_if_small(crowded), ["node", "band"]))
+        replanned = self._allocate(sets, self._lists_with_neighbours(sets), depth=2)
         unless_crowded = F.when(F.col("most_found") <= CROWD, F.col("probes"))
-        replanned = self._allocate(whole_segments(double).unionByName(cuts), depth=2)
         return plans.withColumn("probes", unless_crowded).unionByName(replanned)
 
-    def _allocate(self, entries: DataFrame, depth: int) -> DataFrame:
-        """Let each set skip the `spare` costliest of its steps, of which a segment has `depth`.
+    def _lists_with_neighbours(self, sets: DataFrame) -> DataFrame:
+        """The lists of some sets, each with a second step to the lists one shingle away.
+
+        A neighbourhood belongs to a list and not to its members, so it is indexed once however many
+        near copies share it. A list finds the smaller ones by their own keys, and the larger ones
+        by a key under which those post themselves.
+        """
+        lists = compact(_lists(sets))
+        texts = lookup(self._words, sets.select("node", "band"), "node", "node", "inner")
+        listing = partial(shingles.list_deletions, _sieve(lists))
+        deletions = self._map(texts.select("text", "band"), listing, _DELETIONS)
+        deletions = deletions.dropDuplicates(["signature"]).join(lists, "signature")
+        deletions = deletions.selectExpr("signature larger", "count", "explode(deletions) smaller")
+        near = lookup(compact(deletions), lists.toDF("smaller", "n"), "smaller", "larger", "inner")
+        downwards = {"signature": "larger", "n": "n", "smaller": "smaller"}
+        upwards = {"signature": "smaller", "n": "count", "smaller": "BIGINT(NULL)"}
+        near = near.selectExpr(rows_of([downwards, upwards]))
+        near = near.groupBy("signature").agg(F.sum("n"), F.collect_list("smaller"))
+
+        smaller = F.coalesce("smaller", F.array().cast("array<long>"))
+        to_larger = F.xxhash64("signature", F.lit("larger"))
+        second_step = F.struct(
+            # It costs what both steps find, so it is never kept without the first.
+            (F.col("count") - 1 + F.coalesce("n_near", F.lit(0))).alias("cost"),
+            F.array_append(F.transform(smaller, lambda s: _key(s, 2)), to_larger).alias("probes"),
+            F.transform(smaller, lambda s: F.xxhash64(s, F.lit("larger"))).alias("postings"),
+        )
+        lists = lists.join(near.toDF("signature", "n_near", "smaller"), "signature", "left")
+        steps = F.array(_equal_step(depth=2), second_step).alias("steps")
+        return lists.where("count > 1 OR n_near > 0").select("signature", "count", steps)
 
-        An entry is the signature of a whole segment, or of one that `is_cut` by a shingle. The cost
-        of a step is the number of entries that it finds. A set whose steps find none gets no row.
+    def _allocate(self, sets: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
+        """Let each set skip the costliest of the `depth` steps per segment that it does not need.
+
+        The cost of a step is the number of sets that it finds. `lists` has the `steps` of every
+        segment that finds any. A set whose remaining steps find none gets no row.
         """
-        lists = entries.groupBy("signature").agg(F.count_if(~F.col("is_cut")), F.count("*"))
-        lists = lists.toDF("signature", "whole", "count").where("whole > 0 AND count > 1")
-        lists = compact(lists)
-        listed = salted_join(entries, lists, "signature", "node", sizes=lists).repartition("node")
-
-        def key(is_cut: Column) -> Column:
-            return F.xxhash64("signature", is_cut, F.lit(depth))
-
-        is_cut, whole, count = F.col("is_cut"), F.col("whole"), F.col("count")
-        equal_cost = F.sum(F.when(is_cut, 0).otherwise(whole - 1))
-        equal_keys = F.collect_list(F.when(~is_cut & (whole > 1), key(is_cut)))
-        # A second step costs what both find, so it is never kept without the first.
-        near_cost = F.sum(F.when(is_cut, whole).otherwise(count - 1))
-        near_keys = F.collect_list(F.when(count > whole, key(~is_cut)))
-        steps = [
-            (equal_cost, equal_keys, F.collect_list(F.when(~is_cut, key(is_cut)))),
-            (near_cost, near_keys, F.collect_list(F.when(is_cut, key(is_cut)))),
-        ]
-        steps = [
-            F.struct(cost.alias("cost"), probes.alias("probes"), postings.alias("postings"))
-            for cost, probes, postings in steps[:depth]
-        ]
-        of_set = ["node", "band", "size", "spare"]
-        segments = listed.groupBy(*of_set, "segment").agg(F.array(*steps).alias("steps"))
-        steps = segments.select(*of_set, "segment", F.posexplode("steps").alias("turn", "step"))
+        lists, of_set = compact(lists), ["node", "band", "size", "spare"]
+        sets = sets.withColumn("spare", depth * F.size("signatures") - F.col("steps"))
+        segments = sets.select(*of_set, F.posexplode("signatures").alias("segment", "signature"))
+        listed = salted_join(segments, lists, "signature", "node", sizes=lists).repartition("node")
+        steps = listed.select(*of_set, "segment", F.posexplode("steps").alias("turn", "step"))
 
         order = F.desc("step.cost"), F.desc("turn"), "segment"
         is_taken = F.row_number().over(Window.partitionBy(of_set).orderBy(*order)) > F.col("spare")
@@ -308,6 +311,30 @@ class _Join:
         return lookup(self._sets.where("is_home"), compact(named), "digest", "node")
 
 
+def _lists(sets: DataFrame) -> DataFrame:
+    """The `count` of sets that have each segment `signature`."""
+    return sets.select(F.explode("signatures").alias("signature")).groupBy("signature").count()
+
+
+def _sieve(lists: DataFrame) -> Broadcast:
+    """A bitmap of fixed size with a bit set for each signature. The fuller, the less it spares."""
+    word = F.pmod(F.shiftright("signature", 6), _SIEVE_WORDS)
+    filled = lists.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, INT(signature & 63)))")).toArrow()
+    bitmap = np.zeros(_SIEVE_WORDS, np.int64)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    return lists.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _key(signature: Column, depth: int) -> Column:
+    return F.xxhash64(signature, F.lit(depth))
+
+
+def _equal_step(depth: int) -> Column:
+    """The step by which the members of a list find each other."""
+    own = F.array(_key(F.col("signature"), depth))
+    return F.struct((F.col("count") - 1).alias("cost"), own.alias("probes"), own.alias("postings"))
+
+
 def _count(name: str) -> Column:
     return F.count("*").alias(name)
 

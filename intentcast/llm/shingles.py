@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from itertools import count, groupby, pairwise
 
 import numpy as np
+from pyspark import Broadcast
 
 from intentcast.llm.tasks import in_chunks
 from intentcast.llm.words import NON_SPACE, Words, distinct, scramble
 
+_REMEMBERED_SEGMENTS = 500_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -59,15 +62,30 @@ def describe_sets(similarity: Similarity, rows: Iterable[tuple]) -> Iterator[tup
             yield *carried, size, band, band == bands[-1], similarity.steps(size, band), signatures
 
 
-def list_deletions(similarity: Similarity, rows: Iterable[tuple]) -> Iterator[tuple]:
-    """(text, band, ...) -> (band, ..., each shingle's segment, that one's signature without it)."""
-    for (_, band, *carried), shingles in _hashed_sets(similarity, rows):
+def list_deletions(sieve: Broadcast, similarity: Similarity, rows: Iterable) -> Iterator[tuple]:
+    """(text, band) -> (a segment's signature, its signatures without one shingle each).
+
+    `sieve` is a bitmap in 64-bit words, in which every whole signature has set the bit of its
+    remainder; a deletion whose bit is clear matches none and is left out. Near copies share most
+    segments, and a segment that was listed lately is not listed again.
+    """
+    listed = set()
+    for (_, band), shingles in _hashed_sets(similarity, rows):
         signatures, segments = _partition(similarity, shingles, band)
-        yield band, *carried, segments, (signatures[segments] - shingles).view(np.int64)
+        deletions = (signatures[segments] - shingles).view(np.int64)
+        may_match = sieve.value[(deletions >> 6) % len(sieve.value)] >> (deletions & 63) & 1 == 1
+        deletions, segments = deletions[may_match], segments[may_match]
+        bounds = np.searchsorted(segments, range(len(signatures) + 1)).tolist()
+        for signature, (first, end) in zip(signatures.view(np.int64).tolist(), pairwise(bounds)):
+            if first < end and signature not in listed:
+                listed.add(signature)
+                yield signature, deletions[first:end]
+        if len(listed) > _REMEMBERED_SEGMENTS:
+            listed.clear()
 
 
 def _hashed_sets(similarity: Similarity, rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Each row, which starts with a text, and the hashes of its different shingles."""
+    """Each row, which starts with a text, and the sorted hashes of its different shingles."""
     factors = scramble(np.arange(1, similarity.shingle_words + 1, dtype=np.uint64)) | 1
     for chunk in in_chunks(rows, lambda row: len(row[0])):
         words = Words([row[0] for row in chunk], NON_SPACE)

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from intentcast.config import PAIR_CUTOFF
+from intentcast.config import PAIR, PAIR_CUTOFF
 from intentcast.features.pair_table import pair_table
 from intentcast.features.user_table import user_table
 from intentcast.functions.periods import daily_cutoffs
@@ -82,6 +82,12 @@ def test_seven_cutoffs_take_the_scans_of_one_and_copy_no_raw_event(spark, awkwar
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", seven)
 
 
+def test_rows_per_cutoff_are_shuffled_once_by_user_and_once_by_product(spark, awkward_dir, plan_of):
+    plan = plan_of(pair_table(Shop.read(spark, awkward_dir), daily_cutoffs(PAIR_CUTOFF, 7)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert sum(all(f"{key}#" in row for key in (*PAIR, "cutoff")) for row in shuffled) == 2
+
+
 def test_nothing_is_broadcast_beyond_the_limit(spark, awkward_dir, plan_of):
     with session_settings(spark, {BROADCAST_ROWS[0]: "0"}):
         assert "Broadcast" not in plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF]))

@@ -8,13 +8,13 @@ from math import exp
 
 import pytest
 
-from intentcast.config import PAIR, PAIR_CUTOFF, PairSettings, UserSettings
+from intentcast.config import PAIR, PAIR_CUTOFF, SCORING_CUTOFF, PairSettings, UserSettings
 from intentcast.features.events import ordered
 from intentcast.features.pair_table import PAIR_LAYOUT, pair_table
 from intentcast.features.user_table import USER_LAYOUT, running_tallies, user_features, user_table
 from intentcast.functions.sql import aggregate, literal_table
 from intentcast.models import metrics
-from intentcast.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
+from intentcast.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
 from intentcast.plans.datasets import holdout_split
 from intentcast.plans.profiles import one_hot_vocabularies, product_profile
 from intentcast.plans.quality import input_quality_report
@@ -141,6 +141,19 @@ def test_splitting_the_crawler_and_the_best_seller_changes_no_feature(spark, awk
         assert_matches_definition(PAIR_LAYOUT.compact(table), awkward_dir, "pair_training_set")
 
 
+def test_a_month_of_candidates_takes_as_many_tasks_as_its_rows_need(spark, sample_dir):
+    settings = {
+        TASK_ROWS[0]: "4000",
+        HOT_KEY_ROWS[0]: "1",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with session_settings(spark, settings):
+        month = PairSettings(window_days=31)
+        table = pair_table(Shop.read(spark, sample_dir), [SCORING_CUTOFF], month)
+        assert table.rdd.getNumPartitions() > 4
+        assert_matches_definition(PAIR_LAYOUT.compact(table), sample_dir, "pair_scoring_set_31d")
+
+
 @pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir"])
 def test_the_holdout_split_covers_exactly_the_labelled_candidates(spark, request, shop):
     data_dir = request.getfixturevalue(shop)

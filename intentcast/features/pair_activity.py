@@ -145,8 +145,8 @@ def ranked_pairs(
     scoring = (f"{is_action(slot.action)} AND decay_{slot.days} > 0" for slot in slots(windows))
     last_places = array(f"CAST({count_where(condition)} + 1 AS INT)" for condition in scoring)
 
-    def ranked(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
-        return _ranked(rows, key, members.where(competes).select(scored), scores, hot[key], tasks)
+    def dealt(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
+        return _dealt(rows, key, members.where(competes).select(scored), scores, hot[key], tasks)
 
     def with_side(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
         columns = {f"last_{RANK_NAME[key]}": last_places, "is_needed": f"bool_or({is_returned})"}
@@ -155,9 +155,11 @@ def ranked_pairs(
             side = side.join(details[key], [key, "cutoff"], "left")
         return _with_side(rows, deal_copies(side, key, hot[key], tasks), key)
 
+    rows = _with_user_ranks(dealt(rows, "user_id", by_type), scores, hot["user_id"])
     # Mere rivals have no label and get no rank; they go no further than their user.
-    rows = ranked(rows, "user_id", by_type).where("label IS NOT NULL OR rank_in_user IS NOT NULL")
-    rows = ranked(with_side(rows, "user_id", by_type), "sku_id", wanted)
+    rows = rows.where("label IS NOT NULL OR rank_in_user IS NOT NULL")
+    rows = dealt(with_side(rows, "user_id", by_type), "sku_id", wanted)
+    rows = _with_item_rank_rows(rows, scores, hot["sku_id"])
 
     of_type = f"struct({', '.join(name for name in _PER_TYPE if name in rows.columns)})"
     gathered = {
@@ -165,9 +167,12 @@ def ranked_pairs(
         "active_from": "min(active_from)",
         "label": "max(label)",
         "per_user_id": "any_value(per_user_id, true)",
+        "rank_in_item": _map_of("_slot", "rank_in_item", "_slot IS NOT NULL"),
+    }
+    maps = {
+        "rank_in_user": _map_of("action_type", "rank_in_user", "rank_in_user IS NOT NULL"),
+        "measures": _map_of("action_type", of_type, "label IS NOT NULL"),
     }
-    maps = {name: _per_type(name, f"{name} IS NOT NULL") for name in RANK_NAME.values()}
-    maps["measures"] = _per_type(of_type, "label IS NOT NULL")
     pairs = aggregate(rows, ["sku_id", "_salt", "cutoff", "user_id"], gathered | maps)
     pairs = with_side(pairs.where(is_returned), "sku_id", wanted)
 
@@ -176,11 +181,14 @@ def ranked_pairs(
         for name in maps
         for action, code in ACTION_TYPES.items()
     }
+    for action, code in ACTION_TYPES.items():
+        own_slots = range(code * len(scores), (code + 1) * len(scores))
+        each_type[f"rank_in_item_of_{action}"] = array(f"rank_in_item[{n}]" for n in own_slots)
     own = *KEY, "brand", "active_from", "label"
     return pairs.selectExpr(*own, "per_user_id.*", "per_sku_id.*", *named(each_type))
 
 
-def _ranked(
+def _dealt(
     rows: DataFrame,
     key: str,
     scored: DataFrame,
@@ -188,18 +196,51 @@ def _ranked(
     hot: Sequence[int],
     tasks: int,
 ) -> DataFrame:
-    """Add the ranks within an id to the rows that have a label, leaving them dealt by that id.
+    """Shuffle the rows by an id, to be ranked within it.
 
-    The `hot` ids are ranked apart, from their rows in `scored`. Those ranks join the one shuffle as
-    rows of their own, so that no other id's rows are read or shuffled twice.
+    The `hot` ids are ranked `_apart`, from their rows in `scored`. Those ranks join the one shuffle
+    as rows of their own, so that no other id's rows are read or shuffled twice.
     """
-    is_hot, group = is_in(key, hot), [key, "cutoff", "action_type"]
-    ranks = f"IF(label IS NULL OR {is_hot}, NULL, {window_ranks([*group, '_salt'], scores)})"
     if hot:
-        apart = with_ladder_ranks(scored.where(is_hot), "_apart", group, scores)
-        rows, ranks = _union(rows, apart.drop(*scores)), f"coalesce(_apart, {ranks})"
-    rows = deal_rows(rows, key, hot, _MEMBER[key], tasks)
-    return rows.selectExpr("*", f"{ranks} AS {RANK_NAME[key]}").drop("_apart")
+        group = [key, "cutoff", "action_type"]
+        apart = with_ladder_ranks(scored.where(is_in(key, hot)), "_apart", group, scores)
+        rows = _union(rows, apart.drop(*scores))
+    return deal_rows(rows, key, hot, _MEMBER[key], tasks)
+
+
+def _with_user_ranks(rows: DataFrame, scores: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Add the array `rank_in_user` to those of the rows, dealt by user, that have a label."""
+    ranks = window_ranks(["user_id", "cutoff", "action_type", "_salt"], scores)
+    ranks = f"IF(label IS NULL OR {is_in('user_id', hot)}, NULL, {ranks})"
+    if hot:
+        ranks = f"coalesce(_apart, {ranks})"
+    return rows.selectExpr("*", f"{ranks} AS rank_in_user").drop("_apart")
+
+
+def _with_item_rank_rows(rows: DataFrame, scores: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Add to the rows, dealt by product, a narrow one per `rank_in_item` and its `_slot`.
+
+    The rows are wide by now, and a sort per score would hold that many copies of them. This way one
+    sort ranks all scores. A score of 0 needs no row, since it takes its product's last place.
+    """
+    group = ["sku_id", "_salt", "cutoff"]
+    ids = [*group, "user_id", "action_type"]
+    carried = [name for name in rows.columns if name not in (*ids, *scores, "_apart")]
+    score = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(scores))
+    columns = {name: f"IF(_score_no IS NULL, {name}, NULL)" for name in carried} | {
+        "_slot": f"action_type * {len(scores)} + _score_no",
+        "_score": f"IF(label IS NULL OR {is_in('sku_id', hot)}, NULL, CASE _score_no {score} END)",
+        "_apart": "_apart[_score_no]" if hot else "INT(NULL)",
+    }
+    numbers = array(["NULL", *map(literal, range(len(scores)))])
+    needs_rank = "_score > 0 OR _apart IS NOT NULL OR (_score = 0 AND sku_id IS NULL)"
+    rank = f"rank() OVER (PARTITION BY {', '.join(group)}, _slot ORDER BY _score DESC)"
+    return (
+        rows.selectExpr("*", f"explode({numbers}) AS _score_no")
+        .selectExpr(*ids, *named(columns))
+        .where(f"_slot IS NULL OR {needs_rank}")
+        .selectExpr("*", f"coalesce(_apart, {rank}) AS rank_in_item")
+    )
 
 
 def _with_side(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
@@ -212,9 +253,9 @@ def _with_side(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
     return joined.drop("_salt", "_id", "_share", "_cutoff")
 
 
-def _per_type(value: str, condition: str) -> str:
-    """Aggregate: a map from the action type to a value of the rows that meet the condition."""
-    return f"map_from_entries(collect_list(IF({condition}, struct(action_type, {value}), NULL)))"
+def _map_of(key: str, value: str, condition: str) -> str:
+    """Aggregate: a map from a key to a value of the rows that meet the condition."""
+    return f"map_from_entries(collect_list(IF({condition}, struct({key}, {value}), NULL)))"
 
 
 def _union(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from intentcast.config import PAIR, PAIR_CUTOFF
+from intentcast.config import PAIR, PAIR_CUTOFF, PairSettings
 from intentcast.features.pair_table import pair_table
 from intentcast.features.user_table import user_table
 from intentcast.functions.periods import daily_cutoffs
@@ -88,6 +88,12 @@ def test_rows_per_cutoff_are_shuffled_once_by_user_and_once_by_product(spark, aw
     assert sum(all(f"{key}#" in row for key in (*PAIR, "cutoff")) for row in shuffled) == 2
 
 
+def test_rows_that_carry_their_user_are_ranked_in_one_sort(spark, awkward_dir, plan_of):
+    settings = PairSettings(window_days=31)
+    plan = plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF], settings))
+    assert len(re.findall(r"^\(\d+\) Window\nInput .*per_user_id#", plan, re.MULTILINE)) == 1
+
+
 def test_nothing_is_broadcast_beyond_the_limit(spark, awkward_dir, plan_of):
     with session_settings(spark, {BROADCAST_ROWS[0]: "0"}):
         assert "Broadcast" not in plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF]))

@@ -7,7 +7,7 @@ on narrow rows, one per pair and type that occurs, and spread into columns at th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,17 @@ from intentcast.functions.measures import (
     makes_candidate,
     slots,
 )
-from intentcast.functions.periods import AT_MIDNIGHT, EVENT_DATE, Period, age_days, days_back
+from intentcast.functions.periods import Period, age_days
 from intentcast.functions.sql import Columns, aggregate, array, count_where, is_in, literal, named
 from intentcast.operators.ranking import window_ranks, with_ladder_ranks, with_ranks
-from intentcast.operators.skew import broadcast_limit, deal_copies, deal_rows, hot_keys, task_rows
+from intentcast.operators.skew import (
+    broadcast_limit,
+    deal_copies,
+    deal_rows,
+    hot_keys,
+    rows_and_large_keys,
+    task_rows,
+)
 from intentcast.session import materialize, tasks_for
 
 KEY = (*PAIR, "cutoff")
@@ -57,23 +64,26 @@ def activity_by_type(
     """
     past = Period.spanning(Period.before(cutoff, span) for cutoff in cutoffs)
     events = events_and_outcomes(actions, past, label_days)
-    events = events.selectExpr("* EXCEPT (action_type)", f"{KNOWN_TYPE} AS action_type")
-    events = _by_day(events)
     # An event is copied to at most `span` cutoffs, but only once it is in the task of its pair.
-    copies = events.count() * min(len(cutoffs), span)
-    tasks = tasks_for(events.sparkSession, copies, 2 * task_rows(events))
+    copies = min(len(cutoffs), span)
+    size, crawlers = rows_and_large_keys(events, "user_id", task_rows(events) // copies)
+    tasks = tasks_for(events.sparkSession, size * copies, 2 * task_rows(events))
+    moment = Period(past.start, past.end + timedelta(label_days)).moment
+    events = events.selectExpr(
+        *PAIR, f"{KNOWN_TYPE} AS action_type", "cate", "brand", f"{moment} AS moment"
+    )
     if len(cutoffs) > 1:
         events = aggregate(events, events.columns, {"n": "count(1)"})
     else:
         events = events.selectExpr("*", "1L AS n")
+    days_back = f"datediff(cutoff, {literal(past.start)}) - shiftright(moment, 1)"
     events = (
-        # Ranges keep a user's rows together and still split a crawler's.
-        events.repartitionByRange(tasks, *PAIR)
+        deal_rows(events, "user_id", crawlers, "sku_id", tasks)
         .sortWithinPartitions(*PAIR, "action_type")
         .selectExpr("*", f"explode({array(map(literal, cutoffs))}) AS cutoff")
-        .selectExpr("*", f"{days_back('cutoff')} AS days_back")
+        .selectExpr("*", f"{days_back} AS days_back")
         .where(f"days_back BETWEEN IF({IS_ORDER}, {1 - label_days}, 1) AND {span}")
-        .selectExpr("*", f"IF(days_back > 0 AND {ATTRIBUTED}, {age_days('cutoff')}, NULL) AS age")
+        .selectExpr("*", f"IF(days_back > 0 AND {ATTRIBUTED}, days_back - moment % 2, NULL) AS age")
     )
 
     def events_where(condition: str) -> str:
@@ -92,17 +102,7 @@ def activity_by_type(
         **{f"decay_{days}": decay(days) for days in windows},
         "label": "max(IF(days_back > 0, 0, 1))",
     }
-    return aggregate(events, [*KEY, "action_type"], columns)
-
-
-def _by_day(events: DataFrame) -> DataFrame:
-    """The events, with those that every cutoff treats alike made equal.
-
-    Only the day matters and whether it was midnight, so all other times become noon.
-    """
-    hours = f"IF({AT_MIDNIGHT}, INTERVAL 0 HOURS, INTERVAL 12 HOURS)"
-    time = f"to_timestamp_ntz({EVENT_DATE}) + {hours} AS action_time"
-    return events.selectExpr(*PAIR, "action_type", "cate", "brand", time)
+    return aggregate(events, [*KEY, "action_type", "_salt"], columns).drop("_salt")
 
 
 def ranked_pairs(

@@ -6,11 +6,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from intentcast.functions.sql import array
+from intentcast.functions.sql import array, literal
 
 EVENT_DATE = "CAST(action_time AS DATE)"
 AT_MIDNIGHT = f"action_time = CAST({EVENT_DATE} AS TIMESTAMP_NTZ)"
 
+# Comparing with more midnights than this generates a method that is too long for the JIT compiler.
+_COMPARED_DAYS = 48
+
 
 @dataclass(frozen=True)
 class Period:
@@ -40,6 +43,25 @@ class Period:
         """Whether an event lies in the period, in a form that Parquet scans can apply."""
         return f"action_time >= {midnight(self.start)} AND action_time < {midnight(self.end)}"
 
+    @property
+    def moment(self) -> str:
+        """When in the period an event happened, as far as any cutoff can tell the difference.
+
+        That is twice the number of its day, from 0, plus 1 unless it was at the very midnight.
+        Bisecting the midnights costs a fraction of converting the time to a date.
+        """
+
+        def among(days: range) -> str:
+            half = len(days) // 2
+            start = midnight(self.start + timedelta(days[half]))
+            if not half:
+                return f"IF(action_time = {start}, {2 * days[0]}, {2 * days[0] + 1})"
+            return f"IF(action_time < {start}, {among(days[:half])}, {among(days[half:])})"
+
+        if 0 < (length := (self.end - self.start).days) <= _COMPARED_DAYS:
+            return among(range(length))
+        return f"(2 * datediff({EVENT_DATE}, {literal(self.start)}) + IF({AT_MIDNIGHT}, 0, 1))"
+
 
 def midnight(day: date) -> str:
     """The first instant of a day."""

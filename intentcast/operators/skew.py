@@ -47,6 +47,13 @@ def hot_keys(
     return hot
 
 
+def rows_and_large_keys(df: DataFrame, key: str, limit: int) -> tuple[int, list[int]]:
+    """From one pass: the number of rows, and the ids that have more than `limit` of them."""
+    listed = f"collect_list(IF(count > {limit}, {key}, NULL))"
+    total, large = df.groupBy(key).count().selectExpr("sum(count)", listed).first()
+    return total or 0, sorted(large)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], spread: str
 ) -> DataFrame:

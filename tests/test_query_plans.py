@@ -94,6 +94,12 @@ def test_rows_that_carry_their_user_are_ranked_in_one_sort(spark, awkward_dir, p
     assert len(re.findall(r"^\(\d+\) Window\nInput .*per_user_id#", plan, re.MULTILINE)) == 1
 
 
+def test_a_pair_table_neither_samples_the_log_nor_converts_its_times(spark, awkward_dir, plan_of):
+    plan = plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF], labelled=True))
+    assert "rangepartitioning" not in plan
+    assert "cast(action_time" not in plan
+
+
 def test_nothing_is_broadcast_beyond_the_limit(spark, awkward_dir, plan_of):
     with session_settings(spark, {BROADCAST_ROWS[0]: "0"}):
         assert "Broadcast" not in plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -82,6 +83,13 @@ def test_seven_cutoffs_take_the_scans_of_one_and_copy_no_raw_event(spark, awkwar
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", seven)
 
 
+def test_weekly_cutoffs_take_the_shuffles_of_one(spark, awkward_dir, plan_of):
+    shop = Shop.read(spark, awkward_dir)
+    weekly = [PAIR_CUTOFF - timedelta(back) for back in (19, 14, 12, 7, 5, 0)]
+    one, six = (plan_of(pair_table(shop, cutoffs)) for cutoffs in ([PAIR_CUTOFF], weekly))
+    assert steps(six, "Exchange") == steps(one, "Exchange")
+
+
 def test_rows_per_cutoff_are_shuffled_once_by_user_and_once_by_product(spark, awkward_dir, plan_of):
     plan = plan_of(pair_table(Shop.read(spark, awkward_dir), daily_cutoffs(PAIR_CUTOFF, 7)))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)

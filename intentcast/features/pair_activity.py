@@ -250,8 +250,9 @@ def _with_side(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
     others = ", ".join(name for name in side.columns if name not in (key, "_salt", "cutoff"))
     # As a join key, the cutoff would have Spark shuffle both tables again.
     match = F.expr(f"{key} = _id AND _salt = _share AND datediff(cutoff, _cutoff) = 0")
-    joined = rows.join(side.selectExpr(*own, f"struct({others}) AS per_{key}"), match, "left")
-    return joined.drop("_salt", "_id", "_share", "_cutoff")
+    # A task has fewer ids than rows, so hashing its ids takes less than sorting its wide rows.
+    side = side.selectExpr(*own, f"struct({others}) AS per_{key}").hint("shuffle_hash")
+    return rows.join(side, match, "left").drop("_salt", "_id", "_share", "_cutoff")
 
 
 def _map_of(key: str, value: str, condition: str) -> str:

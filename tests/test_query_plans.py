@@ -102,6 +102,12 @@ def test_rows_that_carry_their_user_are_ranked_in_one_sort(spark, awkward_dir, p
     assert len(re.findall(r"^\(\d+\) Window\nInput .*per_user_id#", plan, re.MULTILINE)) == 1
 
 
+def test_ranked_rows_are_not_sorted_again_to_meet_their_details(spark, awkward_dir, plan_of):
+    plan = plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF]))
+    joins = re.findall(r"^\(\d+\) (\w+Join).*\nLeft keys .*_salt#", plan, re.MULTILINE)
+    assert joins == ["ShuffledHashJoin"] * 2
+
+
 def test_a_pair_table_neither_samples_the_log_nor_converts_its_times(spark, awkward_dir, plan_of):
     plan = plan_of(pair_table(Shop.read(spark, awkward_dir), [PAIR_CUTOFF], labelled=True))
     assert "rangepartitioning" not in plan

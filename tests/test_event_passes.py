@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
+from intentcast.config import PAIR_BOOSTING
+from intentcast.features import store
 from intentcast.features.pair_activity import activity_by_type
 from intentcast.functions.periods import Period, midnight
 from intentcast.operators.skew import TASK_ROWS
+from intentcast.plans.model_studies import pair_model_ageing
 from intentcast.session import session_settings
 
 CUTOFF = date(2016, 3, 30)
@@ -36,3 +41,10 @@ def test_only_a_crawler_is_split_over_several_tasks(spark):
     found = rows.selectExpr("user_id", "cnt[0] AS n", "spark_partition_id() AS task").toPandas()
     assert (len(found), found.n.sum()) == (600, 1000)
     assert (found.groupby("user_id").task.nunique() > 1).tolist() == [True] + [False] * 10
+
+
+def test_an_ageing_study_builds_all_its_tables_in_one_pass(spark, awkward_dir):
+    with patch.object(store, "pair_table", wraps=store.pair_table) as built:
+        weeks = pair_model_ageing(spark, awkward_dir, boosting=replace(PAIR_BOOSTING, max_trees=1))
+    assert [len(call.args[1]) for call in built.call_args_list] == [4]
+    assert sorted(week.model_age_days for week in weeks.collect()) == [5, 12, 19]

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from intentcast.config import ACTION_TYPES, USER_FEATURES, UserSettings
-from intentcast.features.events import ordered, user_events_in, with_label, without_repeats
-from intentcast.features.layout import Layout
+from intentcast.features.events import (
+    events_and_outcomes,
+    order_label,
+    user_events_in,
+    without_repeats,
+)
+from intentcast.features.layout import LABEL, Layout
 from intentcast.features.profiles import registered_user_codes
 from intentcast.functions.encoding import TENURE_CODES, USER_CODES, Vocabulary, one_hot
 from intentcast.functions.measures import (
@@ -57,20 +63,20 @@ def user_table(
     """One row per user active in the window before the cutoff, with the columns of `user_layout`.
 
     The long history needs only six counts, so it is aggregated apart from the short window, which
-    needs a hundred. Both end up partitioned by user and join without a further shuffle.
+    needs a hundred. Both end up partitioned by user and join without a further shuffle. The labels
+    come with the history, which spares them a pass over the log.
     """
     if settings.drop_repeats:
         actions = without_repeats(actions)
     window, history = _periods(cutoff, settings)
     recent = _with_age(user_events_in(actions, window), window)
+    label_days = settings.label_days if labelled else 0
+    outcome = {LABEL: order_label(cutoff, label_days)} if labelled else {}
+    events = events_and_outcomes(actions, Period.spanning([history, window]), label_days)
     tallies = aggregate(recent, ["user_id"], _recent_tallies(window)).join(
-        aggregate(user_events_in(actions, history, window), ["user_id"], _history_tallies(history)),
-        "user_id",
+        aggregate(events, ["user_id"], _history_tallies(history) | outcome), "user_id"
     )
-    table = user_features(tallies, users, cutoff, codes)
-    if labelled:
-        table = with_label(table, ordered(actions, cutoff, ["user_id"], settings.label_days))
-    return table
+    return user_features(tallies, users, cutoff, codes, carry=list(outcome))
 
 
 def running_tallies(
@@ -84,13 +90,20 @@ def running_tallies(
 
 
 def user_features(
-    tallies: DataFrame, users: DataFrame, cutoff: date, codes: Vocabulary = USER_CODES
+    tallies: DataFrame,
+    users: DataFrame,
+    cutoff: date,
+    codes: Vocabulary = USER_CODES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn tallies into features. Users without an account by the cutoff stay, with no flag set."""
+    """Turn tallies into features, which the `carry` columns follow.
+
+    Users without an account by the cutoff stay, with no flag set.
+    """
     computed = one_hot({**codes, **TENURE_CODES}) | _RECENT_RATIOS | _HISTORY_RATIOS
     features = {name: computed.get(name, name) for name in user_layout(codes).features}
     profiled = tallies.join(registered_user_codes(users, cutoff), "user_id", "left")
-    return profiled.selectExpr("user_id", *named(features))
+    return profiled.selectExpr("user_id", *named(features), *carry)
 
 
 def _periods(cutoff: date, settings: UserSettings) -> tuple[Period, Period]:

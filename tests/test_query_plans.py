@@ -72,6 +72,15 @@ def test_the_user_table_shuffles_each_input_once(spark, sample_dir, plan_of):
     assert steps(plan, "Exchange") == steps(plan, "Scan parquet")
 
 
+def test_labels_cost_the_user_table_no_further_scan(spark, awkward_dir, plan_of):
+    shop = Shop.read(spark, awkward_dir)
+    scoring, training = (
+        plan_of(user_table(shop.actions, shop.users, PAIR_CUTOFF, labelled=labelled))
+        for labelled in (False, True)
+    )
+    assert steps(training, "Scan parquet") == steps(scoring, "Scan parquet")
+
+
 def test_seven_cutoffs_take_the_scans_of_one_and_copy_no_raw_event(spark, awkward_dir, plan_of):
     shop = Shop.read(spark, awkward_dir)
     one, seven = (plan_of(pair_table(shop, daily_cutoffs(PAIR_CUTOFF, n))) for n in (1, 7))

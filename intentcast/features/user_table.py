@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,15 +23,18 @@ from intentcast.functions.measures import (
     decay_of_counts,
     is_action,
     slots,
-    trailing_counts,
     type_counts,
 )
-from intentcast.functions.periods import Period, age_days
-from intentcast.functions.sql import Columns, aggregate, count_where, literal, named
+from intentcast.functions.periods import Period
+from intentcast.functions.sql import Columns, aggregate, named
 
 _RECENT_RATIOS = conversion_ratios(USER_RATIOS, counts="recent_{}", name="{}_7d")
 _HISTORY_RATIOS = conversion_ratios(USER_RATIOS, counts="history_{}", name="{}_hist")
 
+# A tally counts a day's events in so many bits. The bits above count those at its very midnight,
+# which are a day older. One number for both halves the work per event and a stream's state.
+_COUNT_BITS = 32
+
 
 def user_layout(codes: Vocabulary) -> Layout:
     """The columns of the user tables, given the profile codes that get a column."""
@@ -63,17 +66,18 @@ def user_table(
     """One row per user active in the window before the cutoff, with the columns of `user_layout`.
 
     The long history needs only six counts, so it is aggregated apart from the short window, which
-    needs a hundred. Both end up partitioned by user and join without a further shuffle. The labels
+    needs dozens. Both end up partitioned by user and join without a further shuffle. The labels
     come with the history, which spares them a pass over the log.
     """
     if settings.drop_repeats:
         actions = without_repeats(actions)
     window, history = _periods(cutoff, settings)
-    recent = _with_age(user_events_in(actions, window), window)
+    recent = _with_day(user_events_in(actions, window), window)
+    recent = aggregate(recent, ["user_id"], _daily_tallies(settings.window_days))
     label_days = settings.label_days if labelled else 0
     outcome = {LABEL: order_label(cutoff, label_days)} if labelled else {}
     events = events_and_outcomes(actions, Period.spanning([history, window]), label_days)
-    tallies = aggregate(recent, ["user_id"], _recent_tallies(window)).join(
+    tallies = _with_measures(recent, settings.window_days).join(
         aggregate(events, ["user_id"], _history_tallies(history) | outcome), "user_id"
     )
     return user_features(tallies, users, cutoff, codes, carry=list(outcome))
@@ -84,9 +88,10 @@ def running_tallies(
 ) -> DataFrame:
     """The active users' tallies from a single aggregation, which a stream can keep current."""
     window, history = _periods(cutoff, settings)
-    events = _with_age(user_events_in(actions, history, window), window)
-    tallies = aggregate(events, ["user_id"], _recent_tallies(window) | _history_tallies(history))
-    return tallies.where("inter_num > 0")
+    events = _with_day(user_events_in(actions, history, window), window)
+    columns = _daily_tallies(settings.window_days) | _history_tallies(history)
+    tallies = aggregate(events, ["user_id"], columns).where("inter_num > 0")
+    return _with_measures(tallies, settings.window_days)
 
 
 def user_features(
@@ -110,26 +115,45 @@ def _periods(cutoff: date, settings: UserSettings) -> tuple[Period, Period]:
     return Period.before(cutoff, settings.window_days), Period(settings.history_start, cutoff)
 
 
-def _with_age(events: DataFrame, window: Period) -> DataFrame:
-    """Add the `age` of the events in the window; older events get null."""
-    age = age_days(literal(window.end))
-    return events.selectExpr("*", f"IF({window.condition}, {age}, NULL) AS age")
+def _with_day(events: DataFrame, window: Period) -> DataFrame:
+    """Add each event's `days_back` and what it `adds` to its tally; older events get null."""
+    days = (window.end - window.start).days
+    placed = events.selectExpr("*", f"IF({window.condition}, {window.moment}, NULL) AS moment")
+    return placed.selectExpr(
+        "*",
+        f"{days} - shiftright(moment, 1) AS days_back",
+        f"IF(moment % 2 = 0, {2**_COUNT_BITS + 1}L, 1L) AS adds",
+    )
 
 
-def _recent_tallies(window: Period) -> Columns:
-    ages = range((window.end - window.start).days + 1)
-    decays = {
-        f"decay_{action}": decay_of_counts(
-            count_where(f"{is_action(action)} AND age = {age}") for age in ages
-        )
-        for action in ACTION_TYPES
-    }
-    return {
-        "inter_num": "count(age)",
-        **type_counts("recent_{}", window.condition),
-        **trailing_counts(window.end),
-        **decays,
+def _daily_tallies(days: int) -> Columns:
+    """Aggregates: the window's events, and a tally for each type and day."""
+    tallies = {
+        f"tally_{slot}": f"sum(IF({is_action(slot.action)} AND days_back = {slot.days}, adds, 0L))"
+        for slot in slots(range(1, days + 1))
     }
+    return {"inter_num": "count(days_back)", **tallies}
+
+
+def _with_measures(tallies: DataFrame, days: int) -> DataFrame:
+    """Replace the daily tallies by the counts and decayed sums that follow from them."""
+
+    def events(action: str, backs: Iterable[int]) -> str:
+        return f"(({' + '.join(f'tally_{action}_{n}d' for n in backs)}) & {2**_COUNT_BITS - 1})"
+
+    def at_midnight(action: str, back: int) -> str:
+        return f"shiftright(tally_{action}_{back}d, {_COUNT_BITS})" if back else "0"
+
+    def of_age(action: str, age: int) -> str:
+        later = f"{events(action, [age + 1])} - {at_midnight(action, age + 1)}"
+        return f"({at_midnight(action, age)} + {later if age < days else 0})"
+
+    measures = {f"cnt_{slot}": events(slot.action, range(1, slot.days + 1)) for slot in slots()}
+    for action in ACTION_TYPES:
+        measures[f"recent_{action}"] = events(action, range(1, days + 1))
+        measures[f"decay_{action}"] = decay_of_counts(of_age(action, n) for n in range(days + 1))
+    others = (name for name in tallies.columns if not name.startswith("tally_"))
+    return tallies.selectExpr(*others, *named(measures))
 
 
 def _history_tallies(history: Period) -> Columns:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from intentcast.config import PAIR, PAIR_CUTOFF, PairSettings
 from intentcast.features.pair_table import pair_table
-from intentcast.features.user_table import user_table
+from intentcast.features.user_table import running_tallies, user_table
 from intentcast.functions.periods import daily_cutoffs
 from intentcast.operators.selection import top_k
 from intentcast.operators.skew import BROADCAST_ROWS
@@ -81,6 +81,12 @@ def test_labels_cost_the_user_table_no_further_scan(spark, awkward_dir, plan_of)
     assert steps(training, "Scan parquet") == steps(scoring, "Scan parquet")
 
 
+def test_a_users_running_state_is_one_number_per_type_and_day(spark, awkward_dir, plan_of):
+    plan = plan_of(running_tallies(read_table(spark, awkward_dir, "actions"), PAIR_CUTOFF))
+    per_day, of_history, of_week = 6 * 7, 6, 1
+    assert set(re.findall(r"Functions \[(\d+)\]", plan)) == {str(per_day + of_history + of_week)}
+
+
 def test_seven_cutoffs_take_the_scans_of_one_and_copy_no_raw_event(spark, awkward_dir, plan_of):
     shop = Shop.read(spark, awkward_dir)
     one, seven = (plan_of(pair_table(shop, daily_cutoffs(PAIR_CUTOFF, n))) for n in (1, 7))

Tally the history once for all tables of apply_vocabularies

Symptom: apply_vocabularies scanned the event log twelve times to build its four tables.
Evidence: six of the scans each grouped the whole history by user or by product; on 11.1 million events the run read 136,638,135 rows and shuffled 317 MB.
Fix: one scan tallies users and products for all cutoffs, and the four tables read those tallies. A pair table built alone also tallies both in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2368 -> 2045 s, shuffle 3.50 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 4.57 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 264 -> 264 MB; at 6 GB of input CPU 9586 -> 8979 s, shuffle 30.93 -> 29.28 GB, spill 0.14 -> 0.11 GB, read 53.87 -> 27.17 GB, longest task 29 -> 45 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 2382 -> 2136 s, shuffle 4.03 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 4.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 264 -> 264 MB.

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from intentcast.config import ACTION_TYPES, PAIR, PAIR_FEATURES, TRAILING_DAYS, PairSettings
 from intentcast.features import profiles
-from intentcast.features.events import events_in, user_events_in, without_repeats
+from intentcast.features.events import events_in, order_label, without_repeats
 from intentcast.features.layout import LABEL, Layout
 from intentcast.features.pair_activity import activity_by_type, activity_columns, ranked_pairs
 from intentcast.functions.encoding import (
@@ -21,6 +20,7 @@ from intentcast.functions.encoding import (
     one_hot,
 )
 from intentcast.functions.measures import (
+    IS_ORDER,
     PRODUCT_RATIOS,
     USER_RATIOS,
     conversion_ratios,
@@ -28,14 +28,15 @@ from intentcast.functions.measures import (
     trend,
     type_counts,
 )
-from intentcast.functions.periods import Period
-from intentcast.functions.sql import Columns, count_where, named
+from intentcast.functions.periods import Period, midnight
+from intentcast.functions.sql import Columns, count_where, is_in, named
 from intentcast.operators.cutoffs import aggregate_per_cutoff
+from intentcast.session import materialize
 from intentcast.sources.shop import Shop
 
 PAIR_CODES = {**USER_CODES, **PRODUCT_CODES, **COMMENT_CODES}
-_USER_RATIOS = conversion_ratios(USER_RATIOS, name="user_{}")
-_PRODUCT_RATIOS = conversion_ratios(PRODUCT_RATIOS, name="product_{}")
+_USER_RATIOS = conversion_ratios(USER_RATIOS, counts="history_{}", name="user_{}")
+_PRODUCT_RATIOS = conversion_ratios(PRODUCT_RATIOS, counts="history_{}", name="product_{}")
 _POPULARITY = {"product_events": "recent_events", "product_trend": "recent_trend"}
 
 
@@ -69,16 +70,20 @@ def pair_table(
     settings: PairSettings = PAIR_FEATURES,
     labelled: bool = False,
     codes: Vocabulary = PAIR_CODES,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """One row per cutoff and candidate pair, with the columns of `pair_layout`; nothing is null.
 
     Ranks and ratios see all categories; only the rows are limited to the target one. Features use
-    nothing from the cutoff on. Several cutoffs share every scan and shuffle.
+    nothing from the cutoff on. Several cutoffs share every scan and shuffle. `history` is a
+    `tally_history` that covers the cutoffs, if the caller has one already.
     """
     actions = without_repeats(shop.actions) if settings.drop_repeats else shop.actions
+    if history is None:
+        history = tally_history(actions, cutoffs, settings)
     details = {
-        "user_id": _user_details(actions, shop, cutoffs, settings),
-        "sku_id": _product_details(actions, shop, cutoffs, settings),
+        "user_id": _user_details(history, shop, cutoffs),
+        "sku_id": _product_details(history, shop, cutoffs, settings),
     }
     label_days = settings.label_days if labelled else 0
     by_type = activity_by_type(
@@ -111,6 +116,37 @@ def events_read(cutoff: date, settings: PairSettings) -> Period:
     return Period.spanning([*_lookback([cutoff], settings), labels])
 
 
+def tally_history(
+    actions: DataFrame, cutoffs: Sequence[date], settings: PairSettings, labelled: bool = False
+) -> DataFrame:
+    """Tally all users and products in one pass over the log, and keep that for `tallies_of`.
+
+    There is a row per cutoff and id with an event in its window. If `labelled`, its `label` tells
+    whether an order follows; nothing else depends on events from the cutoff on.
+    """
+    outcomes = Period.after(max(cutoffs), settings.label_days if labelled else 0)
+    wanted = actions.where(f"action_time < {midnight(outcomes.start)} OR {IS_ORDER}")
+    events = (
+        events_in(wanted, *_lookback(cutoffs, settings), outcomes)
+        .unpivot(["action_time", "action_type"], list(PAIR), "name", "id")
+        .where("id IS NOT NULL")
+        .selectExpr("*", "name = 'user_id' AS of_user")
+    )
+
+    def measures(cutoff: date) -> Columns:
+        outcome = {LABEL: order_label(cutoff, settings.label_days)} if labelled else {}
+        return _tallies(cutoff, settings) | outcome
+
+    tallies = aggregate_per_cutoff(events, ["of_user", "id"], cutoffs, measures)
+    return materialize(tallies.where("recent_events > 0"))
+
+
+def tallies_of(history: DataFrame, key: str, cutoffs: Sequence[date]) -> DataFrame:
+    """The rows of a `tally_history` for some of its cutoffs, by `user_id` or by `sku_id`."""
+    wanted = f"of_user = {key == 'user_id'} AND {is_in('cutoff', cutoffs)}"
+    return history.where(wanted).drop("of_user").withColumnRenamed("id", key)
+
+
 def _lookback(cutoffs: Sequence[date], settings: PairSettings) -> list[Period]:
     """The history and the window of the cutoffs; early on, the window is the longer one."""
     return [
@@ -120,38 +156,33 @@ def _lookback(cutoffs: Sequence[date], settings: PairSettings) -> list[Period]:
 
 
 def _tallies(cutoff: date, settings: PairSettings) -> Columns:
-    """Aggregates: counts by type over the history, and the events and trend of the window."""
+    """Aggregates: counts by type over the history, the window's events, and a product's trend."""
     recent = Period.before(cutoff, settings.window_days).condition
-    history = type_counts(condition=Period(settings.history_start, cutoff).condition)
-    return history | {"recent_events": count_where(recent), "recent_trend": trend(recent)}
+    history = type_counts("history_{}", Period(settings.history_start, cutoff).condition)
+    of_product = f"NOT of_user AND {recent}"
+    return history | {"recent_events": count_where(recent), "recent_trend": trend(of_product)}
 
 
-def _user_details(
-    actions: DataFrame, shop: Shop, cutoffs: Sequence[date], settings: PairSettings
-) -> DataFrame:
+def _user_details(history: DataFrame, shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
     """Per active user and cutoff: conversion ratios over the history, and the profile codes."""
-    events = user_events_in(actions, *_lookback(cutoffs, settings))
-    ratios = (
-        aggregate_per_cutoff(events, ["user_id"], cutoffs, partial(_tallies, settings=settings))
-        .where("recent_events > 0")
-        .selectExpr("user_id", "cutoff", *named(_USER_RATIOS))
+    return (
+        tallies_of(history, "user_id", cutoffs)
+        .join(profiles.user_codes(shop.users), "user_id", "left")
+        .selectExpr("user_id", "cutoff", *named(_USER_RATIOS), *USER_CODES)
     )
-    return ratios.join(profiles.user_codes(shop.users), "user_id", "left")
 
 
 def _product_details(
-    actions: DataFrame, shop: Shop, cutoffs: Sequence[date], settings: PairSettings
+    history: DataFrame, shop: Shop, cutoffs: Sequence[date], settings: PairSettings
 ) -> DataFrame:
     """Per active product and cutoff: conversion ratios, popularity, catalogue entry and reviews."""
-    events = events_in(actions, *_lookback(cutoffs, settings))
     catalogue = shop.products.selectExpr(
         "sku_id", *PRODUCT_CODES, "cate AS product_cate", "brand AS product_brand"
     )
     products = (
-        aggregate_per_cutoff(events, ["sku_id"], cutoffs, partial(_tallies, settings=settings))
-        .where("recent_events > 0")
-        .selectExpr("sku_id", "cutoff", *named(_PRODUCT_RATIOS), *named(_POPULARITY))
+        tallies_of(history, "sku_id", cutoffs)
         .join(catalogue, "sku_id", "left")
+        .selectExpr(*catalogue.columns, "cutoff", *named(_PRODUCT_RATIOS), *named(_POPULARITY))
     )
     fields = reviews_used(shop, settings)
     if settings.latest_comments:

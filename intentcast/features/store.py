@@ -18,6 +18,7 @@ from intentcast.config import (
     fingerprint,
     variant,
 )
+from intentcast.features.events import without_repeats
 from intentcast.features.layout import LABEL, Layout
 from intentcast.features.pair_table import (
     PAIR_CODES,
@@ -25,6 +26,8 @@ from intentcast.features.pair_table import (
     pair_layout,
     pair_table,
     reviews_used,
+    tallies_of,
+    tally_history,
 )
 from intentcast.features.user_table import user_layout, user_table
 from intentcast.features.vocabularies import saved_vocabulary
@@ -40,6 +43,8 @@ log = logging.getLogger(__name__)
 # Cutoffs that share one pass over the log. A stop loses no more than one pass.
 CUTOFFS_PER_PASS = 7
 
+_HISTORY_SETTINGS = ("window_days", "label_days", "history_start", "drop_repeats")
+
 
 class FeatureStore:
     """Builds training and scoring tables, stores them with a column per feature, and reads them."""
@@ -72,12 +77,27 @@ class FeatureStore:
         """The columns of the user tables."""
         return user_layout(self._user_codes)
 
+    def history(self, cutoffs: Sequence[date]) -> DataFrame:
+        """Tally the log once, to be passed as the `history` of any tables of these cutoffs."""
+        for name in _HISTORY_SETTINGS:
+            if getattr(self.pairs, name) != getattr(self.users, name):
+                raise ValueError(f"pair and user tables need the same {name} to share a history")
+        actions = self._shop().actions
+        if self.pairs.drop_repeats:
+            actions = without_repeats(actions)
+        return tally_history(actions, sorted(set(cutoffs)), self.pairs, labelled=True)
+
     def pair_training(
-        self, cutoffs: Sequence[date], rebuild: bool = False, per_pass: int = CUTOFFS_PER_PASS
+        self,
+        cutoffs: Sequence[date],
+        rebuild: bool = False,
+        per_pass: int = CUTOFFS_PER_PASS,
+        history: DataFrame | None = None,
     ) -> DataFrame:
         """The labelled pair tables of the cutoffs. Finished ones are reused unless `rebuild`."""
         table = self._pair_training
-        self._build_pairs(table, cutoffs if rebuild else table.missing(cutoffs), per_pass)
+        pending = cutoffs if rebuild else table.missing(cutoffs)
+        self._build_pairs(table, pending, per_pass, history=history)
         return table.read(cutoffs)
 
     def pair_training_as_of(self, cutoffs: Sequence[date], day: date, per_pass: int) -> DataFrame:
@@ -101,23 +121,25 @@ class FeatureStore:
         self._build_pairs(table, stale, per_pass, sources=now)
         return table.read(cutoffs)
 
-    def pair_scoring(self, cutoff: date, rebuild: bool = False) -> DataFrame:
+    def pair_scoring(
+        self, cutoff: date, rebuild: bool = False, history: DataFrame | None = None
+    ) -> DataFrame:
         """The unlabelled pair table, taken from the cutoff's training table if there is one."""
         table = self._pair_scoring
         if rebuild or table.missing([cutoff]):
             if rebuild or self._pair_training.missing([cutoff]):
-                self._build_pairs(table, [cutoff])
+                self._build_pairs(table, [cutoff], history=history)
             else:
                 table.write(self._pair_training.read([cutoff]).drop(LABEL), dates=[cutoff])
         return table.read([cutoff])
 
-    def user_training(self, cutoff: date) -> DataFrame:
+    def user_training(self, cutoff: date, history: DataFrame | None = None) -> DataFrame:
         """The labelled user table, built afresh; it replaces an earlier one."""
-        return self._build_users("user_training", cutoff, labelled=True)
+        return self._build_users("user_training", cutoff, labelled=True, history=history)
 
-    def user_scoring(self, cutoff: date) -> DataFrame:
+    def user_scoring(self, cutoff: date, history: DataFrame | None = None) -> DataFrame:
         """The unlabelled user table, built afresh; it replaces an earlier one."""
-        return self._build_users("user_scoring", cutoff, labelled=False)
+        return self._build_users("user_scoring", cutoff, labelled=False, history=history)
 
     def _encoding(
         self, settings: UserSettings, default: UserSettings, expected: Vocabulary
@@ -146,6 +168,7 @@ class FeatureStore:
         per_pass: int = CUTOFFS_PER_PASS,
         logged: str = "true",
         sources: Mapping[date, str] | None = None,
+        history: DataFrame | None = None,
     ) -> None:
         pending = sorted(set(cutoffs))
         for first in range(0, len(pending), per_pass):
@@ -154,15 +177,18 @@ class FeatureStore:
             shop = self._shop()
             shop = replace(shop, actions=shop.actions.where(logged))
             labelled = table is self._pair_training
-            rows = pair_table(shop, dates, self.pairs, labelled, self._pair_codes)
+            rows = pair_table(shop, dates, self.pairs, labelled, self._pair_codes, history)
             table.write_from(rows, {day: sources and sources[day] for day in dates})
             if len(pending) > 1:
                 del rows
                 release_scratch(self.spark)
 
-    def _build_users(self, name: str, cutoff: date, labelled: bool) -> DataFrame:
+    def _build_users(
+        self, name: str, cutoff: date, labelled: bool, history: DataFrame | None
+    ) -> DataFrame:
         path = f"{self.work_dir}/{name}{self.user_suffix}/{cutoff}"
         log.info("Building %s", path)
         actions, users = (read_table(self.spark, self.data_dir, t) for t in ("actions", "users"))
-        rows = user_table(actions, users, cutoff, self.users, labelled, self._user_codes)
+        counted = None if history is None else tallies_of(history, "user_id", [cutoff])
+        rows = user_table(actions, users, cutoff, self.users, labelled, self._user_codes, counted)
         return SnapshotTable(self.spark, path).replace(rows)

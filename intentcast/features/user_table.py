@@ -62,12 +62,14 @@ def user_table(
     settings: UserSettings = USER_FEATURES,
     labelled: bool = False,
     codes: Vocabulary = USER_CODES,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per user active in the window before the cutoff, with the columns of `user_layout`.
 
     The long history needs only six counts, so it is aggregated apart from the short window, which
     needs dozens. Both end up partitioned by user and join without a further shuffle. The labels
-    come with the history, which spares them a pass over the log.
+    come with the history, which spares them a pass over the log. `counted` has each active user's
+    counts and label, if the caller has them already.
     """
     if settings.drop_repeats:
         actions = without_repeats(actions)
@@ -76,9 +78,12 @@ def user_table(
     recent = aggregate(recent, ["user_id"], _daily_tallies(settings.window_days))
     label_days = settings.label_days if labelled else 0
     outcome = {LABEL: order_label(cutoff, label_days)} if labelled else {}
-    events = events_and_outcomes(actions, Period.spanning([history, window]), label_days)
+    of_history = _history_tallies(history) | outcome
+    if counted is None:
+        events = events_and_outcomes(actions, Period.spanning([history, window]), label_days)
+        counted = aggregate(events, ["user_id"], of_history)
     tallies = _with_measures(recent, settings.window_days).join(
-        aggregate(events, ["user_id"], _history_tallies(history) | outcome), "user_id"
+        counted.select("user_id", *of_history), "user_id"
     )
     return user_features(tallies, users, cutoff, codes, carry=list(outcome))
 

Size pair_scoring_set_31d's tasks without another scan of the log

Symptom: pair_scoring_set_31d scanned the event log once only to count each user's events, which sizes its tasks and finds crawlers.
Evidence: on 11.1 million events it read 45,837,291 rows in four log scans before the history was shared; the counting scan took 11,132,888 of those rows and a shuffle of its own.
Fix: the pass over the history counts these events along the way, so a table built alone gets the same tasks and crawlers from its tallies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2030 -> 1865 s, shuffle 3.18 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.39 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 264 -> 264 MB; at 6 GB of input CPU 9669 -> 9794 s, shuffle 31.62 -> 31.92 GB, spill 0.01 -> 0.01 GB, read 20.91 -> 14.27 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 2053 -> 2119 s, shuffle 3.66 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.42 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 264 -> 264 MB.

@@ -51,6 +51,7 @@ def activity_by_type(
     span: int,
     category: int = TARGET_CATEGORY,
     label_days: int = 0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per cutoff, pair and action type with an event in the `span` days before the cutoff.
 
@@ -61,12 +62,15 @@ def activity_by_type(
     - `brand` is the lowest brand logged under `category`, and null if there is none.
     - `label` is 1 in the order row of a pair that is ordered within `label_days` from the cutoff.
       Such orders add to nothing else; taking them along spares the wide table a join.
+
+    `sizes` has each user's `count` of these events, or an upper bound. It only decides how they are
+    dealt over tasks; without it, counting them takes a further pass over the log.
     """
     past = Period.spanning(Period.before(cutoff, span) for cutoff in cutoffs)
     events = events_and_outcomes(actions, past, label_days)
     # An event is copied to each cutoff whose window holds it, once it is in the task of its pair.
     copies = max(sum(0 <= (later - first).days < span for later in cutoffs) for first in cutoffs)
-    size, crawlers = rows_and_large_keys(events, "user_id", task_rows(events) // copies)
+    size, crawlers = rows_and_large_keys(events, "user_id", task_rows(events) // copies, sizes)
     tasks = tasks_for(events.sparkSession, size * copies, 2 * task_rows(events))
     moment = Period(past.start, past.end + timedelta(label_days)).moment
     events = events.selectExpr(

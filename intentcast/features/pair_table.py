@@ -80,14 +80,15 @@ def pair_table(
     """
     actions = without_repeats(shop.actions) if settings.drop_repeats else shop.actions
     if history is None:
-        history = tally_history(actions, cutoffs, settings)
+        history = tally_history(actions, cutoffs, settings, labelled)
     details = {
         "user_id": _user_details(history, shop, cutoffs),
         "sku_id": _product_details(history, shop, cutoffs, settings),
     }
     label_days = settings.label_days if labelled else 0
+    sizes = history.where("of_user").selectExpr("id AS user_id", "user_size AS count")
     by_type = activity_by_type(
-        actions, cutoffs, TRAILING_DAYS, settings.window_days, settings.category, label_days
+        actions, cutoffs, TRAILING_DAYS, settings.window_days, settings.category, label_days, sizes
     )
     candidates = ranked_pairs(
         by_type,
@@ -122,8 +123,11 @@ def tally_history(
     """Tally all users and products in one pass over the log, and keep that for `tallies_of`.
 
     There is a row per cutoff and id with an event in its window. If `labelled`, its `label` tells
-    whether an order follows; nothing else depends on events from the cutoff on.
+    whether an order follows. `user_size` counts a user's events from the first window on, those
+    orders included. It stands once, under the last cutoff, even if the user is not active then.
     """
+    first_window = Period.before(min(cutoffs), settings.window_days)
+    user_size = count_where(f"of_user AND action_time >= {midnight(first_window.start)}")
     outcomes = Period.after(max(cutoffs), settings.label_days if labelled else 0)
     wanted = actions.where(f"action_time < {midnight(outcomes.start)} OR {IS_ORDER}")
     events = (
@@ -135,15 +139,16 @@ def tally_history(
 
     def measures(cutoff: date) -> Columns:
         outcome = {LABEL: order_label(cutoff, settings.label_days)} if labelled else {}
-        return _tallies(cutoff, settings) | outcome
+        size = {"user_size": user_size if cutoff == max(cutoffs) else "0L"}
+        return _tallies(cutoff, settings) | outcome | size
 
     tallies = aggregate_per_cutoff(events, ["of_user", "id"], cutoffs, measures)
-    return materialize(tallies.where("recent_events > 0"))
+    return materialize(tallies.where("recent_events > 0 OR user_size > 0"))
 
 
 def tallies_of(history: DataFrame, key: str, cutoffs: Sequence[date]) -> DataFrame:
-    """The rows of a `tally_history` for some of its cutoffs, by `user_id` or by `sku_id`."""
-    wanted = f"of_user = {key == 'user_id'} AND {is_in('cutoff', cutoffs)}"
+    """Of a `tally_history`, each `user_id` or each `sku_id` that is active at the cutoffs."""
+    wanted = f"of_user = {key == 'user_id'} AND {is_in('cutoff', cutoffs)} AND recent_events > 0"
     return history.where(wanted).drop("of_user").withColumnRenamed("id", key)
 
 

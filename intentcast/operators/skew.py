@@ -47,10 +47,17 @@ def hot_keys(
     return hot
 
 
-def rows_and_large_keys(df: DataFrame, key: str, limit: int) -> tuple[int, list[int]]:
-    """From one pass: the number of rows, and the ids that have more than `limit` of them."""
+def rows_and_large_keys(
+    df: DataFrame, key: str, limit: int, sizes: DataFrame | None = None
+) -> tuple[int, list[int]]:
+    """From one pass: the number of rows, and the ids that have more than `limit` of them.
+
+    `sizes` has the `count` of rows per id, if the caller knows it already.
+    """
+    if sizes is None:
+        sizes = df.groupBy(key).count()
     listed = f"collect_list(IF(count > {limit}, {key}, NULL))"
-    total, large = df.groupBy(key).count().selectExpr("sum(count)", listed).first()
+    total, large = sizes.selectExpr("sum(count)", listed).first()
     return total or 0, sorted(large)
 
 

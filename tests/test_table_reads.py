@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentcast.config import (
+    LABEL_DAYS,
     PAIR,
     PAIR_CUTOFF,
     SCORING_CUTOFF,
@@ -16,12 +17,14 @@ from intentcast.config import (
     PairSettings,
     UserSettings,
 )
-from intentcast.features.pair_table import pair_table
+from intentcast.features.events import events_and_outcomes
+from intentcast.features.pair_table import pair_table, tallies_of, tally_history
 from intentcast.features.store import FeatureStore
+from intentcast.functions.periods import Period
 from intentcast.plans import datasets
 from intentcast.sources.shop import Shop, read_plain
 from tests.compare import assert_matches_definition, assert_rows
-from tests.shops import event, tiny_shop, write_shop
+from tests.shops import awkward_shop, event, tiny_shop, write_shop
 
 
 class Passes:
@@ -54,8 +57,26 @@ def log_passes(spark, monkeypatch) -> Passes:
 
 def test_four_tables_share_one_pass_over_the_history(spark, tmp_path, log_passes):
     datasets.apply_vocabularies(spark, write_shop(tmp_path, **tiny_shop()))
-    history, windows, sizes = 1, 4, 2
-    assert log_passes.count == history + windows + sizes
+    history, windows = 1, 4
+    assert log_passes.count == history + windows
+
+
+def test_a_month_of_candidates_reads_the_history_and_the_window_once(spark, tmp_path, log_passes):
+    datasets.pair_scoring_set_31d(spark, write_shop(tmp_path, **tiny_shop()))
+    assert log_passes.count == 2
+
+
+@pytest.mark.parametrize("label_days", [0, LABEL_DAYS])
+def test_the_history_sizes_every_user_as_a_count_of_their_events_would(spark, tmp_path, label_days):
+    between_windows, only_later = event(70, None, "2016-03-25", 1), event(71, 100, "2016-04-11", 4)
+    log = [*awkward_shop()["actions"], between_windows, between_windows, only_later]
+    actions = Shop.read(spark, write_shop(tmp_path, actions=log)).actions
+    cutoffs = [date(2016, 3, 20), PAIR_CUTOFF]
+    history = tally_history(actions, cutoffs, PairSettings(), labelled=label_days > 0)
+    events = events_and_outcomes(actions, Period(date(2016, 3, 13), PAIR_CUTOFF), label_days)
+    sizes = history.where("user_size > 0").select("id", "user_size")
+    assert_rows(sizes, events.groupBy("user_id").count().collect())
+    assert tallies_of(history, "user_id", cutoffs).where("user_id IN (70, 71)").isEmpty()
 
 
 def test_tables_from_a_shared_history_match_their_definitions(spark, awkward_dir):

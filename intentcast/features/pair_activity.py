@@ -31,6 +31,7 @@ from intentcast.operators.skew import (
     deal_copies,
     deal_rows,
     hot_keys,
+    id_sizes,
     rows_and_large_keys,
     task_rows,
 )
@@ -128,23 +129,25 @@ def ranked_pairs(
     A pair's cutoffs travel together, since such like rows compress well.
     """
     by_type = materialize(by_type)
-    size = by_type.count()
+    is_returned = "brand IS NOT NULL" if candidates_only else "true"
+    needed = {"is_needed": f"bool_or({is_returned})"}
+    # One pass tells the number of rows, the hot ids and the products that have a candidate.
+    sizes = materialize(id_sizes(by_type, PAIR, needed))
+    products = sizes.where("name = 'sku_id'")
+    size, n_needed = products.selectExpr("nvl(sum(count), 0)", count_where("is_needed")).first()
     tasks = tasks_for(by_type.sparkSession, size, task_rows(by_type))
     # An id comes on top of a task's usual rows, so half of those is all that it may have.
-    hot = hot_keys(by_type, PAIR, tasks=2 * tasks, total=size)
+    hot = hot_keys(by_type, PAIR, tasks=2 * tasks, total=size, sizes=sizes)
     scores = [f"decay_{days}" for days in windows]
     scored = [*KEY, "action_type", *scores]
     competes = f"decay_{max(windows)} > 0" if mostly_older else "true"
-    is_returned = "brand IS NOT NULL" if candidates_only else "true"
 
     rows = wanted = by_type
-    if candidates_only:
-        products = materialize(by_type.where(is_returned).select("sku_id").distinct())
-        # With too many to broadcast, telling them apart would cost as much as ranking them all.
-        if products.count() <= broadcast_limit(products):
-            products = F.broadcast(products)
-            wanted, rivals = (by_type.join(products, "sku_id", how) for how in ("semi", "anti"))
-            rows = _union(wanted, rivals.where(competes).select(scored).drop("sku_id"))
+    # With too many to broadcast, telling them apart would cost as much as ranking them all.
+    if candidates_only and n_needed <= broadcast_limit(products):
+        products = F.broadcast(products.where("is_needed").selectExpr("id AS sku_id"))
+        wanted, rivals = (by_type.join(products, "sku_id", how) for how in ("semi", "anti"))
+        rows = _union(wanted, rivals.where(competes).select(scored).drop("sku_id"))
 
     # An active pair without events of a type has no row for it, and ranks behind all that score.
     scoring = (f"{is_action(slot.action)} AND decay_{slot.days} > 0" for slot in slots(windows))
@@ -154,7 +157,7 @@ def ranked_pairs(
         return _dealt(rows, key, members.where(competes).select(scored), scores, hot[key], tasks)
 
     def with_side(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
-        columns = {f"last_{RANK_NAME[key]}": last_places, "is_needed": f"bool_or({is_returned})"}
+        columns = {f"last_{RANK_NAME[key]}": last_places} | needed
         side = aggregate(members, [key, "cutoff"], columns).where("is_needed").drop("is_needed")
         if details:
             side = side.join(details[key], [key, "cutoff"], "left")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentcast.functions.sql import is_in, literal, rows_of
+from intentcast.functions.sql import Columns, aggregate, is_in, literal, rows_of
 from intentcast.session import materialize, shuffle_partitions
 
 # Session settings, with their defaults.
@@ -19,18 +19,26 @@ TASK_ROWS = ("spark.intentcast.taskRows", "200000")
 _MAX_SALTED_KEYS = 100_000
 
 
+def id_sizes(df: DataFrame, columns: Sequence[str], measures: Columns | None = None) -> DataFrame:
+    """Per `name` of an id column and `id`: the `count` of its rows, and further aggregates."""
+    ids = df.selectExpr("*", rows_of({"_name": literal(c), "_id": c} for c in columns))
+    sizes = aggregate(ids, ["_id", "_name"], {"count": "count(1)"} | (measures or {}))
+    return sizes.withColumnsRenamed({"_id": "id", "_name": "name"})
+
+
 def hot_keys(
     df: DataFrame,
     columns: Sequence[str],
     min_rows: int | None = None,
     tasks: int | None = None,
     total: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> dict[str, list[int]]:
     """For each id column, the ids that alone hold more rows than an average shuffle partition.
 
     So there are fewer of them than there are partitions: `tasks`, or else the session's number.
     Ids with up to `min_rows` rows never count, as one task handles those faster than splitting.
-    `total` is the number of rows, if the caller knows it already.
+    `total` is the number of rows and `sizes` their `id_sizes`, if the caller knows them already.
     """
     spark = df.sparkSession
     if min_rows is None:
@@ -39,9 +47,10 @@ def hot_keys(
     if total is None:
         total = df.count()
     if total > min_rows:
-        ids = df.selectExpr(rows_of({"name": literal(column), "id": column} for column in columns))
+        if sizes is None:
+            sizes = id_sizes(df, columns)
         limit = max(min_rows, total // (tasks or shuffle_partitions(spark)))
-        large = ids.groupBy("id", "name").count().where(f"id IS NOT NULL AND count > {limit}")
+        large = sizes.where(f"id IS NOT NULL AND count > {limit}")
         for row in large.collect():
             hot[row.name].append(row.id)
     return hot

@@ -21,7 +21,9 @@ from intentcast.features.events import events_and_outcomes
 from intentcast.features.pair_table import pair_table, tallies_of, tally_history
 from intentcast.features.store import FeatureStore
 from intentcast.functions.periods import Period
+from intentcast.operators.skew import hot_keys, id_sizes
 from intentcast.plans import datasets
+from intentcast.session import materialize
 from intentcast.sources.shop import Shop, read_plain
 from tests.compare import assert_matches_definition, assert_rows
 from tests.shops import awkward_shop, event, tiny_shop, write_shop
@@ -66,6 +68,26 @@ def test_a_month_of_candidates_reads_the_history_and_the_window_once(spark, tmp_
     assert log_passes.count == 2
 
 
+def test_a_scoring_table_sizes_its_ranking_in_one_pass(spark, tmp_path, monkeypatch):
+    passes = Passes(spark)
+
+    def counted(df: DataFrame) -> DataFrame:
+        return passes.over(materialize(df)) if "action_type" in df.columns else materialize(df)
+
+    monkeypatch.setattr("intentcast.features.pair_activity.materialize", counted)
+    datasets.pair_scoring_set(spark, write_shop(tmp_path, **tiny_shop()))
+    sizes, last_places, wanted_and_rivals = 1, 2, 2
+    assert passes.count == sizes + last_places + wanted_and_rivals
+
+
+def test_id_sizes_count_null_and_repeated_ids_under_each_column(spark):
+    rows = spark.sql("FROM VALUES (1, 1), (1, 1), (1, NULL) AS pairs(id, name) SELECT *")
+    sizes = id_sizes(rows, rows.columns)
+    assert_rows(sizes, [(1, "id", 3), (1, "name", 2), (None, "name", 1)])
+    assert hot_keys(rows, rows.columns, min_rows=0, sizes=sizes) == {"id": [1], "name": [1]}
+    assert id_sizes(rows.limit(0), rows.columns).isEmpty()
+
+
 @pytest.mark.parametrize("label_days", [0, LABEL_DAYS])
 def test_the_history_sizes_every_user_as_a_count_of_their_events_would(spark, tmp_path, label_days):
     between_windows, only_later = event(70, None, "2016-03-25", 1), event(71, 100, "2016-04-11", 4)
